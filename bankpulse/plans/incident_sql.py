@@ -103,10 +103,13 @@ SELECT week, segment, n, k, k / nullif(n, 0) AS rate,
     / (1 + 1.96 ^ 2 / n) ELSE 1.0 END AS hi
 FROM g"""
 
+# The last submission's document type is taken even when NULL: it is wrapped in a struct because
+# arg_max skips NULL values.
 LAST_ATTEMPT_APPROVAL_SQL = """
 WITH ev AS (SELECT DISTINCT * FROM funnel_events),
 pu AS (SELECT user_id, max(event_ts) FILTER (WHERE event_type = 'kyc_doc_submitted') AS last_ts,
-    arg_max(doc_type, struct_pack(t := event_ts, i := event_id)) FILTER (WHERE event_type = 'kyc_doc_submitted') AS last_doc,
+    arg_max(struct_pack(d := doc_type), struct_pack(t := event_ts, i := event_id))
+      FILTER (WHERE event_type = 'kyc_doc_submitted').d AS last_doc,
     bool_or(event_type = 'kyc_approved') AS approved,
     bool_or(event_type IN ('kyc_approved', 'kyc_rejected')) AS decided
   FROM ev GROUP BY user_id),
