@@ -1,0 +1,66 @@
+"""Upsert by key into a Parquet table laid out in hash buckets of the key.
+
+Each call replaces the rows of the given keys and keeps every other row. Only the buckets that
+hold an updated key are read and rewritten (dynamic partition overwrite), so the cost of a merge
+follows the size of the update, not of the table. The merged buckets are materialised in the
+shared checkpoint folder before they overwrite the buckets they were read from. Applying the same
+update twice leaves the table as it was after the first time.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ..session import cut_lineage
+
+BUCKET = "_bucket"
+
+
+def bucket_of(keys: Sequence[str], buckets: int):
+    """Bucket number of a key: a hash of the key columns modulo ``buckets``."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder holding data: an entry Spark would read, that is a partition
+    folder (``name=value``) or a file not named ``_*`` or ``.*``."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return False
+    names = [st.getPath().getName() for st in fs.listStatus(hpath)]
+    return any("=" in n or not n.startswith(("_", ".")) for n in names)
+
+
+def upsert(updates: DataFrame, path: str, keys: Sequence[str], buckets: int = 64,
+           bucket_keys: Sequence[str] | None = None) -> None:
+    """Replace the rows of ``updates``' keys in the table at ``path`` (created on first use).
+
+    ``updates`` must hold at most one row per key. ``bucket_keys`` (a prefix of the key, by
+    default the whole key) decides the bucket, so for example all months of one user share one.
+    """
+    spark = updates.sparkSession
+    keys = list(keys)
+    new = updates.withColumn(BUCKET, bucket_of(list(bucket_keys or keys), buckets))
+    if not exists(spark, path):
+        new.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        return
+    new = cut_lineage(new)
+    # One value per bucket at most, so this list is bounded by ``buckets``.
+    touched = [r[0] for r in new.select(BUCKET).distinct().collect()]
+    if not touched:
+        return
+    old = spark.read.parquet(path).filter(F.col(BUCKET).isin(touched))
+    kept = old.join(new.select(*keys), keys, "left_anti")
+    merged = cut_lineage(kept.unionByName(new.select(*old.columns)))
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET).parquet(path))
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The upserted table without its bucket column."""
+    return spark.read.parquet(path).drop(BUCKET)

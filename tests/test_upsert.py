@@ -1,0 +1,21 @@
+"""Upsert by key keeps untouched rows, replaces touched ones and is idempotent."""
+
+from __future__ import annotations
+
+import tempfile
+
+from pyspark.sql import functions as F
+
+from bankpulse.streaming.upsert import read_table, upsert
+
+
+def test_upsert_replaces_only_touched_keys(spark):
+    path = tempfile.mkdtemp(prefix="bankpulse-upsert-") + "/t"
+    upsert(spark.range(0, 100).select(F.col("id").alias("k"), F.lit("a").alias("v")), path, ["k"], 8)
+    update = spark.range(95, 110).select(F.col("id").alias("k"), F.lit("b").alias("v"))
+    upsert(update, path, ["k"], 8)
+    upsert(update, path, ["k"], 8)
+    rows = {r["k"]: r["v"] for r in read_table(spark, path).collect()}
+    assert len(rows) == 110
+    assert all(rows[k] == "a" for k in range(95))
+    assert all(rows[k] == "b" for k in range(95, 110))
