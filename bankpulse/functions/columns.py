@@ -47,6 +47,16 @@ def safe_div(num: Column, den: Column) -> Column:
     return F.try_divide(num.cast("double"), den.cast("double"))
 
 
+def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """``df`` with every column of ``one_row``, a global aggregate of one row, added to each row.
+
+    The columns become scalar subqueries: Spark evaluates the aggregate once (merging subqueries
+    over the same plan) and inlines the values, so no join or exchange touches ``df``. A second
+    row in ``one_row`` is an error at run time rather than a silent pairing of rows.
+    """
+    return df.withColumns({c: one_row.select(c).scalar() for c in one_row.columns})
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Broadcast-hint ``df`` only after checking that it holds at most ``max_rows`` rows.
 

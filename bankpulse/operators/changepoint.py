@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ..functions.columns import broadcast_if_small
+from ..functions.columns import broadcast_if_small, with_scalars
 from ..functions.stats import binomial_loglik, wilson_bounds
 
 SEGMENT = ["platform", "doc_type"]
@@ -147,7 +147,7 @@ def incident_impact(short: DataFrame, profile: DataFrame, margin_12m: DataFrame)
         .groupBy(*SEGMENT).agg(F.avg(F.col("has_topup").cast("double")).alias("p_topup"),
                                F.avg(F.when(F.col("has_topup"), F.col("is_activated").cast("double"))).alias("p_activate"))
     out = join_segments(seg, rates, SEGMENT, "left").select(*SEGMENT, "lost_approvals", "p_topup", "p_activate")
-    out = out.crossJoin(F.broadcast(margin_12m.select("margin_12m_eur").limit(1)))
+    out = with_scalars(out, margin_12m.select("margin_12m_eur"))
     lost = F.col("lost_approvals") * F.col("p_topup") * F.col("p_activate")
     return out.select(*SEGMENT, "lost_approvals", "p_topup", "p_activate", lost.alias("lost_activations"),
                       "margin_12m_eur", (lost * F.col("margin_12m_eur")).alias("lost_margin_eur"))

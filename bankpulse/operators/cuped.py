@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import days, month_start
+from ..functions.columns import days, month_start, with_scalars
 from ..functions.ranking import global_rank
 from ..functions.stats import Z95, uniform
 from . import models
@@ -24,8 +24,7 @@ def pre_experiment_cohort(profile: DataFrame, ledger: DataFrame, subjects: DataF
     """Unassigned users approved before the first assignment (minus an embargo), with their own
     14-day conversion and a margin proxy over months in [approval month, approval + 60 days)."""
     first = subjects.agg(F.min("assigned_ts").alias("_first"))
-    users = (profile.filter(F.col("is_kyc_approved") & F.col("assigned_ts").isNull())
-             .crossJoin(F.broadcast(first))
+    users = (with_scalars(profile.filter(F.col("is_kyc_approved") & F.col("assigned_ts").isNull()), first)
              .filter(F.col("kyc_approved_ts") < F.col("_first") - days(embargo_days))
              .select("user_id", "channel", "country", "device", "age_band", "kyc_approved_ts", "first_topup_ts"))
     window = ledger.select("user_id", "month", "contribution_margin_eur").join(
@@ -66,7 +65,7 @@ def auc_by_score(scored: DataFrame, label: str, score: str) -> DataFrame:
     tot = per.agg(F.sum("_pos").alias("_P"), F.sum("_neg").alias("_N"))
     contrib = ranked.select((F.col("_pos") * (F.col("_negcum") - F.col("_neg") + 0.5 * F.col("_neg"))).alias("_c"))
     s = contrib.agg(F.sum("_c").alias("_s"))
-    return s.crossJoin(tot).select(F.try_divide(F.col("_s"), F.col("_P") * F.col("_N")).alias("auc"))
+    return with_scalars(s, tot).select(F.try_divide(F.col("_s"), F.col("_P") * F.col("_N")).alias("auc"))
 
 
 def r_squared(scored: DataFrame, label: str, pred: str) -> DataFrame:
@@ -89,7 +88,7 @@ def cuped(subjects: DataFrame, y: str, x: str, arm: str = "variant", outcome: st
                       F.stddev_samp("_y").alias("_sy"), F.stddev_samp("_x").alias("_sx"))
     pooled = pooled.select("*", F.when(F.col("_vx") > 0, F.col("_cov") / F.col("_vx")).otherwise(F.lit(0.0)).alias("theta"),
                            F.try_divide(F.col("_cov"), F.col("_sy") * F.col("_sx")).alias("rho"))
-    adj = rows.crossJoin(F.broadcast(pooled.select("theta", "_mx"))).withColumn(
+    adj = with_scalars(rows, pooled.select("theta", "_mx")).withColumn(
         "_ya", F.col("_y") - F.col("theta") * (F.col("_x") - F.col("_mx")))
     t, c = F.col(arm) == TREATED, F.col(arm) == CONTROL
     per = adj.agg(*[f(F.when(cond, F.col(v))).alias(f"_{name}{v}{tag}")
@@ -100,7 +99,7 @@ def cuped(subjects: DataFrame, y: str, x: str, arm: str = "variant", outcome: st
     def se(v: str):
         return F.sqrt(F.try_divide(F.col(f"_v{v}1"), F.col("_n1")) + F.try_divide(F.col(f"_v{v}0"), F.col("_n0")))
 
-    out = per.crossJoin(pooled.select("theta", "rho"))
+    out = with_scalars(per, pooled.select("theta", "rho"))
     d_raw, d_adj = F.col("_m_y1") - F.col("_m_y0"), F.col("_m_ya1") - F.col("_m_ya0")
     return out.select(F.lit(outcome or y).alias("outcome"), "theta", "rho", d_raw.alias("delta_raw"), se("_y").alias("se_raw"),
                       d_adj.alias("delta_cuped"), se("_ya").alias("se_cuped"), (d_adj - z * se("_ya")).alias("ci_low"),

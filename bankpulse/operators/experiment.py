@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ..functions.columns import with_scalars
 from ..functions.regression import dummies, hc1_fit
 from ..functions.stats import Z95, chi2_upper, fast_uniform, normal_two_sided_p, student_t_two_sided_p
 
@@ -271,8 +272,11 @@ def null_replays(daily: DataFrame, p_control: float, replicates: int = 4000, see
                                                  (F.col("n1") - F.coalesce(F.lag("n1").over(Window.orderBy("look")), F.lit(0))).alias("_dn1"),
                                                  (F.col("n0") - F.coalesce(F.lag("n0").over(Window.orderBy("look")), F.lit(0))).alias("_dn0"))
     spark = daily.sparkSession
-    reps = spark.range(replicates).withColumnRenamed("id", "replicate")
-    grid = reps.crossJoin(F.broadcast(seqz))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Looks are calendar days; each is expanded over the replicates and the grid is spread by
+    # replicate, so the draws run in parallel however few looks there are.
+    grid = (seqz.withColumn("replicate", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(replicates - 1).cast("bigint"))))
+            .repartition(parts, "replicate"))
     p = F.lit(float(p_control))
 
     def draw(n_col: str, arm_tag: int) -> Column:
@@ -316,14 +320,14 @@ def calibrate_boundary(replays: DataFrame, alpha: float = 0.05, lo: float = 1.5,
     pick = ranked.filter(F.col("_rank") == target).select((F.col("_m") + F.lit(1e-9)).alias("_c"))
     c = F.least(F.greatest(F.col("_c"), F.lit(lo)), F.lit(hi))
     chosen = pick.select(c.alias("obf_constant"))
-    err = per.crossJoin(F.broadcast(chosen)).groupBy("obf_constant").agg(
+    err = with_scalars(per, chosen).groupBy("obf_constant").agg(
         F.avg((F.col("_m") >= F.col("obf_constant")).cast("double")).alias("final_error"))
     return err
 
 
 def first_crossing(path: DataFrame, constant: DataFrame, threshold: float = 1.96, day: str = "assigned_date") -> DataFrame:
     """The first look where abs(z) reaches ``threshold`` and where it reaches the boundary."""
-    j = path.crossJoin(F.broadcast(constant.select(F.col("obf_constant").alias("constant"))))
+    j = with_scalars(path, constant.select(F.col("obf_constant").alias("constant")))
     bound = F.col("constant") / F.sqrt(F.col("information"))
     az = F.abs(F.col("z"))
     naive = F.min(F.when(az >= threshold, F.struct("look", day)))

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.columns import with_scalars
 from ..functions.ranking import global_rank
 
 TREATED = "treatment"
@@ -77,9 +78,9 @@ def best_case_profit(profit: DataFrame, truth: DataFrame, policy: DataFrame, poi
         "frac", F.when(F.col("frac") == 0, F.lit(0.0)).otherwise(F.col("_cum")).alias("cum_profit_eur"))
     summary = ranked.agg(F.max("_cum").alias("best_eur"), F.avg((F.col("_p") > 0).cast("double")).alias("share_profitable"))
     none_positive = policy.agg(F.coalesce(F.max("best_profit_eur") <= 0, F.lit(True)).alias("_np"))
-    summary = summary.crossJoin(none_positive).select(
+    summary = with_scalars(summary, none_positive).select(
         "best_eur", "share_profitable", ((F.col("best_eur") <= 0) & F.col("_np")).alias("agrees"))
-    return at.crossJoin(F.broadcast(summary)).select("frac", "cum_profit_eur", "best_eur", "share_profitable", "agrees")
+    return with_scalars(at, summary).select("frac", "cum_profit_eur", "best_eur", "share_profitable", "agrees")
 
 
 def reconcile(actual: DataFrame, expected: DataFrame, keys: Sequence[str], column: str, rule: str = "exact",

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ..functions.columns import with_scalars
 from ..functions.ranking import equal_groups, global_rank
 from ..functions.stats import uniform
 from . import models
@@ -145,7 +146,7 @@ def qini(scored: DataFrame, subjects: DataFrame, step: float = 0.05, arm: str =
     for c in ("n_treatment", "_k1", "n_control", "_k0"):
         j = j.withColumn(f"c{c}", F.sum(c).over(cum_w))
     total = per.agg(*[F.sum(c).alias(f"t{c}") for c in ("n_treatment", "_k1", "n_control", "_k0")])
-    j = j.crossJoin(F.broadcast(total))
+    j = with_scalars(j, total)
     up_top, _ = _lift(F.col("cn_treatment"), F.col("c_k1"), F.col("cn_control"), F.col("c_k0"))
     up_all, _ = _lift(F.col("tn_treatment"), F.col("t_k1"), F.col("tn_control"), F.col("t_k0"))
     j = j.select("i", "q", "m", (up_top * F.col("m")).alias("incremental"), (up_all * F.col("m")).alias("baseline"))
@@ -164,7 +165,7 @@ def best_policy(groups: DataFrame) -> DataFrame:
         F.max(F.struct(F.col("_cum"), (-F.col("grp")).alias("_ng"))).alias("_b"))
     rankings = groups.select("ranking").distinct()
     anyp = groups.agg(F.coalesce(F.bool_or(F.col("profit_per_user_eur") > 0), F.lit(False)).alias("any_profitable_group"))
-    out = rankings.join(best, "ranking", "left").crossJoin(F.broadcast(anyp))
+    out = with_scalars(rankings.join(best, "ranking", "left"), anyp)
     return out.select("ranking", F.coalesce(-F.col("_b._ng") / 10.0, F.lit(0.0)).alias("best_frac"),
                       F.coalesce(F.col("_b._cum"), F.lit(0.0)).alias("best_profit_eur"), "any_profitable_group")
 

@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.columns import with_scalars
 from ..operators import cuped as V
 from ..operators import experiment as E
 from ..operators import grading as G
@@ -107,7 +108,7 @@ def covariate_model_quality_job(spark: SparkSession, source_dir: str) -> DataFra
                        F.sum(F.col("is_test").cast("int")).cast("bigint").alias("n_test"))
     auc = V.auc_by_score(scored, "conv_14d", "x_conv").select(F.lit("auc").alias("metric"), F.col("auc").alias("value"))
     r2 = V.r_squared(scored, "margin_60d_proxy", "x_margin").select(F.lit("r2").alias("metric"), F.col("r2").alias("value"))
-    return auc.unionByName(r2).crossJoin(counts)
+    return with_scalars(auc.unionByName(r2), counts)
 
 
 def cuped_effect_job(spark: SparkSession, source_dir: str) -> DataFrame:
