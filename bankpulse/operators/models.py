@@ -5,7 +5,9 @@ reduced to (feature cell, label) with a count used as the sample weight. For a b
 log loss over the cells equals the loss over the rows; for a numeric label each cell carries its
 mean label, and the weighted squared error differs from the row-level one by a constant. Trees are
 therefore grown on at most (number of feature cells x 2) rows however many subjects there are, and
-scoring is an ordinary distributed ``transform``.
+scoring is an ordinary distributed ``transform``. The cell table is checkpointed before fitting:
+the indexer, the assembler and every boosting round then read those few rows instead of
+re-deriving them from the fact tables.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
+
 # Text standing for a missing category, so NULL is a level of its own.
 MISSING = "(missing)"
 FEATURES = ("channel", "country", "device", "age_band")
@@ -43,6 +47,7 @@ def fit_classifier(train: DataFrame, label: str, features: Sequence[str] = FEATU
     prep = _prepared(train, features)
     cells = prep.groupBy(*[f"_f_{f}" for f in features], F.col(label).cast("double").alias("_y")).agg(
         F.count(F.lit(1)).cast("double").alias("_w"))
+    cells = cut_lineage(cells)
     gbt = GBTClassifier(featuresCol="_features", labelCol="_y", weightCol="_w", maxIter=max_iter, maxDepth=max_depth,
                         stepSize=step, maxBins=256, seed=seed, minInstancesPerNode=1)
     return _stages(features, gbt).fit(cells)
@@ -54,6 +59,7 @@ def fit_regressor(train: DataFrame, label: str, features: Sequence[str] = FEATUR
     prep = _prepared(train, features)
     cells = prep.groupBy(*[f"_f_{f}" for f in features]).agg(
         F.avg(F.col(label).cast("double")).alias("_y"), F.count(F.lit(1)).cast("double").alias("_w"))
+    cells = cut_lineage(cells)
     gbt = GBTRegressor(featuresCol="_features", labelCol="_y", weightCol="_w", maxIter=max_iter, maxDepth=max_depth,
                        stepSize=step, maxBins=256, seed=seed)
     return _stages(features, gbt).fit(cells)
