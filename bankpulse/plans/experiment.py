@@ -34,7 +34,7 @@ class Readout:
 
     @property
     def subjects(self) -> DataFrame:
-        return self.wh.experiment_subjects
+        return self.wh.persisted("experiment_subjects")
 
     @property
     def segment_effects(self) -> DataFrame:

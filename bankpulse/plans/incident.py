@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import changepoint as C
 from ..operators import funnel
+from ..session import cut_lineage
 from .retention import Economics
 from .warehouse import Warehouse
 
@@ -32,7 +33,8 @@ class Incidents:
 
     @property
     def series(self) -> DataFrame:
-        return self._get("series", lambda: C.fill_days(self.wh.kyc_daily))
+        # Days x segments rows, read by the scan, the detection and the shortfall: cut once.
+        return self._get("series", lambda: cut_lineage(C.fill_days(self.wh.kyc_daily)))
 
     @property
     def scan(self) -> DataFrame:

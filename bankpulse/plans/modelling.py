@@ -43,12 +43,13 @@ class Modelling:
 
     @property
     def subjects(self) -> DataFrame:
-        return self.wh.experiment_subjects
+        return self.wh.persisted("experiment_subjects")
 
     @property
     def history(self) -> DataFrame:
-        return self._get("history", lambda: V.pre_experiment_cohort(self.wh.user_profile, self.wh.activity_monthly,
-                                                                    self.subjects))
+        return self._get("history", lambda: _persisted(
+            V.pre_experiment_cohort(self.wh.user_profile, self.wh.activity_monthly, self.subjects),
+            self.wh.spark, "pre_experiment_cohort"))
 
     @property
     def covariates(self) -> DataFrame:

@@ -25,6 +25,7 @@ class Warehouse:
         self.source_dir = source_dir
         self.rates = rates
         self._raw: dict[str, DataFrame] = {}
+        self._written: dict[str, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
         """A raw table read under its declared schema (schema drift fails here)."""
@@ -32,6 +33,18 @@ class Warehouse:
             self._raw[name] = read_table(self.spark, self.source_dir, name, SCHEMAS[name])
         return self._raw[name]
 
+    def persisted(self, name: str) -> DataFrame:
+        """A mart written once to the shared checkpoint folder and read back.
+
+        For jobs that read one mart many times (a read-out of many tests, several model fits):
+        the fact tables behind it are scanned once instead of once per use.
+        """
+        if name not in self._written:
+            path = shared_dir(self.spark, name)
+            getattr(self, name).write.mode("overwrite").parquet(path)
+            self._written[name] = self.spark.read.parquet(path)
+        return self._written[name]
+
     def staged(self, name: str) -> DataFrame:
         return stage(self.raw(name), name)
 
