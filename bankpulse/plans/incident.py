@@ -97,9 +97,10 @@ def reason_shift_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return Incidents(Warehouse(spark, source_dir)).reasons
 
 
-def weekly_approval_rates_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def weekly_approval_rates_job(spark: SparkSession, source_dir: str, wh: Warehouse | None = None) -> DataFrame:
     """Weekly approval rate of the focus segment against the rest, with Wilson intervals."""
-    return C.rate_series(Warehouse(spark, source_dir).kyc_daily, FOCUS_PLATFORM, FOCUS_DOC, WEEKLY_CUTOFF)
+    wh = wh or Warehouse(spark, source_dir)
+    return C.rate_series(wh.kyc_daily, FOCUS_PLATFORM, FOCUS_DOC, WEEKLY_CUTOFF)
 
 
 def last_attempt_approval_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -125,10 +126,10 @@ def version_at_event_job(spark: SparkSession, source_dir: str, behind: int = 0)
     return out.select("event_id", "platform", "event_ts", "release_version", "release_date")
 
 
-def kyc_incident_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def kyc_incident_report_job(spark: SparkSession, source_dir: str, inc: Incidents | None = None) -> DataFrame:
     """One row per detected incident: break, recovery, levels, lost approvals, activations and
     margin, and the releases in force at the break and the recovery."""
-    inc = Incidents(Warehouse(spark, source_dir))
+    inc = inc or Incidents(Warehouse(spark, source_dir))
     seg = C.SEGMENT
     d, s, i, a = inc.detected, inc.shortfall, inc.impact, inc.attribution
     out = C.join_segments(d.drop("recovery_score"), s.select(*seg, "lost_approvals", "net_shortfall"), seg, "left")

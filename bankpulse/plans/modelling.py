@@ -119,9 +119,9 @@ def cuped_effect_job(spark: SparkSession, source_dir: str) -> DataFrame:
         V.cuped(s, "margin_60d_eur", "x_margin", outcome="margin_60d_eur"))
 
 
-def estimator_comparison_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def estimator_comparison_job(spark: SparkSession, source_dir: str, m: Modelling | None = None) -> DataFrame:
     """Raw, regression-adjusted and control-variate conversion effects side by side."""
-    m = Modelling(Warehouse(spark, source_dir))
+    m = m or Modelling(Warehouse(spark, source_dir))
     adj = E.adjusted_effect(m.subjects, covariates=COVARIATES)
     reg = adj.select(F.when(F.col("model") == "raw", F.lit("raw")).otherwise(F.lit("regression")).alias("estimator"),
                      "effect", "se", F.when(F.col("model") == "raw", F.lit(0.0)).otherwise(F.col("variance_reduction"))
@@ -200,61 +200,80 @@ def uplift_targeting_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Grading ----------------------------------------------------------------------------------------
 
+def _effect_recovery(m: Modelling) -> DataFrame:
+    wh = m.wh
+    return G.effect_recovery(E.segment_effects(m.subjects), wh.raw("assignment_truth"), wh.raw("users"))
+
+
+def _churn_recovery(m: Modelling) -> DataFrame:
+    wh = m.wh
+    return G.churn_recovery(Economics(wh).churn, wh.raw("user_traits"), wh.raw("users"))
+
+
+def _responder_contrast(m: Modelling) -> DataFrame:
+    return G.responder_contrast(m.wh.raw("assignment_truth"), m.wh.raw("user_traits"))
+
+
+def _uplift_calibration(m: Modelling) -> DataFrame:
+    return G.uplift_calibration(m.t_scores, m.wh.raw("assignment_truth"))
+
+
+def _best_case_profit(m: Modelling) -> DataFrame:
+    return G.best_case_profit(m.profit, m.wh.raw("assignment_truth"), m.policy)
+
+
+def _reconcile_results(m: Modelling) -> DataFrame:
+    truth = m.wh.raw("assignment_truth")
+    expected = truth.select("user_id", ((F.col("p_control") <= F.col("u_draw")) & (F.col("u_draw") < F.col("p_treatment")))
+                            .alias("incremental_potential"))
+    return G.reconcile(truth.select("user_id", "incremental_potential"), expected, ["user_id"], "incremental_potential")
+
+
 def effect_recovery_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per channel: does the estimated lift recover the true average effect?"""
-    wh = Warehouse(spark, source_dir)
-    return G.effect_recovery(E.segment_effects(wh.experiment_subjects), wh.raw("assignment_truth"), wh.raw("users"))
+    return _effect_recovery(Modelling(Warehouse(spark, source_dir)))
 
 
 def churn_recovery_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per channel: is the fitted churn within two points of the true base churn?"""
-    wh = Warehouse(spark, source_dir)
-    return G.churn_recovery(Economics(wh).churn, wh.raw("user_traits"), wh.raw("users"))
+    return _churn_recovery(Modelling(Warehouse(spark, source_dir)))
 
 
 def responder_contrast_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Are bonus-only converters markedly less engaged than the rest?"""
-    wh = Warehouse(spark, source_dir)
-    return G.responder_contrast(wh.raw("assignment_truth"), wh.raw("user_traits"))
+    return _responder_contrast(Modelling(Warehouse(spark, source_dir)))
 
 
 def uplift_calibration_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Is the mean predicted uplift on held-out subjects close to the true mean effect?"""
-    wh = Warehouse(spark, source_dir)
-    return G.uplift_calibration(Modelling(wh).t_scores, wh.raw("assignment_truth"))
+    return _uplift_calibration(Modelling(Warehouse(spark, source_dir)))
 
 
 def best_case_profit_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Oracle targeting curve from the true effects."""
-    wh = Warehouse(spark, source_dir)
-    m = Modelling(wh)
-    return G.best_case_profit(m.profit, wh.raw("assignment_truth"), m.policy)
+    return _best_case_profit(Modelling(Warehouse(spark, source_dir)))
 
 
 def reconcile_results_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reconcile the stored incremental-potential flag of every subject with the rule that
     defines it (p_control <= u_draw < p_treatment), exact comparison by user."""
-    truth = Warehouse(spark, source_dir).raw("assignment_truth")
-    expected = truth.select("user_id", ((F.col("p_control") <= F.col("u_draw")) & (F.col("u_draw") < F.col("p_treatment")))
-                            .alias("incremental_potential"))
-    return G.reconcile(truth.select("user_id", "incremental_potential"), expected, ["user_id"], "incremental_potential")
+    return _reconcile_results(Modelling(Warehouse(spark, source_dir)))
 
 
-def truth_validation_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every grading check as (check, label, passed)."""
+def truth_validation_job(spark: SparkSession, source_dir: str, m: Modelling | None = None) -> DataFrame:
+    """Every grading check as (check, label, passed), all from one set of fitted models."""
+    m = m or Modelling(Warehouse(spark, source_dir))
+    label = F.col("channel").alias("label")
+    none = F.lit(None).cast("string").alias("label")
     parts = [
-        effect_recovery_job(spark, source_dir).select(F.lit("effect_recovery").alias("check"),
-                                                      F.col("channel").alias("label"), "passed"),
-        churn_recovery_job(spark, source_dir).select(F.lit("churn_recovery").alias("check"),
-                                                     F.col("channel").alias("label"), "passed"),
-        responder_contrast_job(spark, source_dir).select(F.lit("responder_contrast").alias("check"),
-                                                         F.lit(None).cast("string").alias("label"), "passed"),
-        uplift_calibration_job(spark, source_dir).select(F.lit("uplift_calibration").alias("check"),
-                                                         F.lit(None).cast("string").alias("label"), "passed"),
-        best_case_profit_job(spark, source_dir).filter(F.col("frac") == 0).select(
-            F.lit("best_case_agrees").alias("check"), F.lit(None).cast("string").alias("label"), F.col("agrees").alias("passed")),
-        reconcile_results_job(spark, source_dir).groupBy().agg(F.coalesce(F.bool_and(F.col("status") == "pass"), F.lit(True))
-                                                               .alias("passed")).select(
-            F.lit("truth_table_consistent").alias("check"), F.lit(None).cast("string").alias("label"), "passed"),
+        _effect_recovery(m).select(F.lit("effect_recovery").alias("check"), label, "passed"),
+        _churn_recovery(m).select(F.lit("churn_recovery").alias("check"), label, "passed"),
+        _responder_contrast(m).select(F.lit("responder_contrast").alias("check"), none, "passed"),
+        _uplift_calibration(m).select(F.lit("uplift_calibration").alias("check"), none, "passed"),
+        _best_case_profit(m).filter(F.col("frac") == 0).select(
+            F.lit("best_case_agrees").alias("check"), none, F.col("agrees").alias("passed")),
+        _reconcile_results(m).groupBy().agg(F.coalesce(F.bool_and(F.col("status") == "pass"), F.lit(True))
+                                            .alias("passed")).select(
+            F.lit("truth_table_consistent").alias("check"), none, "passed"),
     ]
     return reduce(lambda a, b: a.unionByName(b), parts)

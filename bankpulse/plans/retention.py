@@ -134,9 +134,11 @@ def anchored_retention_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.anchored_retention(wh.raw("card_transactions"), wh.raw("users"))
 
 
-def dashboard_export_job(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
+def dashboard_export_job(spark: SparkSession, source_dir: str, path: str | None = None,
+                         eco: Economics | None = None) -> DataFrame:
     """Retention series per (channel, cohort label), written as one JSON document per channel."""
-    tri = Economics(Warehouse(spark, source_dir)).triangle.withColumn(
+    eco = eco or Economics(Warehouse(spark, source_dir))
+    tri = eco.triangle.withColumn(
         "label", F.date_format("activation_month", "yyyy-MM"))
     nested = export_series(tri, ["channel", "label"], "channel", R.K, ["retention", "cohort_size"],
                            path or shared_dir(spark, "dashboard"))

@@ -21,7 +21,11 @@ from .warehouse import Warehouse
 Step = tuple[str, Callable[[], DataFrame]]
 
 
-def _run_steps(spark: SparkSession, root: str, steps: list[Step], raise_on_failure: bool) -> DataFrame:
+def _run_steps(spark: SparkSession, root: str, steps: list[Step], raise_on_failure: bool,
+               wh: Warehouse | None = None) -> DataFrame:
+    """Run the steps in order, writing each result under ``root``. Marts of ``wh`` are served
+    from their written copies once written, so later steps read them instead of re-deriving them."""
+    marts = set(wh.marts()) if wh is not None else set()
     rows, failed = [], None
     for name, build in steps:
         if failed is not None:
@@ -32,6 +36,8 @@ def _run_steps(spark: SparkSession, root: str, steps: list[Step], raise_on_failu
             df = build()
             write_table(df, path)
             n = spark.read.parquet(path).count()
+            if name in marts:
+                wh.adopt(name, path)
             rows.append((name, "ok", n, path, None))
         except Exception as exc:
             failed = name
@@ -64,7 +70,7 @@ def warehouse_build_job(spark: SparkSession, source_dir: str, target_dir: str |
     """
     wh = Warehouse(spark, source_dir)
     root = target_dir or shared_dir(spark, "build")
-    return _run_steps(spark, root, build_steps(wh, root, strict), raise_on_failure)
+    return _run_steps(spark, root, build_steps(wh, root, strict), raise_on_failure, wh)
 
 
 def analysis_run_job(spark: SparkSession, source_dir: str, target_dir: str | None = None, strict: bool = False,
@@ -79,8 +85,8 @@ def analysis_run_job(spark: SparkSession, source_dir: str, target_dir: str | Non
     mo = modelling.Modelling(wh)
     steps = build_steps(wh, root, strict)
     steps += [
-        ("incident_report", lambda: incident.kyc_incident_report_job(spark, source_dir)),
-        ("weekly_approval_rates", lambda: incident.weekly_approval_rates_job(spark, source_dir)),
+        ("incident_report", lambda: incident.kyc_incident_report_job(spark, source_dir, inc)),
+        ("weekly_approval_rates", lambda: incident.weekly_approval_rates_job(spark, source_dir, wh)),
         ("retention_curve", lambda: eco.curve),
         ("churn_fit", lambda: eco.churn),
         ("ltv_projection", lambda: eco.ltv),
@@ -89,13 +95,13 @@ def analysis_run_job(spark: SparkSession, source_dir: str, target_dir: str | Non
         ("sequential_z", lambda: ro.sequential),
         ("boundary", lambda: ro.boundary),
         ("covariate_scores", lambda: mo.covariates),
-        ("estimator_comparison", lambda: modelling.estimator_comparison_job(spark, source_dir)),
+        ("estimator_comparison", lambda: modelling.estimator_comparison_job(spark, source_dir, mo)),
         ("uplift_groups", lambda: mo.groups),
         ("best_policy", lambda: mo.policy),
-        ("truth_validation", lambda: modelling.truth_validation_job(spark, source_dir)),
-        ("dashboard_export", lambda: retention.dashboard_export_job(spark, source_dir, f"{root}/dashboard_json")),
+        ("truth_validation", lambda: modelling.truth_validation_job(spark, source_dir, mo)),
+        ("dashboard_export", lambda: retention.dashboard_export_job(spark, source_dir, f"{root}/dashboard_json", eco)),
     ]
-    return _run_steps(spark, root, steps, raise_on_failure)
+    return _run_steps(spark, root, steps, raise_on_failure, wh)
 
 
 def raw_sanity_report_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -45,6 +45,12 @@ class Warehouse:
             self._written[name] = self.spark.read.parquet(path)
         return self._written[name]
 
+    def adopt(self, name: str, path: str) -> None:
+        """Serve the mart ``name`` from a copy already written at ``path`` from here on."""
+        df = self.spark.read.parquet(path)
+        self.__dict__[name] = df
+        self._written[name] = df
+
     def staged(self, name: str) -> DataFrame:
         return stage(self.raw(name), name)
 
