@@ -131,12 +131,12 @@ def user_outcomes(events: DataFrame) -> DataFrame:
 
 def attempt_facts(events: DataFrame, users: DataFrame) -> DataFrame:
     """One row per distinct submission event of a known user, with the user's context and final
-    outcome. Submissions are de-duplicated within the user's hash partition, so the de-duplication
-    and both joins share one exchange on ``user_id``."""
+    outcome. Copies share their ``event_id``, so submissions are de-duplicated on it alone: that
+    exchange is balanced even when one user holds a large share of the rows, and the joins on
+    ``user_id`` that follow are left to adaptive execution, which splits a skewed partition."""
     subs = (events.filter(F.col("event_type") == SUBMITTED)
             .select("event_id", "user_id", "event_ts", "attempt", "doc_type", "app_version")
-            .repartition("user_id")
-            .dropDuplicates(["user_id", "event_id"]))
+            .dropDuplicates(["event_id"]))
     ctx = users.select("user_id", F.col("device").alias("platform"), "channel", "country")
     out = subs.join(ctx, "user_id", "inner").join(user_outcomes(events), "user_id", "left")
     return out.select("event_id", "user_id", "event_ts", F.to_date("event_ts").alias("event_date"), "attempt",
