@@ -144,3 +144,22 @@ def test_binomial_loglik_edges(spark):
                               stats.binomial_loglik(F.lit(2), F.lit(4)).alias("d")).collect()[0]
     assert (r["a"], r["b"], r["c"]) == (0.0, 0.0, 0.0)
     assert r["d"] == pytest.approx(4 * math.log(0.5))
+
+
+def test_adjusted_effect_worked_example(spark):
+    rows = [(i, "e", "treatment", "organic", "ios", i < 70, 0.0, 0.0) for i in range(100)]
+    rows += [(100 + i, "e", "control", "organic", "ios", i < 60, 0.0, 0.0) for i in range(100)]
+    raw = {r["model"]: r for r in E.adjusted_effect(_subjects(spark, rows), covariates=("channel",)).collect()}["raw"]
+    assert raw["n"] == 200
+    assert raw["effect"] == pytest.approx(0.1)
+    assert raw["se"] == pytest.approx(0.067420, abs=5e-7)
+
+
+def test_interaction_test_is_quiet_without_interaction(spark):
+    rows = []
+    for ch in ("a", "b", "c"):
+        for arm, k in (("treatment", 60), ("control", 50)):
+            rows += [(len(rows) + i, "e", arm, ch, "ios", i < k, 0.0, 0.0) for i in range(100)]
+    r = E.interaction_test(_subjects(spark, rows), covariates=("device",)).collect()[0]
+    assert r["df"] == 2 and r["n"] == 600
+    assert r["wald"] == pytest.approx(0.0, abs=1e-9) and r["p_value"] == pytest.approx(1.0)
