@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -82,15 +83,17 @@ def slice_uplift(subjects: DataFrame, by: Sequence[str], arm: str = "variant", y
 
 # Robust regression ------------------------------------------------------------------------------
 
-def _cells(subjects: DataFrame, arm: str, y: str, factors: Sequence[str], complete: bool):
+def _cells(subjects: DataFrame, by: Sequence[str], arm: str, y: str, factors: Sequence[str], complete: bool,
+           tag: str) -> DataFrame:
+    """Cell table: per group, arm and covariate levels, the count, sum of y and sum of y^2."""
     rows = subjects
     if complete:
         for f in factors:
             rows = rows.filter(F.col(f).isNotNull())
     yv = F.col(y).cast("double")
-    cells = rows.groupBy(_is(arm, TREATED).cast("int").alias("_t"), *factors).agg(
+    cells = rows.groupBy(*by, _is(arm, TREATED).cast("int").alias("_t"), *factors).agg(
         F.count(F.lit(1)).cast("double").alias("_n"), F.sum(yv).alias("_sy"), F.sum(yv * yv).alias("_syy"))
-    return cells.toPandas()
+    return cells.withColumn("_model", F.lit(tag))
 
 
 def _treatment_fit(cells, factors: Sequence[str], interact: str | None = None):
@@ -111,44 +114,73 @@ def _treatment_fit(cells, factors: Sequence[str], interact: str | None = None):
     return beta, cov, total, inter_idx, levels
 
 
+def _by_schema(subjects: DataFrame, by: Sequence[str]) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in subjects.schema.fields if f.name in by)
+
+
+def _grouped(cells: DataFrame, by: Sequence[str], fit, schema: str) -> DataFrame:
+    """Apply ``fit`` to each group's cell rows. Groups are experiments; their cells number at most
+    the product of the covariate level counts, so each group is a few hundred rows at most."""
+    if by:
+        return cells.groupBy(*by).applyInPandas(fit, schema)
+    return cells.withColumn("_all", F.lit(0)).groupBy("_all").applyInPandas(fit, schema)
+
+
 def adjusted_effect(subjects: DataFrame, arm: str = "variant", y: str = "conv_14d",
-                    covariates: Sequence[str] = ("channel", "country", "device", "age_band")) -> DataFrame:
-    """OLS treatment effect, raw and adjusted for categorical covariates, with HC1 errors.
+                    covariates: Sequence[str] = ("channel", "country", "device", "age_band"),
+                    by: Sequence[str] = ()) -> DataFrame:
+    """OLS treatment effect, raw and adjusted for categorical covariates, with HC1 errors, per
+    group of ``by`` (one experiment when empty).
 
-    Subjects are reduced to cells by Spark; the regression runs on the cell table.
+    Spark reduces subjects to cells; each group's least squares runs on its own cell rows inside
+    a grouped pandas function, so no subject row and no cell table reaches the driver.
     """
-    spark: SparkSession = subjects.sparkSession
-    raw_cells = _cells(subjects, arm, y, [], complete=False)
-    adj_cells = _cells(subjects, arm, y, list(covariates), complete=True)
-    rows = []
-    for name, cells, factors in (("raw", raw_cells, []), ("adjusted", adj_cells, list(covariates))):
-        if len(cells) == 0:
-            rows.append((name, 0, None, None))
-            continue
-        beta, cov, total, _, _ = _treatment_fit(cells, factors)
-        se = float(np.sqrt(cov[1, 1])) if cov[1, 1] >= 0 else None
-        rows.append((name, total, float(beta[1]), se))
-    se_raw, se_adj = rows[0][3], rows[1][3]
-    vr = 1.0 - (se_adj / se_raw) ** 2 if se_raw and se_adj is not None else None
-    data = [(m, int(n), e, s, vr) for m, n, e, s in rows]
-    return spark.createDataFrame(data, "model string, n bigint, effect double, se double, variance_reduction double")
+    by, covariates = list(by), list(covariates)
+    cells = _cells(subjects, by, arm, y, [], False, "raw").unionByName(
+        _cells(subjects, by, arm, y, covariates, True, "adjusted"), allowMissingColumns=True)
+    prefix = _by_schema(subjects, by)
+    schema = (prefix + ", " if prefix else "") + "model string, n bigint, effect double, se double, variance_reduction double"
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        rows = []
+        for name, factors in (("raw", []), ("adjusted", covariates)):
+            part = pdf[pdf["_model"] == name].reset_index(drop=True)
+            if len(part) == 0:
+                rows.append((name, 0, None, None))
+                continue
+            beta, cov, total, _, _ = _treatment_fit(part, factors)
+            rows.append((name, total, float(beta[1]), float(np.sqrt(cov[1, 1])) if cov[1, 1] >= 0 else None))
+        se_raw, se_adj = rows[0][3], rows[1][3]
+        vr = 1.0 - (se_adj / se_raw) ** 2 if se_raw and se_adj is not None else None
+        out = pd.DataFrame([(m, n, e, s_, vr) for m, n, e, s_ in rows],
+                           columns=["model", "n", "effect", "se", "variance_reduction"])
+        for c in reversed(by):
+            out.insert(0, c, pdf[c].iloc[0])
+        return out
+
+    return _grouped(cells, by, fit, schema)
 
 
 def interaction_test(subjects: DataFrame, arm: str = "variant", y: str = "conv_14d", segment: str = "channel",
-                     covariates: Sequence[str] = ("country", "device", "age_band")) -> DataFrame:
-    """Joint HC1 Wald test that the treatment effect is equal across segment levels."""
-    spark: SparkSession = subjects.sparkSession
+                     covariates: Sequence[str] = ("country", "device", "age_band"),
+                     by: Sequence[str] = ()) -> DataFrame:
+    """Joint HC1 Wald test that the treatment effect is equal across segment levels, per group."""
+    by = list(by)
     factors = [segment] + list(covariates)
-    cells = _cells(subjects, arm, y, factors, complete=True)
-    if len(cells) == 0:
-        return spark.createDataFrame([(0, 0, None)], "n bigint, df bigint, wald double") \
-            .withColumn("p_value", F.lit(None).cast("double"))
-    beta, cov, total, idx, levels = _treatment_fit(cells, factors, interact=segment)
-    b = beta[idx]
-    v = cov[np.ix_(idx, idx)]
-    wald = float(b @ np.linalg.pinv(v) @ b) if idx else None
-    df = len(levels[segment]) - 1
-    out = spark.createDataFrame([(total, df, wald)], "n bigint, df bigint, wald double")
+    cells = _cells(subjects, by, arm, y, factors, True, "full")
+    prefix = _by_schema(subjects, by)
+    schema = (prefix + ", " if prefix else "") + "n bigint, df bigint, wald double"
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        beta, cov, total, idx, levels = _treatment_fit(pdf.reset_index(drop=True), factors, interact=segment)
+        b = beta[idx]
+        wald = float(b @ np.linalg.pinv(cov[np.ix_(idx, idx)]) @ b) if idx else None
+        out = pd.DataFrame([(total, len(levels[segment]) - 1, wald)], columns=["n", "df", "wald"])
+        for c in reversed(by):
+            out.insert(0, c, pdf[c].iloc[0])
+        return out
+
+    out = _grouped(cells, by, fit, schema)
     return out.withColumn("p_value", chi2_upper(F.col("wald"), F.col("df").cast("double")))
 
 

@@ -163,3 +163,19 @@ def test_interaction_test_is_quiet_without_interaction(spark):
     r = E.interaction_test(_subjects(spark, rows), covariates=("device",)).collect()[0]
     assert r["df"] == 2 and r["n"] == 600
     assert r["wald"] == pytest.approx(0.0, abs=1e-9) and r["p_value"] == pytest.approx(1.0)
+
+
+def test_grouped_regression_equals_separate_runs(spark):
+    a = _random_rows(seed=21, n=300)
+    b = [(r[0] + 1000, "exp2") + r[2:] for r in _random_rows(seed=22, n=250)]
+    both = _subjects(spark, a + b)
+    grouped = {(r["experiment_id"], r["model"]): r for r in
+               E.adjusted_effect(both, covariates=("channel", "device"), by=["experiment_id"]).collect()}
+    for exp, rows in (("exp1", a), ("exp2", b)):
+        alone = {r["model"]: r for r in E.adjusted_effect(_subjects(spark, rows), covariates=("channel", "device")).collect()}
+        for model in ("raw", "adjusted"):
+            assert grouped[(exp, model)]["effect"] == pytest.approx(alone[model]["effect"], rel=1e-12)
+            assert grouped[(exp, model)]["se"] == pytest.approx(alone[model]["se"], rel=1e-12)
+    inter = {r["experiment_id"]: r for r in E.interaction_test(both, covariates=("device",), by=["experiment_id"]).collect()}
+    alone = E.interaction_test(_subjects(spark, a), covariates=("device",)).collect()[0]
+    assert inter["exp1"]["wald"] == pytest.approx(alone["wald"], rel=1e-9)
