@@ -24,6 +24,10 @@ from ..operators.funnel import STAGE_EVENTS, SUBMITTED
 from ..sources.tables import SCHEMAS
 from .upsert import read_table, upsert
 
+# State store kept on local disk per task and snapshotted to the checkpoint, so per-user state
+# far larger than executor memory is fine.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 MILESTONE_COLUMNS = ["user_id", "signup_ts", "email_verified_ts", "kyc_start_ts", "first_doc_submitted_ts",
                      "kyc_approved_ts", "kyc_rejected_ts", "n_kyc_attempts", "doc_type", "reject_reason",
                      "app_version"]
@@ -47,8 +51,11 @@ def start_milestones(spark: SparkSession, source_dir: str, table_path: str, chec
     """Start the stream from ``source_dir`` into the milestone table at ``table_path``.
 
     ``available_now`` processes every file present and stops (a scheduled catch-up run);
-    otherwise the query keeps running and picks up new files as they land.
+    otherwise the query keeps running and picks up new files as they land. The RocksDB state
+    store is used; it must stay the same across restarts of one checkpoint, as must the number
+    of shuffle partitions, which fixes the number of state partitions at the first start.
     """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     reader = spark.readStream.schema(SCHEMAS["funnel_events"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
