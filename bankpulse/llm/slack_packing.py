@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -16,43 +17,55 @@ from tokenizers import Tokenizer
 from ..functions.columns import broadcast_if_small
 from ..session import cut_lineage
 
-TAIL = ".,!?%*#$&;:|"  # marks that the tokenizer always splits from letters before them
-NOT_SPACE = "\x1c\x1d\x1e\x1f"  # white space to str.split, but not to the tokenizer
-WORDS_KEPT = 400_000
+MARK_AFTER_LETTER = re.compile(r"[.,!?%*#$&;:|](?<=[^\W_].)")
+CASES = re.compile(r"[\u0130\u03a3\x1c-\x1f]")  # characters for which Python's lower() and split() differ from the tokenizer's
+WORDS_KEPT = 700_000
+TEXTS_AT_ONCE = 200
 
 _encoders: dict[str, "WordIds"] = {}
 
 
-class WordIds(dict):
-    """Token ids of words, as little-endian 32-bit integers.
+class WordIds:
+    """Token ids of texts, as little-endian 32-bit integers, put together from those of their words.
 
-    The tokenizer never joins characters across white space, so a text's ids are those of its words
-    in turn. Each worker keeps the words it has met; the table is emptied when full.
+    The tokenizer lower-cases, and joins no characters across white space or between a letter and a mark.
+    So a text's ids are those of its words in turn. Each worker keeps the words it has met; the table
+    is emptied when full.
     """
 
     def __init__(self, path: str):
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-
-    def _encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        head = word.rstrip(TAIL)
-        if len(self) >= WORDS_KEPT:
-            self.clear()
-        if len(head) < len(word) and head and head.lower().isalpha():
-            ids = self[head] + self[word[len(head):]]
-        else:
-            ids = self._encode(word)
-        self[word] = ids
-        return ids
-
-    def text_ids(self, text: str) -> bytes:
-        if any(c in text for c in NOT_SPACE):
-            return self._encode(text)
-        return b"".join(map(self.__getitem__, text.split()))
+        self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+
+    def _learn(self, words: set[str]) -> None:
+        """Encode new words; those of letters only end in one end-of-word token each, so they go together."""
+        plain = [w for w in words if w.isalpha()]
+        ids = self._encode(" ".join(plain))
+        ends = np.flatnonzero(self.ends[ids]) + 1
+        if len(ends) == len(plain):
+            packed, start = ids.tobytes(), 0
+            for word, end in zip(plain, (4 * ends).tolist()):
+                self.known[word] = packed[start:end]
+                start = end
+        for word in words - self.known.keys():
+            self.known[word] = self._encode(word).tobytes()
+
+    def texts(self, texts: list[str | None]) -> Iterator[bytes]:
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            some = [text or "" for text in texts[start:start + TEXTS_AT_ONCE]]
+            words = [None if CASES.search(t) else MARK_AFTER_LETTER.sub(r" \g<0>", t).lower().split() for t in some]
+            if len(self.known) >= WORDS_KEPT:
+                self.known = {}
+            self._learn({w for found in words if found for w in found} - self.known.keys())
+            for text, found in zip(some, words):
+                yield self._encode(text).tobytes() if found is None else b"".join(map(self.known.__getitem__, found))
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0,
@@ -66,8 +79,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
-            for at, text in enumerate(batch["text"]):
-                ids = words.text_ids(text or "") + end
+            for at, ids in enumerate(words.texts(batch["text"].tolist())):
+                ids += end
                 for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[start:start + 4 * capacity]
                     rows.append((at, piece, start // 4, len(part) // 4, zlib.crc32(part)))
