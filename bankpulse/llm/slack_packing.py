@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -42,11 +43,18 @@ class WordIds:
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _learn(self, words: set[str]) -> None:
-        """Encode new words; those of letters only end in one end-of-word token each, so they go together."""
-        plain = [w for w in words if w.isalpha()]
+        """Encode new words. ASCII letters go straight to the model, as nothing else would change them.
+
+        Other words of letters end in one end-of-word token each, so they are encoded together.
+        """
+        model, letters = self.tokenizer.model, [w for w in words if w.isalpha()]
+        for word in filter(str.isascii, letters):
+            ids = [token.id for token in model.tokenize(word)]
+            self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
+        plain = [w for w in letters if not w.isascii()]
         ids = self._encode(" ".join(plain))
         ends = np.flatnonzero(self.ends[ids]) + 1
         if len(ends) == len(plain):
