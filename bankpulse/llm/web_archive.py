@@ -187,9 +187,10 @@ def read_archives(archives: DataFrame) -> DataFrame:
                 with open_file(path) as file:
                     for at in range(0, len(some), 500):
                         part = some.iloc[at:at + 500]
-                        found = pd.DataFrame([_parsed(gzip.decompress(_read_at(file, int(s), int(n))))
-                                              for s, n in zip(part["start"], part["length"])], columns=columns)
-                        yield found.astype({"page_id": "Int64", "refers_to": "Int64"})
+                        found = zip(*(_parsed(gzip.decompress(_read_at(file, int(s), int(n))))
+                                      for s, n in zip(part["start"], part["length"])))
+                        yield pd.DataFrame({name: pd.array(values, "Int64") if name in ("page_id", "refers_to") else values
+                                            for name, values in zip(columns, found)})
 
     ranges = cut_lineage(archives.select("archive").mapInPandas(places, "archive string, start long, length long"))
     return ranges.repartitionByRange("archive", "start").sortWithinPartitions("archive", "start").mapInPandas(records, RECORD_SCHEMA)
