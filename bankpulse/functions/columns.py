@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,3 +67,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def long_form(df: DataFrame, section: str, labels: Sequence[str] = ()) -> DataFrame:
+    """Numeric columns of a result as rows (section, label, metric, value), for reports of many parts.
+
+    The label joins the columns ``labels`` by ``|``; it is NULL without any.
+    """
+    numbers = [f.name for f in df.schema.fields if f.name not in labels and f.dataType.typeName() in ("double", "long", "integer")]
+    label = F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in labels]) if labels else F.lit(None).cast("string")
+    each = F.explode(F.array(*[F.struct(F.lit(c).alias("metric"), F.col(c).cast("double").alias("value")) for c in numbers]))
+    return df.select(F.lit(section).alias("section"), label.alias("label"), each.alias("_m")).select("section", "label", "_m.metric", "_m.value")

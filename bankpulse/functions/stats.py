@@ -89,8 +89,3 @@ def fast_uniform(seed: int, *keys) -> Column:
     h = F.xxhash64(F.lit(seed), *[_col(k) for k in keys])
     bits = F.pmod(h, F.lit(2 ** 31)).cast("double")
     return (bits + 0.5) / F.lit(float(2 ** 31))
-
-
-def round_half_even(x) -> Column:
-    """Round to the nearest integer, halves to even."""
-    return F.bround(_col(x), 0)

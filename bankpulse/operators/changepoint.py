@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 
 from ..functions.columns import broadcast_if_small, with_scalars
 from ..functions.stats import binomial_loglik, wilson_bounds
+from ..session import cut_lineage
 
 SEGMENT = ["platform", "doc_type"]
 
@@ -91,6 +92,36 @@ def _pooled(series: DataFrame, cond: Column, name: str, keys: Sequence[str], n:
     return F.try_divide(F.sum(F.when(cond, F.col(k))).cast("double"), F.sum(F.when(cond, F.col(n)))).alias(name)
 
 
+def all_breaks(series: DataFrame, threshold: float = 25.0, keys: Sequence[str] = SEGMENT, day: str = "decision_date",
+               n: str = "n_decisions", k: str = "n_approved", min_side: int = 21) -> DataFrame:
+    """Every break of each segment: the days on either side of a break are scanned again until no part
+    scores above ``threshold``. Returns keys, break_date, score, the pooled levels between the breaks
+    before and after, and the direction. The work is on one row per segment and day."""
+    keys = list(keys)
+    first = F.min(day).over(Window.partitionBy(*keys))
+    parts = cut_lineage(series.select(*keys, day, n, k).withColumn("_from", first))
+    breaks = None
+    while True:
+        days = parts.withColumn("day_index", F.datediff(F.col(day), F.col("_from")).cast("bigint"))
+        found = cut_lineage(scan_changepoint(days, [*keys, "_from"], day, n, k, min_side)
+                            .filter(F.col("score") > threshold).select(*keys, "_from", "break_date", "score"))
+        breaks = found if breaks is None else breaks.unionByName(found)
+        if found.isEmpty():
+            break
+        parts = cut_lineage(join_segments(parts, found.drop("score"), [*keys, "_from"]).withColumn(
+            "_from", F.when(F.col(day) >= F.col("break_date"), F.col("break_date")).otherwise(F.col("_from"))).drop("break_date"))
+    breaks = breaks.drop("_from")
+    dates = breaks.groupBy(*keys).agg(F.sort_array(F.collect_list("break_date")).alias("_dates"))
+    period = F.size(F.filter("_dates", lambda x: x <= F.col(day)))
+    levels = (join_segments(series.select(*keys, day, n, k), dates, keys).groupBy(*keys, period.alias("_period"), "_dates")
+              .agg(F.try_divide(F.sum(k).cast("double"), F.sum(n)).alias("level_after")))
+    levels = (levels.withColumn("level_before", F.lag("level_after").over(Window.partitionBy(*keys).orderBy("_period")))
+              .filter(F.col("_period") > 0).withColumn("break_date", F.element_at("_dates", F.col("_period"))))
+    return join_segments(breaks, levels.select(*keys, "break_date", "level_before", "level_after"), [*keys, "break_date"]).select(
+        *keys, "break_date", "score", "level_before", "level_after",
+        F.when(F.col("level_after") > F.col("level_before"), F.lit("rise")).otherwise(F.lit("drop")).alias("direction"))
+
+
 def detect_incidents(series: DataFrame, threshold: float = 25.0, keys: Sequence[str] = SEGMENT,
                      day: str = "decision_date", n: str = "n_decisions", k: str = "n_approved",
                      min_side: int = 21) -> DataFrame:

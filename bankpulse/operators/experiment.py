@@ -2,13 +2,14 @@
 incentive economics, and sequential monitoring with null replays.
 
 Test statistics are conditional aggregates over the subjects; p-values are applied to the
-aggregated rows. Resampling is expressed as Spark jobs whose draws come from hashes of
-(seed, key, replicate), so results do not depend on partitioning or row order.
+aggregated rows. Resampling draws exact binomial and multinomial numbers from generators seeded by
+replicate and bucket, so results do not depend on partitioning or row order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import zlib
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -16,9 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ..functions.columns import with_scalars
+from ..functions.columns import broadcast_if_small, with_scalars
 from ..functions.regression import dummies, hc1_fit
-from ..functions.stats import Z95, chi2_upper, fast_uniform, normal_two_sided_p, student_t_two_sided_p
+from ..functions.stats import Z95, chi2_upper, normal_two_sided_p, student_t_two_sided_p
 
 TREATED, CONTROL = "treatment", "control"
 
@@ -60,7 +61,7 @@ def proportion_test(subjects: DataFrame, by: Sequence[str] = ("experiment_id",),
     zz = F.try_divide(delta, se_p)
     out = g.select(*by, "n_treatment", "n_control", p1.alias("conv_treatment"), p0.alias("conv_control"),
                    delta.alias("delta"), F.try_divide(delta, p0).alias("relative_lift"),
-                   F.when(se_u > 0, delta - z * se_u).alias("ci_low"), F.when(se_u > 0, delta + z * se_u).alias("ci_high"),
+                   (delta - z * se_u).alias("ci_low"), (delta + z * se_u).alias("ci_high"),
                    zz.alias("z"))
     return out.withColumn("p_value", normal_two_sided_p(F.col("z")))
 
@@ -68,7 +69,22 @@ def proportion_test(subjects: DataFrame, by: Sequence[str] = ("experiment_id",),
 def segment_effects(subjects: DataFrame, segment: str = "channel", arm: str = "variant", y: str = "conv_14d") -> DataFrame:
     """The proportion test within each segment value (NULL a segment of its own)."""
     t = proportion_test(subjects, [segment], arm, y)
-    return t.select(segment, "n_treatment", "n_control", "conv_control", "delta", "ci_low", "ci_high", "p_value")
+    wide = F.col("ci_high") > F.col("ci_low")  # an interval of no width says nothing about a small segment
+    return t.select(segment, "n_treatment", "n_control", "conv_control", "delta", F.when(wide, F.col("ci_low")).alias("ci_low"),
+                    F.when(wide, F.col("ci_high")).alias("ci_high"), "p_value")
+
+
+def comparable_segments(subjects: DataFrame, segment: str = "channel", arm: str = "variant") -> DataFrame:
+    """One row per segment value with its arm sizes and whether both arms have subjects."""
+    return subjects.groupBy(segment).agg(_count_if(_is(arm, TREATED)).alias("n_treatment"),
+                                         _count_if(_is(arm, CONTROL)).alias("n_control")).withColumn(
+        "comparable", (F.col("n_treatment") > 0) & (F.col("n_control") > 0))
+
+
+def in_comparable_segments(subjects: DataFrame, segment: str = "channel", arm: str = "variant") -> DataFrame:
+    """Subjects of segments that have both arms: elsewhere an effect can't be told from the segment."""
+    kept = comparable_segments(subjects, segment, arm).where("comparable").select(F.col(segment).alias("_segment"))
+    return subjects.join(kept, F.col(segment).eqNullSafe(F.col("_segment")), "left_semi")
 
 
 def slice_uplift(subjects: DataFrame, by: Sequence[str], arm: str = "variant", y: str = "conv_14d") -> DataFrame:
@@ -205,40 +221,46 @@ def mean_test(subjects: DataFrame, by: Sequence[str] = ("experiment_id",), arm:
                     (F.col("_m1x") - F.col("mean_control")).alias("delta_excl_bonus"))
 
 
-def _poisson1(u: Column) -> Column:
-    """Inverse CDF of a Poisson(1) draw from a uniform: the resampling weight of one subject."""
-    cdf, term, expr, k = 0.0, np.exp(-1.0), None, 0
-    cases = []
-    while k < 12:
-        cdf += term
-        cases.append((cdf, k))
-        k += 1
-        term /= k
-    expr = F.when(u < F.lit(cases[0][0]), F.lit(cases[0][1]))
-    for c, kk in cases[1:]:
-        expr = expr.when(u < F.lit(c), F.lit(kk))
-    return expr.otherwise(F.lit(12))
-
-
 def bootstrap_ci(subjects: DataFrame, by: Sequence[str] = ("experiment_id",), key: str = "user_id",
                  arm: str = "variant", y: str = "margin_60d_eur", replicates: int = 10_000, seed: int = 7,
-                 level: float = 0.95) -> DataFrame:
-    """Percentile interval of the difference in arm means by the Poisson bootstrap.
+                 level: float = 0.95, bucket_rows: int = 50_000) -> DataFrame:
+    """Percentile interval of the difference in arm means, each arm resampled on its own.
 
-    Every subject gets an independent Poisson(1) weight per replicate (each arm is resampled on
-    its own, as its weights depend only on its own subjects), drawn from a hash of (seed, key,
-    replicate). Per-replicate weighted sums are partially aggregated before the shuffle, so the
-    exchange carries (partitions x replicates) rows, not (subjects x replicates).
+    A replicate draws as many subjects as the arm has, with replacement. The subjects lie in hash
+    buckets of about ``bucket_rows``: the draws are first dealt over the buckets of an arm (every bucket
+    derives the same multinomial numbers from the replicate's seed), then over the subjects of
+    each bucket. Each bucket returns one sum per replicate.
     """
-    t = _is(arm, TREATED)
-    base = subjects.filter(t | _is(arm, CONTROL)).select(*by, key, t.alias("_t"), F.col(y).cast("double").alias("_y"))
-    reps = base.withColumn("_r", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))))
-    w = _poisson1(fast_uniform(seed, F.col(key), F.col("_r"))).cast("double")
-    reps = reps.withColumn("_w", w)
-    per = reps.groupBy(*by, "_r").agg(
-        F.sum(F.when(F.col("_t"), F.col("_w") * F.col("_y"))).alias("_s1"), F.sum(F.when(F.col("_t"), F.col("_w"))).alias("_w1"),
-        F.sum(F.when(~F.col("_t"), F.col("_w") * F.col("_y"))).alias("_s0"), F.sum(F.when(~F.col("_t"), F.col("_w"))).alias("_w0"))
-    diff = F.try_divide(F.col("_s1"), F.col("_w1")) - F.try_divide(F.col("_s0"), F.col("_w0"))
+    by = list(by)
+    base = subjects.filter((_is(arm, TREATED) | _is(arm, CONTROL)) & F.col(y).isNotNull()).select(
+        *by, _is(arm, TREATED).alias("_t"), F.col(key).alias("_key"), F.col(y).cast("double").alias("_y"))
+    buckets = 1 + base.count() // bucket_rows
+    base = base.withColumn("_b", F.pmod(F.xxhash64("_key"), F.lit(buckets)).cast("int"))
+    sizes: dict[tuple, np.ndarray] = {}
+    for row in base.groupBy(*by, "_t", "_b").count().collect():  # one row per bucket of an arm
+        sizes.setdefault(tuple(row[:-2]), np.zeros(buckets, "int64"))[row["_b"]] = row["count"]
+
+    def resample(group: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        of, bucket = tuple(group[:-1]), int(group[-1])
+        size, values = sizes[of], np.sort(pdf["_y"].to_numpy())
+        arm_seed, sums = zlib.crc32(repr(of).encode()), np.empty(replicates)
+        dealt = np.empty(replicates, "int64")
+        for start in range(0, replicates, 500):
+            some = min(500, replicates - start)
+            deal = np.random.default_rng([seed, arm_seed, start])
+            dealt[start:start + some] = deal.multinomial(size.sum(), size / size.sum(), some)[:, bucket]
+        rng = np.random.default_rng([seed, arm_seed, bucket, 1])
+        for r, n in enumerate(dealt):
+            sums[r] = values[rng.integers(0, len(values), n)].sum()
+        out = pd.DataFrame({"_t": bool(of[-1]), "_r": np.arange(replicates), "_s": sums, "_n": dealt})
+        for c, v in zip(reversed(by), reversed(of[:-1])):
+            out.insert(0, c, v)
+        return out
+
+    prefix = _by_schema(subjects, by)
+    per = (base.groupBy(*by, "_t", "_b").applyInPandas(resample, (prefix + ", " if prefix else "") + "_t boolean, _r int, _s double, _n bigint")
+           .groupBy(*by, "_r").agg(*[F.sum(F.when(F.col("_t") == t, F.col(c))).alias(f"{c}{int(t)}") for t in (True, False) for c in ("_s", "_n")]))
+    diff = F.try_divide(F.col("_s1"), F.col("_n1")) - F.try_divide(F.col("_s0"), F.col("_n0"))
     lo, hi = (1.0 - level) / 2.0, 1.0 - (1.0 - level) / 2.0
     q = per.groupBy(*by).agg(F.percentile(diff, [lo, hi]).alias("_q"))
     return q.select(*by, F.lit(replicates).cast("bigint").alias("replicates"),
@@ -291,41 +313,31 @@ def sequential_z(daily: DataFrame, day: str = "assigned_date", arm: str = "varia
 
 
 def null_replays(daily: DataFrame, p_control: float, replicates: int = 4000, seed: int = 7,
-                 day: str = "assigned_date", arm: str = "variant", exact_limit: int = 100_000) -> DataFrame:
+                 day: str = "assigned_date", arm: str = "variant") -> DataFrame:
     """Replays of the real enrolment with both arms converting at ``p_control``.
 
-    One row per (replicate, look): cumulative counts, z, information. Each day's conversions per
-    arm are a Binomial(n, p) draw, summed JVM-side from n hashed Bernoulli draws (``aggregate``
-    over ``sequence``), so no row per subject and replicate is ever materialised. Above
-    ``exact_limit`` subjects in one day and arm the normal approximation (with a hashed normal
-    draw, rounded and clipped) replaces the exact sum.
+    One row per (replicate, look): z and information. Each day's conversions per arm are one
+    binomial draw, whatever the arm's size. The looks are calendar days, so their sizes go to every
+    task, and the replicates are dealt over the tasks.
     """
-    seqz = sequential_z(daily, day, arm).select("look", day, "information",
-                                                 (F.col("n1") - F.coalesce(F.lag("n1").over(Window.orderBy("look")), F.lit(0))).alias("_dn1"),
-                                                 (F.col("n0") - F.coalesce(F.lag("n0").over(Window.orderBy("look")), F.lit(0))).alias("_dn0"))
+    looks = sequential_z(daily, day, arm).select("look", day, "information", "n1", "n0").orderBy("look")
+    sizes = looks.select("look", "n1", "n0").toPandas()
+    look, n1, n0 = (sizes[c].to_numpy("int64") for c in ("look", "n1", "n0"))
+
+    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for replicate in (int(r) for batch in batches for r in batch["replicate"]):
+            rng = np.random.default_rng([seed, replicate])
+            k1, k0 = (rng.binomial(np.diff(n, prepend=0), p_control).cumsum() for n in (n1, n0))
+            both = np.maximum(n1 + n0, 1)
+            p = (k1 + k0) / both
+            spread = np.sqrt(np.maximum(p * (1 - p), 1e-12) * (1 / np.maximum(n1, 1) + 1 / np.maximum(n0, 1)))
+            z = (k1 / np.maximum(n1, 1) - k0 / np.maximum(n0, 1)) / spread
+            yield pd.DataFrame({"replicate": replicate, "look": look, "z": pd.Series(z).where((n1 > 0) & (n0 > 0))})
+
     spark = daily.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Looks are calendar days; each is expanded over the replicates and the grid is spread by
-    # replicate, so the draws run in parallel however few looks there are.
-    grid = (seqz.withColumn("replicate", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(replicates - 1).cast("bigint"))))
-            .repartition(parts, "replicate"))
-    p = F.lit(float(p_control))
-
-    def draw(n_col: str, arm_tag: int) -> Column:
-        n = F.col(n_col)
-        exact = F.aggregate(
-            F.sequence(F.lit(1).cast("bigint"), F.greatest(n, F.lit(1).cast("bigint"))), F.lit(0).cast("bigint"),
-            lambda acc, i: acc + F.when(
-                (i <= n) & (fast_uniform(seed, F.col("replicate"), F.col("look"), F.lit(arm_tag), i) < p), 1).otherwise(0))
-        u1 = fast_uniform(seed + 1, F.col("replicate"), F.col("look"), F.lit(arm_tag))
-        u2 = fast_uniform(seed + 2, F.col("replicate"), F.col("look"), F.lit(arm_tag))
-        normal = F.sqrt(-2.0 * F.log(u1)) * F.cos(2.0 * np.pi * u2)
-        approx = F.least(F.greatest(F.round(n * p + normal * F.sqrt(n * p * (1 - p))), F.lit(0.0)), n.cast("double"))
-        return F.when(n <= 0, F.lit(0)).when(n <= exact_limit, exact).otherwise(approx).cast("bigint")
-
-    grid = grid.withColumn("_dk1", draw("_dn1", 1)).withColumn("_dk0", draw("_dn0", 0))
-    path = _z_path(grid, ["replicate"])
-    return path.select("replicate", "look", day, "information", "z")
+    runs = spark.range(replicates, numPartitions=int(spark.conf.get("spark.sql.shuffle.partitions"))).withColumnRenamed("id", "replicate")
+    drawn = runs.mapInPandas(draw, "replicate bigint, look bigint, z double").withColumn("z", F.nanvl("z", F.lit(None)))
+    return drawn.join(broadcast_if_small(looks.select("look", day, "information")), "look").select("replicate", "look", day, "information", "z")
 
 
 def peeking_risk(replays: DataFrame, threshold: float = 1.96, day: str = "assigned_date") -> DataFrame:

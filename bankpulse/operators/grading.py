@@ -7,6 +7,7 @@ latent user traits, or any expected result table) and reports pass or fail.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -76,7 +77,7 @@ def best_case_profit(profit: DataFrame, truth: DataFrame, policy: DataFrame, poi
             F.greatest(F.lit(1), F.bround(F.col("frac") * F.lit(float(n)), 0).cast("bigint"))))
     at = grid.join(ranked.select("_rk", "_cum"), grid["_at"] == ranked["_rk"], "left").select(
         "frac", F.when(F.col("frac") == 0, F.lit(0.0)).otherwise(F.col("_cum")).alias("cum_profit_eur"))
-    summary = ranked.agg(F.max("_cum").alias("best_eur"), F.avg((F.col("_p") > 0).cast("double")).alias("share_profitable"))
+    summary = ranked.agg(F.max("_cum").alias("best_eur"), F.avg(F.coalesce(F.col("_p") > 0, F.lit(False)).cast("double")).alias("share_profitable"))
     none_positive = policy.agg(F.coalesce(F.max("best_profit_eur") <= 0, F.lit(True)).alias("_np"))
     summary = with_scalars(summary, none_positive).select(
         "best_eur", "share_profitable", ((F.col("best_eur") <= 0) & F.col("_np")).alias("agrees"))
@@ -112,6 +113,20 @@ def reconcile(actual: DataFrame, expected: DataFrame, keys: Sequence[str], colum
                     ev.cast("string").alias("expected_text"), status.alias("status"))
 
 
-def reconcile_totals(result: DataFrame) -> DataFrame:
-    """Counts of a reconciliation by status."""
-    return result.groupBy("status").agg(F.count(F.lit(1)).alias("n"))
+def incident_recovery(detected: DataFrame, known: DataFrame, keys: Sequence[str] = ("platform", "doc_type"),
+                      max_days: int = 4, max_gap: float = 0.03) -> DataFrame:
+    """Match detected incidents with known ones by segment (NULL equals NULL) and grade dates and levels.
+
+    ``known`` has ``keys``, start, end, level_during and level_after. A missed incident and a false alarm
+    fail, as does a gap that can't be told.
+    """
+    keys = list(keys)
+    same = reduce(lambda a, b: a & b, [F.col(f"d.{k}").eqNullSafe(F.col(f"k.{k}")) for k in keys])
+    j = detected.withColumn("_d", F.lit(True)).alias("d").join(known.withColumn("_k", F.lit(True)).alias("k"), same, "full")
+    out = j.select(*[F.when(F.col("_k").isNotNull(), F.col(f"k.{k}")).otherwise(F.col(f"d.{k}")).alias(k) for k in keys],
+                   F.col("_k").isNotNull().alias("is_known"), F.col("_d").isNotNull().alias("is_detected"),
+                   F.datediff("d.break_date", "k.start").alias("break_gap_days"), F.datediff("d.recovery_date", "k.end").alias("recovery_gap_days"),
+                   (F.col("d.level_during") - F.col("k.level_during")).alias("during_gap"),
+                   (F.col("d.level_after") - F.col("k.level_after")).alias("after_gap"))
+    within = [F.abs(c) <= most for c, most in (("break_gap_days", max_days), ("recovery_gap_days", max_days), ("during_gap", max_gap), ("after_gap", max_gap))]
+    return out.withColumn("passed", F.coalesce(reduce(lambda a, b: a & b, within, F.col("is_known") & F.col("is_detected")), F.lit(False)))

@@ -43,30 +43,32 @@ def retention_triangle(profile: DataFrame, ledger: DataFrame, end_month: str = "
                       (F.col("n_active") / F.col("cohort_size")).alias("retention"))
 
 
-def retention_curve(triangle: DataFrame, min_cohort: int = 200, max_k: int = 24, fill_empty: bool = False,
-                    cohorts: DataFrame | None = None, end_month: str = "2026-05-01", by: str = "channel") -> DataFrame:
-    """Size-weighted retention per channel and k over cells with cohort_size >= ``min_cohort``.
-
-    With ``fill_empty`` every qualifying cohort observable at k adds its size to the denominator
-    even without active users; that needs ``cohorts`` (activation_month, channel, cohort_size).
-    """
+def retention_curve(triangle: DataFrame, min_cohort: int = 200, max_k: int = 24, by: str = "channel") -> DataFrame:
+    """Size-weighted retention per channel and k over cells with cohort_size >= ``min_cohort``."""
     cells = triangle.filter((F.col("cohort_size") >= min_cohort) & (F.col(K) <= max_k))
     active = cells.groupBy(by, F.col(K).alias("k")).agg(F.sum("n_active").cast("bigint").alias("active"),
                                                        F.sum("cohort_size").cast("bigint").alias("total"))
-    if fill_empty:
-        if cohorts is None:
-            raise ValueError("fill_empty needs the cohort sizes")
-        big = cohorts.filter(F.col("cohort_size") >= min_cohort)
-        spine = (big.withColumn("k", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(max_k).cast("bigint"))))
-                 .filter(F.add_months("activation_month", F.col("k").cast("int")) <= _end(end_month)))
-        totals = spine.groupBy(by, "k").agg(F.sum("cohort_size").cast("bigint").alias("total"))
-        act = active.select(by, "k", "active")
-        active = totals.join(act, [by, "k"], "left").select(
-            by, "k", F.coalesce("active", F.lit(0).cast("bigint")).alias("active"), "total")
-        active = active.filter(F.col("active") > 0)
     return active.select(by, "k", "active", "total", (F.col("active") / F.col("total")).alias("retention"))
 
 
+def retention_curve_filled(triangle: DataFrame, cohorts: DataFrame, min_cohort: int = 200, max_k: int = 24,
+                           end_month: str = "2026-05-01", by: str = "channel") -> DataFrame:
+    """Retention per channel and k over all cohorts observable at k, those without active users too.
+
+    ``cohorts`` has activation_month, ``by`` and cohort_size. The curve keeps its full denominator
+    where a cohort has nobody left, so it is never above that of :func:`retention_curve`.
+    """
+    cells = (cohorts.filter(F.col("cohort_size") >= min_cohort)
+             .withColumn("k", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(max_k).cast("bigint"))))
+             .filter(F.add_months("activation_month", F.col("k").cast("int")) <= _end(end_month)).alias("c"))
+    active = triangle.select("activation_month", by, F.col(K).alias("k"), "n_active").alias("t")
+    same = (F.col("c.activation_month") == F.col("t.activation_month")) & F.col(f"c.{by}").eqNullSafe(F.col(f"t.{by}")) & (F.col("c.k") == F.col("t.k"))
+    return (cells.join(active, same, "left").groupBy(f"c.{by}", "c.k")
+            .agg(F.count(F.lit(1)).alias("n_cohorts"), F.coalesce(F.sum("n_active"), F.lit(0)).cast("bigint").alias("active"),
+                 F.sum("cohort_size").cast("bigint").alias("total"))
+            .withColumn("retention", F.col("active") / F.col("total")))
+
+
 def churn_fit(curve: DataFrame, min_k: int = 3, max_k: int = 24, by: str = "channel") -> DataFrame:
     """Per channel: fit ln(retention) = a + b k over min_k <= k <= max_k, retention > 0.
 

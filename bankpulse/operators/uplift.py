@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ..functions.columns import with_scalars
+from ..functions.columns import broadcast_if_small, with_scalars
 from ..functions.ranking import equal_groups, global_rank
 from ..functions.stats import uniform
 from . import models
@@ -76,7 +76,8 @@ def profit_scores(scores: DataFrame, subjects: DataFrame, ltv: DataFrame, bonus:
     cost = subjects.groupBy(segment).agg(
         (F.lit(bonus) * F.avg(F.when(F.col(arm) == TREATED, F.col("redeemed").cast("double")))).alias("expected_cost"))
     base = scores.select("user_id", "tau_hat", "is_eval").join(subjects.select("user_id", segment), "user_id", "inner")
-    out = base.join(F.broadcast(cost), segment, "left").join(F.broadcast(ltv.select(segment, "ltv36_eur")), segment, "left")
+    out = base.join(broadcast_if_small(cost), segment, "left").join(
+        broadcast_if_small(ltv.select(segment, "ltv36_eur")), segment, "left")
     return out.select("user_id", segment, "tau_hat", "ltv36_eur", "expected_cost",
                       (F.col("tau_hat") * F.col("ltv36_eur") - F.col("expected_cost")).alias("profit_score"), "is_eval")
 

@@ -7,8 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.columns import long_form
 from ..operators import experiment as E
 from ..operators import subjects as S
+from ..operators.payouts import reconcile_payouts
 from ..session import cut_lineage
 from .retention import Economics
 from .warehouse import Warehouse
@@ -127,30 +129,41 @@ def conversion_cross_check_job(spark: SparkSession, source_dir: str) -> DataFram
     return S.conversion_from_facts(wh.raw("experiment_assignments"), wh.raw("topups"), wh.raw("users"))
 
 
-def _long(df: DataFrame, section: str, label: str | None = None) -> DataFrame:
-    """Numeric columns of a result as (section, label, metric, value) rows."""
-    nums = [f.name for f in df.schema.fields if f.dataType.typeName() in ("double", "long", "integer")]
-    lab = F.col(label).cast("string") if label else F.lit(None).cast("string")
-    stack = F.explode(F.array(*[F.struct(F.lit(c).alias("metric"), F.col(c).cast("double").alias("value")) for c in nums]))
-    return df.select(F.lit(section).alias("section"), lab.alias("label"), stack.alias("_m")).select(
-        "section", "label", "_m.metric", "_m.value")
+def margin_guardrail_by_channel_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The margin guardrail within each channel, to trace a breach."""
+    subjects = Warehouse(spark, source_dir).persisted("experiment_subjects").filter(F.col("variant").isin(E.TREATED, E.CONTROL))
+    by = ["experiment_id", "channel"]
+    sizes = E.comparable_segments(subjects.withColumn("_by", F.struct(*by)), "_by").select("_by.*", "n_treatment", "n_control")
+    same = F.col("s.experiment_id").eqNullSafe(F.col("m.experiment_id")) & F.col("s.channel").eqNullSafe(F.col("m.channel"))
+    return (sizes.alias("s").join(E.mean_test(subjects, by).alias("m"), same)
+            .select("s.experiment_id", "s.channel", "n_treatment", "n_control", "mean_treatment", "mean_control", "delta", "welch_p",
+                    "delta_excl_bonus"))
 
 
 def experiment_readout_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The whole read-out in long form: sample ratio, conversion test, adjusted effect,
-    heterogeneity, margin guardrail, incentive economics and sequential monitoring."""
+    heterogeneity, margin guardrail, incentive economics and sequential monitoring.
+
+    The test for equal effects leaves out channels with subjects in one arm only, and tells how many."""
     wh = Warehouse(spark, source_dir)
     r = Readout(wh)
     subj = r.subjects
     parts = [
-        _long(E.sample_ratio_test(subj), "sample_ratio", "experiment_id"),
-        _long(E.proportion_test(subj), "conversion", "experiment_id"),
-        _long(E.adjusted_effect(subj, covariates=COVARIATES), "adjusted_effect", "model"),
-        _long(r.segment_effects, "segment_effects", "channel"),
-        _long(E.interaction_test(subj), "interaction"),
-        _long(E.mean_test(subj), "margin_guardrail", "experiment_id"),
-        _long(E.incentive_economics(subj, r.segment_effects, Economics(wh).channel_ltv, BONUS_EUR),
-              "incentive_economics", "channel"),
-        _long(E.first_crossing(r.sequential, r.boundary), "sequential"),
+        long_form(E.sample_ratio_test(subj), "sample_ratio", ["experiment_id"]),
+        long_form(E.proportion_test(subj), "conversion", ["experiment_id"]),
+        long_form(E.adjusted_effect(subj, covariates=COVARIATES), "adjusted_effect", ["model"]),
+        long_form(r.segment_effects, "segment_effects", ["channel"]),
+        long_form(E.interaction_test(E.in_comparable_segments(subj)), "interaction"),
+        long_form(E.comparable_segments(subj).agg(F.count_if(~F.col("comparable")).alias("channels_left_out")), "interaction"),
+        long_form(E.mean_test(subj), "margin_guardrail", ["experiment_id"]),
+        long_form(E.incentive_economics(subj, r.segment_effects, Economics(wh).channel_ltv, BONUS_EUR),
+                  "incentive_economics", ["channel"]),
+        long_form(E.first_crossing(r.sequential, r.boundary), "sequential"),
     ]
     return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def payout_reconciliation_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bonuses paid against bonuses due under the experiment's offer, per user."""
+    wh = Warehouse(spark, source_dir)
+    return reconcile_payouts(wh.raw("experiment_assignments"), wh.raw("topups"), wh.raw("incentive_payouts"), BONUS_EUR)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import changepoint as C
 from ..operators import funnel
+from ..operators import grading as G
 from ..session import cut_lineage
 from .retention import Economics
 from .warehouse import Warehouse
@@ -16,6 +17,7 @@ THRESHOLD = 25.0
 FOCUS_PLATFORM, FOCUS_DOC = "android", "national_id"
 WEEKLY_CUTOFF = "2026-05-31"
 LAST_ATTEMPT_SINCE = "2025-08-01"
+KNOWN_INCIDENT = ("android", "national_id", "2025-07-14", "2025-09-03", 0.67, 0.93)
 REASON_WINDOW = ("2025-11-10 00:00:00", "2026-01-08 00:00:00")
 
 
@@ -128,11 +130,24 @@ def version_at_event_job(spark: SparkSession, source_dir: str, behind: int = 0)
 
 def kyc_incident_report_job(spark: SparkSession, source_dir: str, inc: Incidents | None = None) -> DataFrame:
     """One row per detected incident: break, recovery, levels, lost approvals, activations and
-    margin, and the releases in force at the break and the recovery."""
+    margin, the releases in force at the break and the recovery, and rejections by reason."""
     inc = inc or Incidents(Warehouse(spark, source_dir))
     seg = C.SEGMENT
     d, s, i, a = inc.detected, inc.shortfall, inc.impact, inc.attribution
     out = C.join_segments(d.drop("recovery_score"), s.select(*seg, "lost_approvals", "net_shortfall"), seg, "left")
     out = C.join_segments(out, i.select(*seg, "lost_activations", "lost_margin_eur"), seg, "left")
     out = C.join_segments(out, a.select(*seg, "break_version", "break_gap_days", "recovery_version"), seg, "left")
-    return out
+    reasons = inc.reasons.groupBy(*seg).agg(F.sort_array(F.collect_list(F.struct("period", "reject_reason", "n_rejections"))).alias("reasons"))
+    return C.join_segments(out, reasons, seg, "left")
+
+
+def incident_segments_all_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every break of every segment's approval rate, rises and drops."""
+    return C.all_breaks(Incidents(Warehouse(spark, source_dir)).series, THRESHOLD)
+
+
+def incident_recovery_job(spark: SparkSession, source_dir: str, wh: Warehouse | None = None, known: DataFrame | None = None) -> DataFrame:
+    """Detected incidents graded against the known ones."""
+    if known is None:
+        known = spark.createDataFrame([KNOWN_INCIDENT], "platform string, doc_type string, start string, end string, level_during double, level_after double")
+    return G.incident_recovery(Incidents(wh or Warehouse(spark, source_dir)).detected, known)

@@ -11,7 +11,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import with_scalars
+from ..functions.columns import long_form, with_scalars
+from ..operators import changepoint as C
 from ..operators import cuped as V
 from ..operators import experiment as E
 from ..operators import grading as G
@@ -19,6 +20,7 @@ from ..operators import models
 from ..operators import uplift as U
 from ..session import shared_dir
 from .experiment import COVARIATES, SEED, BONUS_EUR
+from .incident import incident_recovery_job
 from .retention import Economics
 from .warehouse import Warehouse
 
@@ -97,9 +99,9 @@ def covariate_model_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return Modelling(Warehouse(spark, source_dir)).covariates
 
 
-def covariate_model_quality_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def covariate_model_quality_job(spark: SparkSession, source_dir: str, m: Modelling | None = None) -> DataFrame:
     """Held-out AUC and R-squared of the covariate models on a seeded quarter of the cohort."""
-    m = Modelling(Warehouse(spark, source_dir))
+    m = m or Modelling(Warehouse(spark, source_dir))
     split = _persisted(V.holdout_split(m.history, seed=m.seed), spark, "covariate_holdout")
     train, test = split.filter(~F.col("is_test")), split.filter(F.col("is_test"))
     clf = models.fit_classifier(train, "conv_14d", seed=m.seed)
@@ -112,9 +114,9 @@ def covariate_model_quality_job(spark: SparkSession, source_dir: str) -> DataFra
     return with_scalars(auc.unionByName(r2), counts)
 
 
-def cuped_effect_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def cuped_effect_job(spark: SparkSession, source_dir: str, m: Modelling | None = None) -> DataFrame:
     """Control-variate adjusted effects on conversion and on 60-day margin."""
-    s = Modelling(Warehouse(spark, source_dir)).scored_subjects
+    s = (m or Modelling(Warehouse(spark, source_dir))).scored_subjects
     return V.cuped(s, "conv_14d", "x_conv", outcome="conv_14d").unionByName(
         V.cuped(s, "margin_60d_eur", "x_margin", outcome="margin_60d_eur"))
 
@@ -133,18 +135,15 @@ def estimator_comparison_job(spark: SparkSession, source_dir: str, m: Modelling
 
 
 def variance_reduction_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Cohort size, model quality, and the CUPED results for conversion and margin, long form."""
+    """Cohort size, model quality, control-variate results and the three estimators side by side, long form."""
     m = Modelling(Warehouse(spark, source_dir))
-    q = covariate_model_quality_job(spark, source_dir).select(
-        F.lit("model_quality").alias("section"), F.col("metric").alias("label"), F.lit("value").alias("metric"), "value")
-    cu = cuped_effect_job(spark, source_dir)
-    nums = [c for c in cu.columns if c != "outcome"]
-    cu_long = cu.select(F.lit("cuped").alias("section"), F.col("outcome").alias("label"), F.explode(F.array(
-        *[F.struct(F.lit(c).alias("metric"), F.col(c).cast("double").alias("value")) for c in nums])).alias("_m")) \
-        .select("section", "label", "_m.metric", "_m.value")
-    size = m.history.agg(F.count(F.lit(1)).cast("double").alias("value")).select(
-        F.lit("cohort").alias("section"), F.lit("pre_experiment").alias("label"), F.lit("n_users").alias("metric"), "value")
-    return reduce(lambda a, b: a.unionByName(b), [size, q, cu_long])
+    parts = [
+        long_form(m.history.agg(F.count(F.lit(1)).alias("n_users")), "cohort"),
+        long_form(covariate_model_quality_job(spark, source_dir, m), "model_quality", ["metric"]),
+        long_form(cuped_effect_job(spark, source_dir, m), "cuped", ["outcome"]),
+        long_form(estimator_comparison_job(spark, source_dir, m), "estimators", ["estimator"]),
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 # Uplift targeting -------------------------------------------------------------------------------
@@ -192,10 +191,11 @@ def top_slice_economics_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def uplift_targeting_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The whole targeting run: scores are written; returns the ranked groups with the chosen
-    policy of their ranking."""
+    """The whole targeting run: scores are written; returns the ranked groups with the chosen policy of
+    their ranking and the Qini area of the predicted uplift."""
     m = Modelling(Warehouse(spark, source_dir))
-    return m.groups.join(m.policy, "ranking", "left")
+    area = U.qini(m.t_scores, m.subjects).agg(F.max("qini_area").alias("qini_area"))
+    return with_scalars(m.groups.join(m.policy, "ranking", "left"), area)
 
 
 # Grading ----------------------------------------------------------------------------------------
@@ -275,5 +275,7 @@ def truth_validation_job(spark: SparkSession, source_dir: str, m: Modelling | No
         _reconcile_results(m).groupBy().agg(F.coalesce(F.bool_and(F.col("status") == "pass"), F.lit(True))
                                             .alias("passed")).select(
             F.lit("truth_table_consistent").alias("check"), none, "passed"),
+        incident_recovery_job(spark, source_dir, m.wh).select(
+            F.lit("incident_recovery").alias("check"), F.concat_ws("|", *C.SEGMENT).alias("label"), "passed"),
     ]
     return reduce(lambda a, b: a.unionByName(b), parts)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.columns import long_form
 from ..operators import ledger, retention as R
 from ..session import shared_dir
 from ..sources.tables import export_series
@@ -74,12 +77,12 @@ class Economics:
 
 def retention_cohorts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Retention triangle per activation month, channel and months since activation."""
-    return Economics(Warehouse(spark, source_dir)).triangle
+    return Warehouse(spark, source_dir).stored("retention_cohorts", lambda wh: Economics(wh).triangle)
 
 
 def unit_economics_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Margin per channel and tenure over all activated users observable at that tenure."""
-    return Economics(Warehouse(spark, source_dir)).margins
+    return Warehouse(spark, source_dir).stored("unit_economics", lambda wh: Economics(wh).margins)
 
 
 def retention_curve_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -146,16 +149,26 @@ def dashboard_export_job(spark: SparkSession, source_dir: str, path: str | None
                          F.col("cohort_size").alias("sizes"))
 
 
-def retention_economics_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per channel: retention at 1, 6 and 12 months, churn, cost per activation, LTV, payback
-    and revenue per active month, in one row per channel."""
+def retention_curve_filled_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Retention by channel and tenure with cohorts without active users in the denominator."""
     eco = Economics(Warehouse(spark, source_dir))
-    curve = eco.curve.groupBy("channel").agg(
-        *[F.max(F.when(F.col("k") == k, F.col("retention"))).alias(f"retention_m{k}") for k in (1, 6, 12)])
-    arpu = ledger.arpu(eco.wh.activity_monthly)
-    out = (eco.cpa.select("channel", "n_signups", "activation_rate", "cac_per_activated_eur")
-           .join(curve, "channel", "left")
-           .join(eco.churn.select("channel", "implied_monthly_churn"), "channel", "left")
-           .join(eco.payback.select("channel", "ltv_36m_eur", "payback_month"), "channel", "left")
-           .join(arpu.select("channel", "arpu_eur"), "channel", "left"))
-    return out
+    return R.retention_curve_filled(eco.triangle, R.cohort_sizes(eco.wh.user_profile, "channel"), eco.min_cohort, MAX_K, eco.end_month)
+
+
+def retention_economics_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole run in long form: retention curves, churn fits, cohort heatmap, cost per activation,
+    projected lifetime value, payback and revenue per active month."""
+    wh = Warehouse(spark, source_dir)
+    wh.persisted("user_profile")
+    wh.persisted("activity_monthly")
+    eco = Economics(wh)
+    parts = [
+        long_form(eco.curve, "retention_curve", ["channel", "k"]),
+        long_form(eco.churn, "churn_fit", ["channel"]),
+        long_form(eco.heatmap, "cohort_heatmap", [c for c, kind in eco.heatmap.dtypes if kind in ("date", "string")] + ["k"]),
+        long_form(eco.cpa, "cost_per_activation", ["channel"]),
+        long_form(eco.ltv, "ltv_projection", ["channel", "k"]),
+        long_form(eco.payback, "payback", ["channel"]),
+        long_form(ledger.arpu(wh.activity_monthly), "arpu", ["channel"]),
+    ]
+    return reduce(DataFrame.unionByName, parts)

@@ -11,12 +11,12 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from ..functions.columns import long_form
 from ..session import shared_dir
 from . import experiment, incident, modelling, quality, retention
 from ..sources.tables import RAW_TABLES, write_table
-from .warehouse import Warehouse
+from .warehouse import MARTS, Warehouse
 
 Step = tuple[str, Callable[[], DataFrame]]
 
@@ -25,7 +25,7 @@ def _run_steps(spark: SparkSession, root: str, steps: list[Step], raise_on_failu
                wh: Warehouse | None = None) -> DataFrame:
     """Run the steps in order, writing each result under ``root``. Marts of ``wh`` are served
     from their written copies once written, so later steps read them instead of re-deriving them."""
-    marts = set(wh.marts()) if wh is not None else set()
+    marts = set(MARTS) if wh is not None else set()
     rows, failed = [], None
     for name, build in steps:
         if failed is not None:
@@ -38,10 +38,11 @@ def _run_steps(spark: SparkSession, root: str, steps: list[Step], raise_on_failu
             n = spark.read.parquet(path).count()
             if name in marts:
                 wh.adopt(name, path)
-            rows.append((name, "ok", n, path, None))
+            broken = "passed" in df.columns and name == "data_tests" and not spark.read.parquet(path).where("not passed").isEmpty()
+            rows.append((name, "warning" if broken else "ok", n, path, None))
         except Exception as exc:
             failed = name
-            rows.append((name, "failed", None, path, str(exc)[:500]))
+            rows.append((name, "failed", None, path, str(exc)))
             if raise_on_failure:
                 raise
     return spark.createDataFrame(rows, "step string, status string, n_rows bigint, path string, error string")
@@ -56,7 +57,8 @@ def _data_test_step(wh: Warehouse, root: str, strict: bool) -> Step:
 
 def build_steps(wh: Warehouse, root: str, strict: bool) -> list[Step]:
     steps: list[Step] = [(f"staged_{name}", (lambda n=name: wh.staged(n))) for name in RAW_TABLES]
-    steps += [(name, (lambda df=df: df)) for name, df in wh.marts().items()]
+    steps += [(name, (lambda n=name: getattr(wh, n))) for name in MARTS]
+    steps += [("retention_cohorts", lambda: retention.Economics(wh).triangle), ("unit_economics", lambda: retention.Economics(wh).margins)]
     steps.append(_data_test_step(wh, root, strict))
     return steps
 
@@ -73,10 +75,12 @@ def warehouse_build_job(spark: SparkSession, source_dir: str, target_dir: str |
     return _run_steps(spark, root, build_steps(wh, root, strict), raise_on_failure, wh)
 
 
-def analysis_run_job(spark: SparkSession, source_dir: str, target_dir: str | None = None, strict: bool = False,
+def analysis_run_job(spark: SparkSession, source_dir: str, target_dir: str | None = None, strict: bool = True,
                      raise_on_failure: bool = False) -> DataFrame:
     """Build, then incident, retention economics, experiment, variance reduction, uplift,
-    grading and export, in order, stopping at the first failure."""
+    grading and export, in order, stopping at the first failure.
+
+    A data test with violations is a failure; with ``strict=False`` it is a warning and the run goes on."""
     wh = Warehouse(spark, source_dir)
     root = target_dir or shared_dir(spark, "analysis")
     inc = incident.Incidents(wh)
@@ -108,20 +112,12 @@ def raw_sanity_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quick checks on the raw tables, long form (section, label, metric, value): focus-segment
     approval by month, reject reasons, conversion by arm and channel, anchored retention and the
     revenue per user-month cross-check."""
-    def long(df: DataFrame, section: str, label_cols: list[str]) -> DataFrame:
-        nums = [f.name for f in df.schema.fields if f.name not in label_cols
-                and f.dataType.typeName() in ("double", "long", "integer")]
-        label = F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in label_cols]) \
-            if label_cols else F.lit("")
-        return df.select(F.lit(section).alias("section"), label.alias("label"), F.explode(F.array(
-            *[F.struct(F.lit(c).alias("metric"), F.col(c).cast("double").alias("value")) for c in nums])).alias("_m")) \
-            .select("section", "label", "_m.metric", "_m.value")
     parts = [
-        long(incident.last_attempt_approval_job(spark, source_dir), "last_attempt_approval", ["month"]),
-        long(incident.rank_reject_reasons_job(spark, source_dir), "reject_reasons", ["reject_reason"]),
-        long(experiment.conversion_cross_check_job(spark, source_dir), "conversion", ["channel", "variant"]),
-        long(retention.anchored_retention_job(spark, source_dir), "anchored_retention", ["channel"]),
-        long(retention.arpu_cross_check_job(spark, source_dir), "arpu", []),
+        long_form(incident.last_attempt_approval_job(spark, source_dir), "last_attempt_approval", ["month"]),
+        long_form(incident.rank_reject_reasons_job(spark, source_dir), "reject_reasons", ["reject_reason"]),
+        long_form(experiment.conversion_cross_check_job(spark, source_dir), "conversion", ["channel", "variant"]),
+        long_form(retention.anchored_retention_job(spark, source_dir), "anchored_retention", ["channel"]),
+        long_form(retention.arpu_cross_check_job(spark, source_dir), "arpu", []),
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -7,6 +7,7 @@ jobs; each takes ``(spark, source_dir)`` and returns a DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +21,12 @@ from ..sources.tables import RAW_TABLES, SCHEMAS, read_table, stage, write_table
 class Warehouse:
     """Raw tables of one source folder and the marts derived from them."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, rates: ledger.Rates = ledger.DEFAULT_RATES):
+    def __init__(self, spark: SparkSession, source_dir: str, rates: ledger.Rates = ledger.DEFAULT_RATES,
+                 table_dir: str | None = None):
         self.spark = configure(spark)
         self.source_dir = source_dir
         self.rates = rates
+        self.table_dir = table_dir
         self._raw: dict[str, DataFrame] = {}
         self._written: dict[str, DataFrame] = {}
 
@@ -34,15 +37,19 @@ class Warehouse:
         return self._raw[name]
 
     def persisted(self, name: str) -> DataFrame:
-        """A mart written once to the shared checkpoint folder and read back.
+        """A mart written once and read back; marts built from it later read the written copy too."""
+        if name not in self._written:
+            self.__dict__[name] = self.stored(name, lambda wh: getattr(wh, name))
+        return self._written[name]
+
+    def stored(self, name: str, build: Callable[[Warehouse], DataFrame]) -> DataFrame:
+        """Write the table that ``build`` makes, replacing an earlier one, and return the stored rows.
 
-        For jobs that read one mart many times (a read-out of many tests, several model fits):
-        the fact tables behind it are scanned once instead of once per use.
+        Tables go to ``table_dir``, by default a fresh folder for each run under the shared checkpoint folder.
         """
-        if name not in self._written:
-            path = shared_dir(self.spark, name)
-            getattr(self, name).write.mode("overwrite").parquet(path)
-            self._written[name] = self.spark.read.parquet(path)
+        path = f"{self.table_dir}/{name}" if self.table_dir else shared_dir(self.spark, name)
+        write_table(build(self), path)
+        self._written[name] = self.spark.read.parquet(path)
         return self._written[name]
 
     def adopt(self, name: str, path: str) -> None:
@@ -94,19 +101,10 @@ class Warehouse:
     def experiment_daily(self) -> DataFrame:
         return subjects.daily_enrolment(self.experiment_subjects)
 
-    def marts(self) -> dict[str, DataFrame]:
-        """Every mart and export of the build, by table name, in build order."""
-        return {
-            "funnel_stages": self.funnel_stages,
-            "user_profile": self.user_profile,
-            "kyc_attempts": self.kyc_attempts,
-            "activity_monthly": self.activity_monthly,
-            "experiment_subjects": self.experiment_subjects,
-            "funnel_monthly": self.funnel_monthly,
-            "kyc_daily": self.kyc_daily,
-            "reject_reasons_monthly": self.reject_reasons_monthly,
-            "experiment_daily": self.experiment_daily,
-        }
+
+# Marts and exports of the build, each after those it is built from.
+MARTS = ["funnel_stages", "user_profile", "kyc_attempts", "activity_monthly", "experiment_subjects",
+         "funnel_monthly", "kyc_daily", "reject_reasons_monthly", "experiment_daily"]
 
 
 def _write_staged(wh: Warehouse, target_dir: str) -> DataFrame:
@@ -140,39 +138,39 @@ def funnel_stages_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def user_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """One wide row per sign-up with onboarding, activation, arm, acquisition cost and bonus."""
-    return Warehouse(spark, source_dir).user_profile
+    return Warehouse(spark, source_dir).persisted("user_profile")
 
 
 def kyc_attempts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per document submission with the user's context and final outcome."""
-    return Warehouse(spark, source_dir).kyc_attempts
+    return Warehouse(spark, source_dir).persisted("kyc_attempts")
 
 
 def activity_monthly_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """User-month ledger with activity flag, tenure, revenue and contribution margin."""
-    return Warehouse(spark, source_dir).activity_monthly
+    return Warehouse(spark, source_dir).persisted("activity_monthly")
 
 
 def experiment_subjects_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per experiment subject with conversion and 60-day outcomes."""
-    return Warehouse(spark, source_dir).experiment_subjects
+    return Warehouse(spark, source_dir).persisted("experiment_subjects")
 
 
 def funnel_monthly_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Onboarding funnel counts per sign-up month, channel and device."""
-    return Warehouse(spark, source_dir).funnel_monthly
+    return Warehouse(spark, source_dir).persisted("funnel_monthly")
 
 
 def kyc_daily_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Identity-check decisions and approvals per decision day, platform and document type."""
-    return Warehouse(spark, source_dir).kyc_daily
+    return Warehouse(spark, source_dir).persisted("kyc_daily")
 
 
 def reject_reasons_monthly_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rejected users per month, platform, document type and reason."""
-    return Warehouse(spark, source_dir).reject_reasons_monthly
+    return Warehouse(spark, source_dir).persisted("reject_reasons_monthly")
 
 
 def experiment_daily_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Subjects assigned and converted within 14 days per assignment day and arm."""
-    return Warehouse(spark, source_dir).experiment_daily
+    return Warehouse(spark, source_dir).persisted("experiment_daily")

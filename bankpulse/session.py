@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -72,11 +71,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     configure(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def ensure_local_parent(path: str) -> None:
-    """Create the parent folder of a local path (no-op for remote file systems)."""
-    if "://" in path and not path.startswith("file://"):
-        return
-    local = path[len("file://"):] if path.startswith("file://") else path
-    os.makedirs(os.path.dirname(local) or ".", exist_ok=True)

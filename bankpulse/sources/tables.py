@@ -66,7 +66,7 @@ def table_path(source_dir: str, name: str) -> str:
 
 
 def check_schema(found: T.StructType, declared: T.StructType, name: str) -> None:
-    """Raise ``SchemaMismatch`` unless every declared column exists with the declared type."""
+    """Raise ``SchemaMismatch`` unless the columns and their types are those declared."""
     have = {f.name: f.dataType for f in found.fields}
     problems = []
     for field in declared.fields:
@@ -74,6 +74,7 @@ def check_schema(found: T.StructType, declared: T.StructType, name: str) -> None
             problems.append(f"missing column {field.name}")
         elif have[field.name] != field.dataType:
             problems.append(f"{field.name} is {have[field.name].simpleString()}, declared {field.dataType.simpleString()}")
+    problems += [f"undeclared column {c}" for c in have if c not in declared.names]
     if problems:
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
@@ -87,19 +88,7 @@ def read_table(spark: SparkSession, source_dir: str, name: str, schema: T.Struct
     """
     schema = schema or SCHEMAS[name]
     path = path or table_path(source_dir, name)
-    check_schema(spark.read.parquet(path).schema, schema, name)
-    return spark.read.schema(schema).parquet(path)
-
-
-def read_lookup(spark: SparkSession, path: str, schema: T.StructType, name: str = "lookup") -> DataFrame:
-    """Scan a small lookup (release calendar, channel cost) from CSV or Parquet.
-
-    CSV is read with ``header`` and the declared schema, never by inference, so versions such as
-    ``5.1`` and ``5.10`` stay distinct strings.
-    """
-    if path.endswith(".csv"):
-        return spark.read.csv(path, header=True, schema=schema, mode="FAILFAST", dateFormat="yyyy-MM-dd")
-    check_schema(spark.read.parquet(path).schema, schema, name)
+    check_schema(spark.read.option("mergeSchema", True).parquet(path).schema, schema, name)  # of every file
     return spark.read.schema(schema).parquet(path)
 
 
