@@ -20,7 +20,7 @@ from ..session import cut_lineage
 
 MARK_AFTER_LETTER = re.compile(r"[.,!?%*#$&;:|](?<=[^\W_].)")
 CASES = re.compile(r"[\u0130\u03a3\x1c-\x1f]")  # characters for which Python's lower() and split() differ from the tokenizer's
-WORDS_KEPT = 700_000
+LETTERS_KEPT = 13_000_000  # about a million words
 TEXTS_AT_ONCE = 200
 
 _encoders: dict[str, "WordIds"] = {}
@@ -38,6 +38,7 @@ class WordIds:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        self.letters = 0
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -69,9 +70,11 @@ class WordIds:
         for start in range(0, len(texts), TEXTS_AT_ONCE):
             some = [text or "" for text in texts[start:start + TEXTS_AT_ONCE]]
             words = [None if CASES.search(t) else MARK_AFTER_LETTER.sub(r" \g<0>", t).lower().split() for t in some]
-            if len(self.known) >= WORDS_KEPT:
-                self.known = {}
-            self._learn({w for found in words if found for w in found} - self.known.keys())
+            if self.letters >= LETTERS_KEPT:
+                self.known, self.letters = {}, 0
+            new = {w for found in words if found for w in found} - self.known.keys()
+            self.letters += sum(map(len, new))
+            self._learn(new)
             for text, found in zip(some, words):
                 yield self._encode(text).tobytes() if found is None else b"".join(map(self.known.__getitem__, found))
 
