@@ -148,7 +148,7 @@ def common_texts(a: Node, b: Node, path: str = "") -> tuple[int, set[tuple[str,
             if kind == other:
                 n, same = matched(kind, items, others)
                 if row[j][0] + n > best[0]:
-                    best = (row[j][0] + n, row[j][1] | same)
+                    best = (row[j][0] + n, row[j][1] | same if same else row[j][1])
             new.append(best)
         row = new
     return row[-1][0], set(row[-1][1])
@@ -158,14 +158,11 @@ def _mark(path: str, text: str) -> int:
     return zlib.crc32(text.encode("utf-8", "surrogatepass"), zlib.crc32(path.encode("utf-8", "surrogatepass")))
 
 
-def template_of(pages: list[str], least_share: float = 0.6, least_pages: int = 3) -> list[int]:
-    """Marks of the texts that stay the same in most of a host's pages."""
+def repeated_texts(pages: list[str]) -> Counter:
+    """Align every page with the next one, the last with the first; count the pages in which a text is also the neighbour's."""
     trees = [parse(html) for html in pages]
-    counts: Counter = Counter()
-    for i, tree in enumerate(trees):
-        with_others = Counter(x for j, other in enumerate(trees) if j != i for x in common_texts(tree, other)[1])
-        counts |= Counter({x: n + 1 for x, n in with_others.items()})
-    return sorted({_mark(*x) for x, n in counts.items() if n >= max(least_pages, least_share * len(trees))})
+    same = [common_texts(trees[i - 1], tree)[1] for i, tree in enumerate(trees)] if len(trees) > 1 else []
+    return Counter(_mark(*x) for i in range(len(same)) for x in same[i] | same[i + 1 - len(same)])
 
 
 def main_text(html: str | None, template: set[int] = frozenset()) -> str:
@@ -175,29 +172,43 @@ def main_text(html: str | None, template: set[int] = frozenset()) -> str:
     return " ".join(inner or [text for _, text in blocks])
 
 
-def extract_pages(pages: DataFrame, pages_per_host: int = 6) -> DataFrame:
+def host_templates(rows: DataFrame, least_share: float = 0.5, least_pages: int = 3, together: int = 30) -> DataFrame:
+    """Marks of the texts that stay the same in most pages of a host: ``of, template``, for hosts that have any.
+
+    ``rows`` hold ``host, key, html``. A host's pages are dealt by a hash to groups of about ``together``, so that
+    hosts of any size are spread over tasks; neighbours within a group are aligned, and the counts of all groups
+    are added up.
+    """
+    hosts = cut_lineage(rows.select("host", "key").distinct().groupBy("host").agg(F.count("*").alias("pages")))
+    part = F.pmod(F.xxhash64("key"), F.ceil(F.col("pages") / together))
+    groups = (rows.join(broadcast_if_small(hosts), "host").select("host", part.alias("part"), "key", "html")
+              .repartition("host", "part").dropDuplicates(["host", "part", "key"]).groupBy("host", "part"))
+
+    def count(group: pd.DataFrame) -> pd.DataFrame:
+        found = repeated_texts(list(group.sort_values("key")["html"]))
+        return pd.DataFrame({"of": group["host"].iloc[0], "mark": list(found.keys()), "n": list(found.values())})
+
+    return (groups.applyInPandas(count, "of string, mark long, n long").groupBy("of", "mark").agg(F.sum("n").alias("n"))
+            .join(broadcast_if_small(hosts), F.col("of") == F.col("host"))
+            .where(F.col("n") >= F.greatest(F.lit(least_pages), least_share * F.col("pages")))
+            .groupBy("of").agg(F.collect_list("mark").alias("template")))
+
+
+def extract_pages(pages: DataFrame) -> DataFrame:
     """Main text of every page.
 
-    For each host, trees of ``pages_per_host`` pages, picked by a hash, are aligned with each other; texts that
-    stay the same in most of them are the host's template. It is left out of all pages of the host, besides menus,
-    footers, adverts, forms, comments and the like, which tags, classes and roles tell.
+    The trees of each host's pages are aligned with each other; texts that stay the same in most pages are the
+    host's template. It is left out of all pages of the host, besides menus, footers, adverts, forms, comments
+    and the like, which tags, classes and roles tell.
 
     Returns one row per input row: ``page_id, url, text`` and ``n_chars``. NULL and empty pages have an empty
-    text; pages without a URL form one host; repeated rows get equal results; broken markup is read as
-    browsers do, roughly; other columns are not read; an empty table gives an empty result.
+    text; pages without a URL form one host; repeated rows count once and get equal results; broken markup is read
+    as browsers do, roughly; other columns are not read; an empty table gives an empty result.
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col("url").cast("string"), r"^[^/?#]*//([^/?#]*)", 1)), F.lit(""))
     rows = pages.select("page_id", "url", F.col("html").cast("string").alias("html"), host.alias("host"),
                         F.xxhash64("page_id", "url").alias("key"))
-    picks = [F.min_by("key", F.xxhash64("key", F.lit(i))).alias(f"k{i}") for i in range(pages_per_host)]
-    chosen = rows.select("host", "key").groupBy("host").agg(*picks).select("host", F.explode(F.array_distinct(F.array(
-        *[f"k{i}" for i in range(pages_per_host)]))).alias("key"))
-    samples = rows.join(broadcast_if_small(cut_lineage(chosen)), ["host", "key"]).dropDuplicates(["host", "key"]).select("host", "html")
-
-    def induce(group: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"of": [group["host"].iloc[0]], "template": [template_of(list(group["html"]))]})
-
-    templates = cut_lineage(samples.groupBy("host").applyInPandas(induce, "of string, template array<long>").where("size(template) > 0"))
+    templates = cut_lineage(host_templates(rows))
 
     @F.pandas_udf("string")
     def text(html: pd.Series, template: pd.Series) -> pd.Series:

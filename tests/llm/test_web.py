@@ -36,6 +36,13 @@ def test_texts_that_a_host_repeats_are_template(table):
     assert extract_pages(table([], "page_id long, url string, html string")).count() == 0
 
 
+def test_template_counts_all_pages_of_a_host(table):
+    page = lambda i: f"<div><p>Our paper</p></div><div><p>story {i}</p></div>" + ("<div><p>Sale this week</p></div>" if i < 30 else "")
+    rows = [(i, f"http://big.example.org/{i}", page(i)) for i in range(200)]
+    text = {r.page_id: r.text for r in extract_pages(table(rows, "page_id long, url string, html string")).collect()}
+    assert all(text[i] == f"story {i}" + (" Sale this week" if i < 30 else "") for i in range(200))
+
+
 @pytest.mark.parametrize("wide", [False, True])
 def test_members_of_zip_files(wide, monkeypatch):
     if wide:  # makes the writer use ZIP64 records for small files too
