@@ -2,34 +2,36 @@
 
 A batch holds new (or late, or repeated) rows of any of the four money tables. Merging it:
 
-1. stores the batch's rows in the landing area under its batch id (a replayed batch overwrites
-   its own folder, so storage stays as after the first time);
-2. finds the (user, month) keys the batch touches, and the users whose activation month moves
-   because the batch brings an earlier first card transaction;
-3. recomputes those user-months, plus every month of the users whose activation moved, from all
-   landing rows of those keys, with the same operators as the full build;
-4. upserts the recomputed rows into the ledger by (user_id, month), bucketed by user;
+1. stores the batch's rows in the landing area, laid out by month; a batch that is already there is not
+   stored again;
+2. recomputes the (user, month) keys that the batch touches from the landed rows of these months, with
+   the same operators as the full build;
+3. finds the users whose activation month moves because the batch brings an earlier first card
+   transaction, and renews the tenure in their other ledger rows;
+4. upserts all these rows into the ledger by (user_id, month), then the moved activations by user;
 5. records the batch id in the commit log.
 
-``merge_pending`` applies, in order, every batch folder not yet in the commit log, so a stopped
-run resumes after its last committed batch; a batch that failed after its upsert but before its
-commit is simply applied again, which changes nothing.
+So a batch reads the landed rows of its own months only, and writes what it changes. ``merge_pending``
+applies, in order, every batch not yet in the commit log: a stopped run resumes after its last committed
+batch, and a batch that failed before its commit is applied again, which changes nothing.
 
-Users and the event log are reference tables read whole: activation needs the user to have
+Users and the event log are reference tables read whole, once per store: activation needs the user to have
 onboarding events, as in the full build, and the channel comes from the users table.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from ..functions.columns import month_start
 from ..operators import ledger
+from ..session import cut_lineage
 from ..sources.tables import SCHEMAS
-from .upsert import exists, read_table, upsert
+from .upsert import entries, is_complete, read_table, upsert
 
 MONEY_TABLES = {
     "card_transactions": "txn_ts",
@@ -37,89 +39,92 @@ MONEY_TABLES = {
     "subscriptions": "month",
     "incentive_payouts": "payout_ts",
 }
+LEDGER_KEY = ["user_id", "month"]
+LANDED_MONTH = "landed_month"
 
 
 class LedgerStore:
     """Landing rows, the ledger, per-user activation and the commit log under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str, users: DataFrame, events: DataFrame,
-                 rates: ledger.Rates = ledger.DEFAULT_RATES, buckets: int = 64):
-        self.spark, self.root, self.rates, self.buckets = spark, root.rstrip("/"), rates, buckets
+                 rates: ledger.Rates = ledger.DEFAULT_RATES):
+        self.spark, self.root, self.rates = spark, root.rstrip("/"), rates
         self.users = users.select("user_id", "channel")
-        self.onboarded = events.select("user_id").distinct()
+        self.events = events
+        self.ledger_path, self.activation_path = f"{self.root}/ledger", f"{self.root}/activation"
 
-    @property
-    def ledger_path(self) -> str:
-        return f"{self.root}/ledger"
+    @cached_property
+    def onboarded(self) -> DataFrame:
+        return cut_lineage(self.events.select("user_id").distinct())
 
-    @property
-    def activation_path(self) -> str:
-        return f"{self.root}/activation"
-
-    def landing(self, table: str) -> DataFrame:
+    def landing(self, table: str, months: list) -> DataFrame:
+        """Landed rows of ``months``; the folders of other months are not read."""
         path = f"{self.root}/landing/{table}"
-        if not exists(self.spark, path):
-            return self.spark.createDataFrame([], SCHEMAS[table])
-        return self.spark.read.schema(SCHEMAS[table]).parquet(path).select(*SCHEMAS[table].fieldNames())
+        schema = StructType([*SCHEMAS[table].fields, StructField(LANDED_MONTH, DateType())])
+        if not entries(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        wanted = F.col(LANDED_MONTH).isin([m for m in months if m is not None])
+        rows = self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+        return rows.where(wanted | F.col(LANDED_MONTH).isNull() if None in months else wanted)
 
     def committed(self) -> set[str]:
         path = f"{self.root}/commits"
-        if not exists(self.spark, path):
+        if not entries(self.spark, path):
             return set()
         # One row per merged batch: bounded by the number of batches, not by the data.
         return {r[0] for r in self.spark.read.parquet(path).select("batch_id").collect()}
 
     def _land(self, batch_id: str, frames: dict[str, DataFrame]) -> None:
+        """Store the rows; those left by a write that was stopped may stay, since copies count once."""
         for table, df in frames.items():
-            rows = df.select(*SCHEMAS[table].fieldNames()).withColumn("batch_id", F.lit(batch_id))
-            (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(f"{self.root}/landing/{table}"))
+            path = f"{self.root}/landing/{table}/batch_id={batch_id}"
+            if not is_complete(self.spark, path):
+                rows = df.select(*SCHEMAS[table].fieldNames()).withColumn(LANDED_MONTH, month_start(F.col(MONEY_TABLES[table])))
+                rows.hint("rebalance", LANDED_MONTH).write.mode("append").partitionBy(LANDED_MONTH).parquet(path)
 
     def _commit(self, batch_id: str) -> None:
         (self.spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("append")
          .parquet(f"{self.root}/commits"))
 
+    def _activation(self, touched: DataFrame, cards: DataFrame) -> DataFrame:
+        """``user_id, activation_month, before`` of the touched users; ``before`` is the stored month."""
+        stored = read_table(self.spark, self.activation_path, ["user_id"])
+        if stored is None:
+            stored = self.spark.createDataFrame([], "user_id bigint, activation_month date")
+        first = (cards.join(self.onboarded, "user_id", "left_semi")
+                 .groupBy("user_id").agg(month_start(F.min("txn_ts")).alias("first")))
+        return (touched.select("user_id").distinct().join(stored.withColumnRenamed("activation_month", "before"), "user_id", "left")
+                .join(first, "user_id", "left").select("user_id", F.least("before", "first").alias("activation_month"), "before"))
+
     def merge(self, batch_id: str, frames: dict[str, DataFrame]) -> None:
         """Merge one batch (a dict of money-table name to rows) into the ledger."""
         self._land(batch_id, frames)
-        touched = reduce(DataFrame.unionByName, [
-            df.select("user_id", month_start(F.col(MONEY_TABLES[t])).alias("month")) for t, df in frames.items()
-        ]).distinct()
-        touched_users = touched.select("user_id").distinct()
-
-        cards = self.landing("card_transactions")
-        first = (cards.join(touched_users, "user_id", "left_semi").join(self.onboarded, "user_id", "left_semi")
-                 .groupBy("user_id").agg(month_start(F.min("txn_ts")).alias("activation_month")))
-        if exists(self.spark, self.activation_path):
-            before = read_table(self.spark, self.activation_path).select(
-                "user_id", F.col("activation_month").alias("_before"))
-        else:
-            before = self.spark.createDataFrame([], "user_id bigint, _before date")
-        moved = (first.join(before, "user_id", "left")
-                 .filter(~F.col("activation_month").eqNullSafe(F.col("_before"))).select("user_id", "activation_month"))
-        moved = moved.cache()
-
-        landed = {t: self.landing(t) for t in MONEY_TABLES}
-        moved_months = reduce(DataFrame.unionByName, [
-            landed[t].join(moved.select("user_id"), "user_id", "left_semi")
-            .select("user_id", month_start(F.col(MONEY_TABLES[t])).alias("month")) for t in MONEY_TABLES])
-        keys = touched.unionByName(moved_months).distinct()
-        scoped = {t: landed[t].withColumn("month_", month_start(F.col(MONEY_TABLES[t])))
-                  .join(keys.withColumnRenamed("month", "month_"), ["user_id", "month_"], "left_semi").drop("month_")
-                  for t in MONEY_TABLES}
-        scoped = {t: (df if t == "card_transactions" else df.dropDuplicates()) for t, df in scoped.items()}
-        rows = ledger.activity_ledger(scoped["card_transactions"], scoped["topups"], scoped["subscriptions"],
-                                      scoped["incentive_payouts"])
-        key_users = keys.select("user_id").distinct()
-        act = (landed["card_transactions"].join(key_users, "user_id", "left_semi")
-               .join(self.onboarded, "user_id", "left_semi")
-               .groupBy("user_id").agg(month_start(F.min("txn_ts")).alias("activation_month")))
-        profile = key_users.join(self.users, "user_id", "inner").join(act, "user_id", "left")
+        touched = cut_lineage(reduce(DataFrame.unionByName, [
+            df.select("user_id", month_start(F.col(MONEY_TABLES[t])).alias("month")) for t, df in frames.items()]).distinct())
+        # At most one value per calendar month.
+        months = [r[0] for r in touched.select("month").distinct().collect()]
+
+        def of_touched(table: str) -> DataFrame:
+            rows, key = self.landing(table, months).alias("rows"), touched.alias("key")
+            rows = rows.join(key, F.col("rows.user_id").eqNullSafe(F.col("key.user_id"))
+                             & F.col(f"rows.{LANDED_MONTH}").eqNullSafe(F.col("key.month")), "left_semi").drop(LANDED_MONTH)
+            return rows if table == "card_transactions" else rows.dropDuplicates()
+
+        cards = frames.get("card_transactions", self.spark.createDataFrame([], SCHEMAS["card_transactions"]))
+        activation = cut_lineage(self._activation(touched, cards))
+        moved = activation.where(~F.col("activation_month").eqNullSafe(F.col("before"))).select("user_id", "activation_month")
+        any_moved = not moved.isEmpty()
+
+        rows = ledger.activity_ledger(*[of_touched(t) for t in MONEY_TABLES])
+        stored = read_table(self.spark, self.ledger_path, LEDGER_KEY) if any_moved else None
+        if stored is not None:
+            others = stored.join(moved, "user_id", "left_semi").join(touched, LEDGER_KEY, "left_anti")
+            rows = rows.unionByName(others.select(*rows.columns))
+        profile = self.users.join(activation, "user_id")
         out = ledger.contribution_margin(ledger.with_tenure(rows, profile), self.rates).select(*ledger.LEDGER_COLUMNS)
-        upsert(out, self.ledger_path, ["user_id", "month"], self.buckets, bucket_keys=["user_id"])
-        if moved.limit(1).count():
-            upsert(moved, self.activation_path, ["user_id"], self.buckets)
-        moved.unpersist()
+        upsert(out, self.ledger_path, LEDGER_KEY)
+        if any_moved:
+            upsert(moved, self.activation_path, ["user_id"])
         self._commit(batch_id)
 
     def merge_pending(self, batches: dict[str, dict[str, DataFrame]]) -> list[str]:
@@ -134,7 +139,7 @@ class LedgerStore:
         return merged
 
     def table(self) -> DataFrame:
-        return read_table(self.spark, self.ledger_path).select(*ledger.LEDGER_COLUMNS)
+        return read_table(self.spark, self.ledger_path, LEDGER_KEY).select(*ledger.LEDGER_COLUMNS)
 
 
 def read_batches(spark: SparkSession, batch_root: str, batch_ids: list[str]) -> dict[str, dict[str, DataFrame]]:
@@ -144,7 +149,7 @@ def read_batches(spark: SparkSession, batch_root: str, batch_ids: list[str]) ->
         frames = {}
         for t in MONEY_TABLES:
             path = f"{batch_root.rstrip('/')}/{t}/batch={b}"
-            if exists(spark, path):
+            if entries(spark, path):
                 frames[t] = spark.read.schema(SCHEMAS[t]).parquet(path)
         out[b] = frames
     return out

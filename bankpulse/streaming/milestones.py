@@ -46,8 +46,7 @@ def milestone_state(events: DataFrame) -> DataFrame:
 
 
 def start_milestones(spark: SparkSession, source_dir: str, table_path: str, checkpoint_path: str,
-                     files_per_batch: int | None = None, available_now: bool = False,
-                     buckets: int = 64) -> StreamingQuery:
+                     files_per_batch: int | None = None, available_now: bool = False) -> StreamingQuery:
     """Start the stream from ``source_dir`` into the milestone table at ``table_path``.
 
     ``available_now`` processes every file present and stops (a scheduled catch-up run);
@@ -62,7 +61,7 @@ def start_milestones(spark: SparkSession, source_dir: str, table_path: str, chec
     events = reader.parquet(source_dir)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, table_path, ["user_id"], buckets)
+        upsert(batch, table_path, ["user_id"])
 
     writer = (milestone_state(events).writeStream.outputMode("update").foreachBatch(merge)
               .option("checkpointLocation", checkpoint_path).queryName("funnel_milestones"))
@@ -72,10 +71,10 @@ def start_milestones(spark: SparkSession, source_dir: str, table_path: str, chec
 
 
 def run_milestones(spark: SparkSession, source_dir: str, table_path: str, checkpoint_path: str,
-                   files_per_batch: int | None = None, buckets: int = 64) -> DataFrame:
+                   files_per_batch: int | None = None) -> DataFrame:
     """Process every file now in ``source_dir`` and return the milestone table."""
-    q = start_milestones(spark, source_dir, table_path, checkpoint_path, files_per_batch, True, buckets)
+    q = start_milestones(spark, source_dir, table_path, checkpoint_path, files_per_batch, True)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
-    return read_table(spark, table_path).select(*MILESTONE_COLUMNS)
+    return read_table(spark, table_path, ["user_id"]).select(*MILESTONE_COLUMNS)

@@ -1,66 +1,84 @@
-"""Upsert by key into a Parquet table laid out in hash buckets of the key.
+"""Upsert by key into a table of Parquet folders that are only ever added, never changed.
 
-Each call replaces the rows of the given keys and keeps every other row. Only the buckets that
-hold an updated key are read and rewritten (dynamic partition overwrite), so the cost of a merge
-follows the size of the update, not of the table. The merged buckets are materialised in the
-shared checkpoint folder before they overwrite the buckets they were read from. Applying the same
-update twice leaves the table as it was after the first time.
+Each call writes the updated rows to a new folder, named by the numbers of the updates it holds. Of
+a key's rows, the one with the highest number counts. A folder belongs to the table once Spark has
+marked its write as complete, so a stop at any moment loses no row, readers are never disturbed, and
+an update costs what its own rows cost. Whenever the newest eight folders are of the same level,
+they are merged into one of the next level, so a table has few folders and a row is rewritten only
+once per level. An update that is applied twice leaves the table as after the first time. One
+writer at a time is assumed.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import cut_lineage
+NUMBER = "_update"
+MERGED_AT_ONCE = 8
 
-BUCKET = "_bucket"
 
+class Folder(NamedTuple):
+    first: int
+    last: int
+    path: str
 
-def bucket_of(keys: Sequence[str], buckets: int):
-    """Bucket number of a key: a hash of the key columns modulo ``buckets``."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
+def entries(spark: SparkSession, path: str) -> list[str]:
+    """Names in the folder ``path``; none if it does not exist."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [x.getPath().getName() for x in fs.listStatus(folder)] if fs.exists(folder) else []
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a folder holding data: an entry Spark would read, that is a partition
-    folder (``name=value``) or a file not named ``_*`` or ``.*``."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return False
-    names = [st.getPath().getName() for st in fs.listStatus(hpath)]
-    return any("=" in n or not n.startswith(("_", ".")) for n in names)
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds the finished result of a write."""
+    return "_SUCCESS" in entries(spark, path)
 
-def upsert(updates: DataFrame, path: str, keys: Sequence[str], buckets: int = 64,
-           bucket_keys: Sequence[str] | None = None) -> None:
-    """Replace the rows of ``updates``' keys in the table at ``path`` (created on first use).
 
-    ``updates`` must hold at most one row per key. ``bucket_keys`` (a prefix of the key, by
-    default the whole key) decides the bucket, so for example all months of one user share one.
-    """
+def folders(spark: SparkSession, path: str) -> list[Folder]:
+    """The complete folders that make up the table, oldest first; those merged into a later one are left out."""
+    found = []
+    for name in entries(spark, path):
+        first, last, _ = name.split("-")
+        if is_complete(spark, f"{path}/{name}"):
+            found.append(Folder(int(first), int(last), f"{path}/{name}"))
+    live: list[Folder] = []
+    for folder in sorted(found, key=lambda x: (-x.last, x.first)):
+        if not live or folder.last < live[-1].first:
+            live.append(folder)
+    return live[::-1]
+
+
+def _latest(spark: SparkSession, parts: list[Folder], keys: Sequence[str]) -> DataFrame:
+    rows = spark.read.parquet(*[x.path for x in parts])
+    if len(parts) == 1:
+        return rows
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*rows.columns), NUMBER).alias("row")).select("row.*")
+
+
+def _write(rows: DataFrame, path: str, first: int, last: int) -> None:
+    rows.write.parquet(f"{path}/{first}-{last}-{uuid.uuid4().hex[:12]}")
+
+
+def upsert(updates: DataFrame, path: str, keys: Sequence[str]) -> None:
+    """Add the rows of ``updates``, at most one per key, in place of the table's rows with these keys."""
     spark = updates.sparkSession
-    keys = list(keys)
-    new = updates.withColumn(BUCKET, bucket_of(list(bucket_keys or keys), buckets))
-    if not exists(spark, path):
-        new.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
-        return
-    new = cut_lineage(new)
-    # One value per bucket at most, so this list is bounded by ``buckets``.
-    touched = [r[0] for r in new.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    old = spark.read.parquet(path).filter(F.col(BUCKET).isin(touched))
-    kept = old.join(new.select(*keys), keys, "left_anti")
-    merged = cut_lineage(kept.unionByName(new.select(*old.columns)))
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
-
-
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The upserted table without its bucket column."""
-    return spark.read.parquet(path).drop(BUCKET)
+    parts = folders(spark, path)
+    number = parts[-1].last + 1 if parts else 0
+    _write(updates.withColumn(NUMBER, F.lit(number)), path, number, number)
+    while True:
+        newest = folders(spark, path)[-MERGED_AT_ONCE:]
+        if len(newest) < MERGED_AT_ONCE or len({x.last - x.first for x in newest}) > 1:
+            return
+        _write(_latest(spark, newest, keys), path, newest[0].first, newest[-1].last)
+
+
+def read_table(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame | None:
+    """The table's current rows, one per key; None before the first update."""
+    parts = folders(spark, path)
+    return _latest(spark, parts, keys).drop(NUMBER) if parts else None

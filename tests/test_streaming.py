@@ -4,10 +4,15 @@ batches, a restart, a replayed batch and an activation that moves."""
 from __future__ import annotations
 
 import datetime as dt
+import re
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
 from bankpulse.operators import funnel
 from bankpulse.sources.tables import SCHEMAS
+from bankpulse.streaming import ledger_merge
 from bankpulse.streaming.ledger_merge import LedgerStore
 from bankpulse.streaming.milestones import MILESTONE_COLUMNS, run_milestones
 
@@ -40,7 +45,7 @@ def test_ledger_merge_moves_activation_and_ignores_replay(spark):
     users = spark.createDataFrame([(1, T(2024, 12, 1), "organic", "FR", "ios", "25-34")], SCHEMAS["users"])
     events = spark.createDataFrame([(1, 1, "signup_start", T(2024, 12, 1), None, None, None, None)],
                                    SCHEMAS["funnel_events"])
-    store = LedgerStore(spark, f"{root}/store", users, events, buckets=4)
+    store = LedgerStore(spark, f"{root}/store", users, events)
 
     def card(i, ts, amount):
         return (i, 1, ts, amount, "shopping", False)
@@ -62,3 +67,38 @@ def test_ledger_merge_moves_activation_and_ignores_replay(spark):
     assert months[dt.date(2025, 3, 1)]["n_card_txns"] == 1 and months[dt.date(2025, 3, 1)]["card_spend_eur"] == 10.0
     assert months[dt.date(2025, 2, 1)]["n_topups"] == 1 and months[dt.date(2025, 2, 1)]["is_active"]
     assert store.committed() == {"0001", "0002"}
+
+
+def test_batch_reads_only_its_own_months(spark, capsys):
+    root = tempfile.mkdtemp(prefix="bankpulse-months-")
+    users = spark.createDataFrame([(1, T(2024, 12, 1), "organic", "FR", "ios", "25-34")], SCHEMAS["users"])
+    store = LedgerStore(spark, root, users, spark.createDataFrame([], SCHEMAS["funnel_events"]))
+    rows = [(i, 1, T(2025, i, 5), 10.0, "shopping", False) for i in range(1, 13)]
+    store.merge("1", {"card_transactions": spark.createDataFrame(rows, SCHEMAS["card_transactions"])})
+    read = store.landing("card_transactions", [dt.date(2025, 3, 1)])
+    assert {r[0].split("landed_month=")[1][:10] for r in read.select(F.input_file_name()).collect()} == {"2025-03-01"}
+    read.explain()
+    assert re.search(r"PartitionFilters: \[[^]]*landed_month", capsys.readouterr().out)
+    assert store.table().count() == 12
+
+
+def test_merge_stopped_before_its_commit_is_applied_again(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="bankpulse-stop-")
+    users = spark.createDataFrame([(1, T(2024, 12, 1), "organic", "FR", "ios", "25-34")], SCHEMAS["users"])
+    events = spark.createDataFrame([(1, 1, "signup_start", T(2024, 12, 1), None, None, None, None)], SCHEMAS["funnel_events"])
+    store = LedgerStore(spark, root, users, events)
+    batch = lambda i, month: {"card_transactions": spark.createDataFrame(
+        [(i, 1, T(2025, month, 5), 10.0, "shopping", False)], SCHEMAS["card_transactions"])}
+    batches = {"1": batch(1, 6), "2": batch(2, 2)}
+    store.merge("1", batches["1"])
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    for step in ("upsert", "_commit"):
+        with monkeypatch.context() as patch:
+            patch.setattr(ledger_merge if step == "upsert" else store, step, stop)
+            with pytest.raises(RuntimeError):
+                store.merge_pending(batches)
+    assert store.merge_pending(batches) == ["2"]
+    assert {r.month.month: (r.months_since_activation, r.n_card_txns) for r in store.table().collect()} == {2: (0, 1), 6: (4, 1)}

@@ -1,4 +1,4 @@
-"""Upsert by key keeps untouched rows, replaces touched ones and is idempotent."""
+"""Upsert by key keeps untouched rows, replaces touched ones, is idempotent and survives stopped writes."""
 
 from __future__ import annotations
 
@@ -6,16 +6,29 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from bankpulse.streaming.upsert import read_table, upsert
+from bankpulse.streaming.upsert import folders, read_table, upsert
 
 
 def test_upsert_replaces_only_touched_keys(spark):
     path = tempfile.mkdtemp(prefix="bankpulse-upsert-") + "/t"
-    upsert(spark.range(0, 100).select(F.col("id").alias("k"), F.lit("a").alias("v")), path, ["k"], 8)
+    assert read_table(spark, path, ["k"]) is None
+    upsert(spark.range(0, 100).select(F.col("id").alias("k"), F.lit("a").alias("v")), path, ["k"])
     update = spark.range(95, 110).select(F.col("id").alias("k"), F.lit("b").alias("v"))
-    upsert(update, path, ["k"], 8)
-    upsert(update, path, ["k"], 8)
-    rows = {r["k"]: r["v"] for r in read_table(spark, path).collect()}
+    upsert(update, path, ["k"])
+    upsert(update, path, ["k"])
+    rows = {r["k"]: r["v"] for r in read_table(spark, path, ["k"]).collect()}
     assert len(rows) == 110
     assert all(rows[k] == "a" for k in range(95))
     assert all(rows[k] == "b" for k in range(95, 110))
+
+
+def test_folders_are_merged_and_stopped_writes_ignored(spark):
+    path = tempfile.mkdtemp(prefix="bankpulse-upsert-") + "/t"
+    rows = lambda i: spark.createDataFrame([(0, i), (i, i)] if i else [(0, 0)], "k int, v int").coalesce(1)
+    for i in range(10):
+        upsert(rows(i), path, ["k"])
+        # What a stopped write leaves: rows, but no mark that the write is complete.
+        (rows(i + 100).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+         .parquet(f"{path}/{i + 1}-{i + 1}-stopped"))
+    assert [(x.first, x.last) for x in folders(spark, path)] == [(0, 7), (8, 8), (9, 9)]
+    assert {r.k: r.v for r in read_table(spark, path, ["k"]).collect()} == {0: 9} | {i: i for i in range(1, 10)}
