@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -255,3 +257,41 @@ def version_at(events: DataFrame, releases: DataFrame, behind: int = 0, platform
                                            F.col("version").alias("release_version"), "release_date"))
     out = tagged.join(lookup, (F.col(platform) == F.col("_p2")) & (F.col("_target") == F.col("_t2")), "left")
     return out.drop("_p2", "_t2", "_target")
+
+
+def _loglik(k: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """``binomial_loglik`` of whole arrays."""
+    p = k / np.maximum(n, 1)
+    inner = (k > 0) & (k < n)
+    p = np.where(inner, p, 0.5)
+    return np.where(inner, k * np.log(p) + (n - k) * np.log1p(-p), 0.0)
+
+
+def first_alarm(series: DataFrame, threshold: float = 25.0, keys: Sequence[str] = SEGMENT, day: str = "decision_date",
+                n: str = "n_decisions", k: str = "n_approved", min_side: int = 21) -> DataFrame:
+    """The first day on which ``scan_changepoint``, run over the days known by then, scores above ``threshold``.
+
+    One row per segment with such a day: the break and score found then, pooled rates before and since the break,
+    and the approvals missing after the alarm, day by day and net. A segment's days, at most one row per
+    calendar day, are replayed in one task.
+    """
+    keys = list(keys)
+
+    def replay(days: pd.DataFrame) -> pd.DataFrame:
+        days = days.sort_values(day, ignore_index=True)
+        ks, ns = (np.concatenate([[0], days[c].to_numpy("int64").cumsum()]) for c in (k, n))
+        for length in range(2 * min_side + 1, len(days) + 1):
+            t = np.arange(min_side, length - min_side)
+            scores = (_loglik(ks[t], ns[t]) + _loglik(ks[length] - ks[t], ns[length] - ns[t]) - _loglik(ks[length], ns[length]))
+            if scores.max() > threshold:
+                best = t[scores.argmax()]
+                rate = lambda a, b: (ks[b] - ks[a]) / (ns[b] - ns[a]) if ns[b] > ns[a] else None
+                before, after = rate(0, best), days.iloc[length:]
+                gap = (before or 0.0) * after[n] - after[k]
+                return pd.DataFrame([[*days.loc[0, keys], days.loc[length - 1, day], days.loc[best, day], scores.max(), before,
+                                      rate(best, length), gap.clip(lower=0).sum(), gap.sum()]], columns=columns)
+        return pd.DataFrame(columns=columns)
+
+    columns = [*keys, "alarm_date", "break_date", "score", "level_before", "level_since", "lost_after", "net_after"]
+    types = ["string"] * len(keys) + ["date"] * 2 + ["double"] * 5
+    return series.select(*keys, day, n, k).groupBy(*keys).applyInPandas(replay, ", ".join(f"{c} {t}" for c, t in zip(columns, types)))

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ..functions.columns import broadcast_if_small
+from ..functions.columns import broadcast_if_small, month_start
+from .changepoint import join_segments
 
 K = "months_since_activation"
 
@@ -202,3 +203,21 @@ def anchored_retention(txns: DataFrame, users: DataFrame, cohort_start: str = "2
     aggs = [F.count(F.lit(1)).alias("n")]
     aggs += [F.avg(F.coalesce(F.col(f"_r{m}"), F.lit(False)).cast("double")).alias(f"ret_m{m}") for m in offsets]
     return out.groupBy(by).agg(*aggs)
+
+
+def acquisition_profit(profile: DataFrame, ledger: DataFrame, costs: DataFrame, end_month: str) -> DataFrame:
+    """What each month's sign-ups per channel cost, what they earned up to ``end_month``, and when that first
+    covered the cost (NULL if it has not, or if the channel has no cost)."""
+    cohort = ["signup_month", "channel"]
+    users = profile.select("user_id", month_start("signup_ts").alias("signup_month"), "channel")
+    price = broadcast_if_small(costs.groupBy("channel").agg(F.max("cac_eur").alias("cac_eur")))
+    spent = (users.groupBy(*cohort).agg(F.count("*").alias("n_signups")).join(price, "channel", "left")
+             .select(*cohort, "n_signups", (F.col("n_signups") * F.col("cac_eur")).alias("cost_eur")))
+    earned = (ledger.where(F.col("month") <= F.lit(end_month).cast("date")).select("user_id", "month", "contribution_margin_eur")
+              .join(users, "user_id").groupBy(*cohort, "month").agg(F.sum("contribution_margin_eur").alias("earned")))
+    so_far = F.sum("earned").over(Window.partitionBy(*cohort).orderBy("month"))
+    margin = F.coalesce(F.sum("earned"), F.lit(0.0))
+    return (join_segments(spent, earned.withColumn("so_far", so_far), cohort, "left").groupBy(*cohort, "n_signups", "cost_eur")
+            .agg(margin.alias("margin_eur"), (margin - F.col("cost_eur")).alias("net_eur"),
+                 F.min(F.when(F.col("so_far") >= F.col("cost_eur"), F.col("month"))).alias("break_even_month"))
+            .select(*cohort, "n_signups", "cost_eur", "margin_eur", "net_eur", "break_even_month"))

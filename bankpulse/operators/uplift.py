@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -60,26 +61,57 @@ def stratified_split(subjects: DataFrame, strata: Sequence[str] = ("variant", "c
 def t_learner(subjects: DataFrame, split: DataFrame, arm: str = "variant", y: str = "conv_14d",
               features: Sequence[str] = models.FEATURES, seed: int = 7) -> DataFrame:
     """One boosted classifier per arm on the training rows; tau_hat = p1 - p0 for every subject."""
-    rows = subjects.select("user_id", arm, y, *features).join(split.select("user_id", "is_eval"), "user_id", "inner")
-    train = rows.filter(~F.col("is_eval"))
-    m1 = models.fit_classifier(train.filter(F.col(arm) == TREATED), y, features, seed=seed)
-    m0 = models.fit_classifier(train.filter(F.col(arm) == CONTROL), y, features, seed=seed)
-    base = rows.select("user_id", "is_eval", *features)
-    scored = models.predict_probability(m1, base, "p1", features)
-    scored = models.predict_probability(m0, scored, "p0", features)
-    return scored.select("user_id", "is_eval", "p1", "p0", (F.col("p1") - F.col("p0")).alias("tau_hat"))
+    base = subjects.select("user_id", *features).join(split.select("user_id", "is_eval"), "user_id", "inner")
+    scored = predict_uplift(fit_arms(subjects, split, arm, y, features, seed), base, features)
+    return scored.select("user_id", "is_eval", "p1", "p0", "tau_hat")
+
+
+def fit_arms(subjects: DataFrame, split: DataFrame, arm: str = "variant", y: str = "conv_14d",
+             features: Sequence[str] = models.FEATURES, seed: int = 7) -> tuple[PipelineModel, PipelineModel]:
+    """Classifiers of the treated and of the control subjects that are not held out."""
+    train = subjects.select("user_id", arm, y, *features).join(split.filter(~F.col("is_eval")).select("user_id"), "user_id", "inner")
+    return tuple(models.fit_classifier(train.filter(F.col(arm) == a), y, features, seed=seed) for a in (TREATED, CONTROL))
+
+
+def predict_uplift(arms: tuple[PipelineModel, PipelineModel], users: DataFrame, features: Sequence[str] = models.FEATURES) -> DataFrame:
+    """``users`` with p1, p0 and tau_hat = p1 - p0."""
+    scored = models.predict_probability(arms[1], models.predict_probability(arms[0], users, "p1", features), "p0", features)
+    return scored.withColumn("tau_hat", F.col("p1") - F.col("p0"))
 
 
 def profit_scores(scores: DataFrame, subjects: DataFrame, ltv: DataFrame, bonus: float = 10.0,
                   segment: str = "channel", arm: str = "variant") -> DataFrame:
     """tau_hat x segment LTV - bonus x segment redemption among treated subjects (both halves)."""
+    base = scores.select("user_id", "tau_hat", "is_eval").join(subjects.select("user_id", segment), "user_id", "inner")
+    return _with_profit(base, subjects, ltv, bonus, segment, arm).select(
+        "user_id", segment, "tau_hat", "ltv36_eur", "expected_cost", "profit_score", "is_eval")
+
+
+def _with_profit(scored: DataFrame, subjects: DataFrame, ltv: DataFrame, bonus: float, segment: str, arm: str) -> DataFrame:
     cost = subjects.groupBy(segment).agg(
         (F.lit(bonus) * F.avg(F.when(F.col(arm) == TREATED, F.col("redeemed").cast("double")))).alias("expected_cost"))
-    base = scores.select("user_id", "tau_hat", "is_eval").join(subjects.select("user_id", segment), "user_id", "inner")
-    out = base.join(broadcast_if_small(cost), segment, "left").join(
+    out = scored.join(broadcast_if_small(cost), segment, "left").join(
         broadcast_if_small(ltv.select(segment, "ltv36_eur")), segment, "left")
-    return out.select("user_id", segment, "tau_hat", "ltv36_eur", "expected_cost",
-                      (F.col("tau_hat") * F.col("ltv36_eur") - F.col("expected_cost")).alias("profit_score"), "is_eval")
+    return out.withColumn("profit_score", F.col("tau_hat") * F.col("ltv36_eur") - F.col("expected_cost"))
+
+
+def campaign_targets(profile: DataFrame, arms: tuple[PipelineModel, PipelineModel], subjects: DataFrame, ltv: DataFrame,
+                     bonus: float = 10.0, segment: str = "channel", arm: str = "variant") -> DataFrame:
+    """Approved users who never topped up and were in no experiment, scored with the models of an experiment;
+    ``is_target`` marks those whose expected value exceeds the expected bonus."""
+    users = profile.filter(F.col("is_kyc_approved") & ~F.col("has_topup") & F.col("assigned_ts").isNull())
+    scored = predict_uplift(arms, users.select("user_id", *models.FEATURES))
+    return _with_profit(scored, subjects, ltv, bonus, segment, arm).select(
+        "user_id", segment, "tau_hat", "ltv36_eur", "expected_cost", "profit_score",
+        F.coalesce(F.col("profit_score") > 0, F.lit(False)).alias("is_target"))
+
+
+def campaign_summary(targets: DataFrame, segment: str = "channel") -> DataFrame:
+    """Candidates, targets, and the targets' expected cost and profit per channel."""
+    total = lambda c: F.coalesce(F.sum(F.when(F.col("is_target"), F.col(c))), F.lit(0.0))
+    return targets.groupBy(segment).agg(
+        F.count("*").alias("n_candidates"), F.sum(F.col("is_target").cast("long")).alias("n_targets"),
+        total("expected_cost").alias("expected_cost_eur"), total("profit_score").alias("expected_profit_eur"))
 
 
 def _lift_aggs(arm: str, y: str) -> list[Column]:

@@ -151,3 +151,8 @@ def incident_recovery_job(spark: SparkSession, source_dir: str, wh: Warehouse |
     if known is None:
         known = spark.createDataFrame([KNOWN_INCIDENT], "platform string, doc_type string, start string, end string, level_during double, level_after double")
     return G.incident_recovery(Incidents(wh or Warehouse(spark, source_dir)).detected, known)
+
+
+def incident_alarm_replay_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When a nightly scan would first have raised the alarm per segment, and the approvals lost after that."""
+    return C.first_alarm(Incidents(Warehouse(spark, source_dir)).series, THRESHOLD)

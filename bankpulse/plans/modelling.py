@@ -279,3 +279,21 @@ def truth_validation_job(spark: SparkSession, source_dir: str, m: Modelling | No
             F.lit("incident_recovery").alias("check"), F.concat_ws("|", *C.SEGMENT).alias("label"), "passed"),
     ]
     return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+# Next campaign ----------------------------------------------------------------------------------
+
+def campaign_target_list_job(spark: SparkSession, source_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Candidates of the next bonus campaign with their expected profit; those worth treating are marked.
+
+    The users to treat (``campaign_users``) and the totals per channel (``campaign_summary``) are written
+    beside the list itself.
+    """
+    wh = Warehouse(spark, source_dir, table_dir=table_dir)
+    m = Modelling(wh)
+    arms = U.fit_arms(m.subjects, m.split, seed=m.seed)
+    targets = wh.stored("campaign_target_list", lambda _: U.campaign_targets(
+        wh.user_profile, arms, m.subjects, Economics(wh).channel_ltv, BONUS_EUR))
+    wh.stored("campaign_users", lambda _: targets.where("is_target").select("user_id"))
+    wh.stored("campaign_summary", lambda _: U.campaign_summary(targets))
+    return targets

@@ -172,3 +172,9 @@ def retention_economics_report_job(spark: SparkSession, source_dir: str) -> Data
         long_form(ledger.arpu(wh.activity_monthly), "arpu", ["channel"]),
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+def acquisition_profit_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cost, margin to date and break-even month of each month's sign-ups per channel."""
+    wh = Warehouse(spark, source_dir)
+    return R.acquisition_profit(wh.user_profile, wh.activity_monthly, wh.raw("channel_costs"), END_MONTH)

@@ -120,3 +120,16 @@ r AS (SELECT c.user_id,
 SELECT c.channel, count(*)::BIGINT AS n, avg(coalesce(r.r3, false)::INT)::DOUBLE AS ret_m3,
   avg(coalesce(r.r9, false)::INT)::DOUBLE AS ret_m9
 FROM c LEFT JOIN r USING (user_id) GROUP BY c.channel"""
+
+ACQUISITION_PROFIT_SQL = f"""WITH {ACTIVITY_MONTHLY_CTE},
+joined AS (SELECT user_id, date_trunc('month', signup_ts)::DATE AS signup_month, channel FROM profile),
+spent AS (SELECT signup_month, channel, count(*)::BIGINT AS n_signups,
+    count(*) * (SELECT max(cac_eur) FROM channel_costs c WHERE c.channel = j.channel) AS cost_eur
+  FROM joined j GROUP BY signup_month, channel),
+earned AS (SELECT j.signup_month, j.channel, l.month, sum(l.contribution_margin_eur) AS eur
+  FROM ledger l JOIN joined j USING (user_id) WHERE l.month <= DATE '2026-05-01' GROUP BY ALL),
+sums AS (SELECT *, sum(eur) OVER (PARTITION BY signup_month, channel ORDER BY month) AS so_far FROM earned)
+SELECT s.signup_month, s.channel, s.n_signups, s.cost_eur, coalesce(sum(e.eur), 0.0) AS margin_eur,
+  coalesce(sum(e.eur), 0.0) - s.cost_eur AS net_eur, min(e.month) FILTER (e.so_far >= s.cost_eur) AS break_even_month
+FROM spent s LEFT JOIN sums e ON e.signup_month IS NOT DISTINCT FROM s.signup_month AND e.channel IS NOT DISTINCT FROM s.channel
+GROUP BY s.signup_month, s.channel, s.n_signups, s.cost_eur"""

@@ -3,6 +3,7 @@ window-based scan equals a brute-force loop over every split."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import random
 
@@ -88,3 +89,18 @@ def test_fill_days_adds_zero_rows(spark):
     assert [r["day_index"] for r in out] == [0, 1, 2, 3]
     assert [r["n_decisions"] for r in out] == [3, 0, 0, 1]
     assert all(r["doc_type"] is None for r in out)
+
+
+def test_alarm_replay_agrees_with_scans_of_the_days_known(spark):
+    start = dt.date(2025, 1, 1)
+    rows = [("android", None, start + dt.timedelta(i), i, 40, 36 if i < 50 else 26 + i % 3) for i in range(110)]
+    rows += [("ios", "id", start + dt.timedelta(i), i, 40, 30) for i in range(110)] + [("web", "id", start, 0, 0, 0)]
+    series = spark.createDataFrame(rows, "platform string, doc_type string, decision_date date, day_index long, n_decisions long, n_approved long")
+    alarm = C.first_alarm(series).collect()
+    assert [a.platform for a in alarm] == ["android"]
+    a = alarm[0]
+    known = lambda day: C.scan_changepoint(series.where(f"platform = 'android' and decision_date <= '{day}'")).first()
+    assert known(a.alarm_date).score == pytest.approx(a.score) and known(a.alarm_date).break_date == a.break_date
+    assert known(a.alarm_date - dt.timedelta(1)).score <= 25 < a.score
+    later = [r[5] for r in rows[:110] if r[2] > a.alarm_date]
+    assert a.level_before == 0.9 and a.lost_after == a.net_after == pytest.approx(sum(36 - k for k in later))

@@ -15,6 +15,8 @@ from bankpulse.sources.tables import SCHEMAS
 from bankpulse.streaming import ledger_merge
 from bankpulse.streaming.ledger_merge import LedgerStore
 from bankpulse.streaming.milestones import MILESTONE_COLUMNS, run_milestones
+from bankpulse.streaming.release_health import run_release_health
+from bankpulse.streaming.upsert import read_table
 
 T = dt.datetime
 
@@ -102,3 +104,22 @@ def test_merge_stopped_before_its_commit_is_applied_again(spark, monkeypatch):
                 store.merge_pending(batches)
     assert store.merge_pending(batches) == ["2"]
     assert {r.month.month: (r.months_since_activation, r.n_card_txns) for r in store.table().collect()} == {2: (0, 1), 6: (4, 1)}
+
+
+def test_release_health_counts_repeated_events_once_and_finds_the_faulty_build(spark):
+    root = tempfile.mkdtemp(prefix="bankpulse-rh-")
+    users = spark.createDataFrame([(1, T(2024, 12, 1), "organic", "FR", "ios", "25-34")], SCHEMAS["users"])
+    releases = spark.createDataFrame([("ios", "8.1", dt.date(2025, 1, 1)), ("ios", "8.2", dt.date(2025, 2, 1)), ("ios", "8.10", dt.date(2025, 3, 1))],
+                                     SCHEMAS["app_releases"])
+    kind = lambda ok: "kyc_approved" if ok else "kyc_rejected"
+    event = lambda i, ok, version: (i, 1, kind(ok), T(2025, 1, 1), 1, None, version, None)
+    first = [event(i, i % 10 > 0, "8.1") for i in range(200)] + [event(900, True, "7.0"), event(901, True, None)]
+    second = first[:50] + [event(1000 + i, i % 2 > 0, "8.2") for i in range(200)] + [(5000, 77, "kyc_approved", T(2025, 1, 1), 1, None, "8.2", None)]
+    for name, rows in (("b1", first), ("b2", second)):
+        spark.createDataFrame(rows, SCHEMAS["funnel_events"]).write.parquet(f"{root}/in/{name}")
+        health = {r.version: r for r in run_release_health(spark, f"{root}/in/*", users, releases, f"{root}/out").collect()}
+    assert set(health) == {"8.1", "8.2"}
+    a, b = health["8.1"], health["8.2"]
+    assert (a.n_decisions, a.n_approved, a.prev_version, a.prev_decisions, a.score, a.is_regression) == (200, 180, None, 0, 0, False)
+    assert (b.n_decisions, b.n_approved, b.prev_version, b.prev_decisions, b.prev_approved, b.is_regression) == (200, 100, "8.1", 200, 180, True)
+    assert {r.event_id for r in read_table(spark, f"{root}/out/unknown", ["event_id"]).collect()} == {900, 901}

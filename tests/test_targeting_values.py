@@ -165,3 +165,20 @@ def test_staged_rows_get_their_day_and_month(spark):
     added = [c for c in staged.columns if c not in SCHEMAS["users"].fieldNames()]
     assert staged.count() == 2 and added
     assert set(staged.first()[c] for c in added) <= {D(2025, 3, 31), D(2025, 3, 1)}
+
+
+def test_campaign_marks_only_users_worth_the_bonus(spark):
+    rows = [(c * 1000 + i, arm(i), int(i // 2 % 10 < (8 if i % 2 and c else 3)), i % 4 == 1, "ab"[c]) for c in (0, 1) for i in range(200)]
+    more = ["*", "'FR' country", "'ios' device", "'25-34' age_band"]
+    subjects = spark.createDataFrame(rows, SUBJECT).selectExpr(*more)
+    arms = uplift.fit_arms(subjects, subjects.selectExpr("user_id", "false is_eval"))
+    profile = spark.createDataFrame([(1, "a", True, False, None), (2, "b", True, False, None), (3, "b", True, True, None), (4, "b", False, False, None),
+                                     (5, "b", True, False, T(2025, 1, 1)), (6, None, True, False, None)],
+                                    "user_id long, channel string, is_kyc_approved boolean, has_topup boolean, assigned_ts timestamp_ntz").selectExpr(*more)
+    ltv = spark.createDataFrame([("a", 40.0), ("b", 40.0)], "channel string, ltv36_eur double")
+    targets = uplift.campaign_targets(profile, arms, subjects, ltv)
+    got = {r.user_id: r for r in targets.collect()}
+    assert {i: r.is_target for i, r in got.items()} == {1: False, 2: True, 6: False}
+    assert got[2].expected_cost == 5 and got[2].profit_score == pytest.approx(40 * got[2].tau_hat - 5) and got[6].profit_score is None
+    total = {r.channel: (r.n_candidates, r.n_targets, r.expected_cost_eur) for r in uplift.campaign_summary(targets).collect()}
+    assert total == {"a": (1, 0, 0), "b": (1, 1, 5), None: (1, 0, 0)}
