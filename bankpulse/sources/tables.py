@@ -28,6 +28,8 @@ SCHEMAS: dict[str, T.StructType] = {
                              ("reject_reason", STRING)),
     "card_transactions": _schema(("txn_id", LONG), ("user_id", LONG), ("txn_ts", TS), ("amount_eur", DOUBLE),
                                  ("mcc_category", STRING), ("is_fx", BOOL)),
+    "card_changes": _schema(("change_id", LONG), ("batch_no", LONG), ("txn_id", LONG), ("user_id", LONG), ("txn_ts", TS),
+                            ("amount_eur", DOUBLE), ("mcc_category", STRING), ("is_fx", BOOL), ("is_cancelled", BOOL)),
     "topups": _schema(("topup_id", LONG), ("user_id", LONG), ("topup_ts", TS), ("amount_eur", DOUBLE),
                       ("method", STRING)),
     "subscriptions": _schema(("user_id", LONG), ("month", TS), ("plan", STRING), ("mrr_eur", DOUBLE)),

@@ -14,7 +14,7 @@ from bankpulse.session import local_session
 
 RAW_TABLES = ["users", "funnel_events", "card_transactions", "topups", "subscriptions",
               "experiment_assignments", "incentive_payouts", "app_releases", "channel_costs",
-              "assignment_truth", "user_traits"]
+              "assignment_truth", "user_traits", "card_changes"]
 
 
 def data_root() -> str:

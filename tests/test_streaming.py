@@ -16,6 +16,7 @@ from bankpulse.streaming import ledger_merge
 from bankpulse.streaming.ledger_merge import LedgerStore
 from bankpulse.streaming.milestones import MILESTONE_COLUMNS, run_milestones
 from bankpulse.streaming.release_health import run_release_health
+from bankpulse.streaming.restatement import RestatedLedger
 from bankpulse.streaming.upsert import read_table
 
 T = dt.datetime
@@ -123,3 +124,30 @@ def test_release_health_counts_repeated_events_once_and_finds_the_faulty_build(s
     assert (a.n_decisions, a.n_approved, a.prev_version, a.prev_decisions, a.score, a.is_regression) == (200, 180, None, 0, 0, False)
     assert (b.n_decisions, b.n_approved, b.prev_version, b.prev_decisions, b.prev_approved, b.is_regression) == (200, 100, "8.1", 200, 180, True)
     assert {r.event_id for r in read_table(spark, f"{root}/out/unknown", ["event_id"]).collect()} == {900, 901}
+
+
+def test_restated_months_after_cancelled_moved_and_revived_transactions(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="bankpulse-rs-")
+    jan, feb = dt.date(2025, 1, 1), dt.date(2025, 2, 1)
+    card = lambda i, month, amount: (i, 1, T(2025, month, 5), amount, "shopping", False)
+    money = {t: spark.createDataFrame([card(1, 1, 10.0), card(1, 1, 10.0), card(2, 1, 5.0)] if t == "card_transactions" else [], SCHEMAS[t])
+             for t in ledger_merge.MONEY_TABLES}
+    changes = spark.createDataFrame([
+        (12, 1, *card(1, 1, 10.0), True), (11, 1, *card(1, 1, 99.0), False), (13, 1, *card(2, 2, 5.0), False),  # cancelled; moved to February
+        (21, 2, *card(1, 1, 7.0), False)], SCHEMAS["card_changes"])                                               # revived
+    store = RestatedLedger(spark, root, money)
+    finish = store._finish
+
+    def stop(batch_no, *rest):
+        if batch_no == 2:
+            raise RuntimeError("stopped")
+        finish(batch_no, *rest)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "_finish", stop)
+        with pytest.raises(RuntimeError):
+            store.apply(changes)
+    store.apply(changes)
+    store.apply(changes)
+    got = {(r.batch_no, r.month): (r.active_users, r.n_card_txns, r.card_spend_eur) for r in store.figures().collect()}
+    assert got == {(None, jan): (1, 2, 15), (1, feb): (1, 1, 5), (2, jan): (1, 1, 7), (2, feb): (1, 1, 5)}
