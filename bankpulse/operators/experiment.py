@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..functions.columns import broadcast_if_small, with_scalars
-from ..functions.regression import dummies, hc1_fit
+from ..functions.regression import dummies, hc1_fit, partial_effect
 from ..functions.stats import Z95, chi2_upper, normal_two_sided_p, student_t_two_sided_p
 
 TREATED, CONTROL = "treatment", "control"
@@ -66,24 +66,25 @@ def proportion_test(subjects: DataFrame, by: Sequence[str] = ("experiment_id",),
     return out.withColumn("p_value", normal_two_sided_p(F.col("z")))
 
 
-def segment_effects(subjects: DataFrame, segment: str = "channel", arm: str = "variant", y: str = "conv_14d") -> DataFrame:
-    """The proportion test within each segment value (NULL a segment of its own)."""
-    t = proportion_test(subjects, [segment], arm, y)
+def segment_effects(subjects: DataFrame, segment: str = "channel", arm: str = "variant", y: str = "conv_14d",
+                    by: Sequence[str] = ()) -> DataFrame:
+    """The proportion test within each segment value (NULL a segment of its own) of each group of ``by``."""
+    t = proportion_test(subjects, [*by, segment], arm, y)
     wide = F.col("ci_high") > F.col("ci_low")  # an interval of no width says nothing about a small segment
-    return t.select(segment, "n_treatment", "n_control", "conv_control", "delta", F.when(wide, F.col("ci_low")).alias("ci_low"),
+    return t.select(*by, segment, "n_treatment", "n_control", "conv_control", "delta", F.when(wide, F.col("ci_low")).alias("ci_low"),
                     F.when(wide, F.col("ci_high")).alias("ci_high"), "p_value")
 
 
-def comparable_segments(subjects: DataFrame, segment: str = "channel", arm: str = "variant") -> DataFrame:
-    """One row per segment value with its arm sizes and whether both arms have subjects."""
+def comparable_segments(subjects: DataFrame, segment: str = "channel", arm: str = "variant", least: int = 1) -> DataFrame:
+    """One row per segment value with its arm sizes and whether both arms have ``least`` subjects."""
     return subjects.groupBy(segment).agg(_count_if(_is(arm, TREATED)).alias("n_treatment"),
                                          _count_if(_is(arm, CONTROL)).alias("n_control")).withColumn(
-        "comparable", (F.col("n_treatment") > 0) & (F.col("n_control") > 0))
+        "comparable", (F.col("n_treatment") >= least) & (F.col("n_control") >= least))
 
 
-def in_comparable_segments(subjects: DataFrame, segment: str = "channel", arm: str = "variant") -> DataFrame:
+def in_comparable_segments(subjects: DataFrame, segment: str = "channel", arm: str = "variant", least: int = 1) -> DataFrame:
     """Subjects of segments that have both arms: elsewhere an effect can't be told from the segment."""
-    kept = comparable_segments(subjects, segment, arm).where("comparable").select(F.col(segment).alias("_segment"))
+    kept = comparable_segments(subjects, segment, arm, least).where("comparable").select(F.col(segment).alias("_segment"))
     return subjects.join(kept, F.col(segment).eqNullSafe(F.col("_segment")), "left_semi")
 
 
@@ -200,6 +201,29 @@ def interaction_test(subjects: DataFrame, arm: str = "variant", y: str = "conv_1
     return out.withColumn("p_value", chi2_upper(F.col("wald"), F.col("df").cast("double")))
 
 
+def complete_case_effect(subjects: DataFrame, by: Sequence[str] = ("experiment_id",), arm: str = "variant",
+                         y: str = "conv_14d", covariates: Sequence[str] = ("channel", "country", "device", "age_band"),
+                         z: float = Z95) -> DataFrame:
+    """Adjusted effect with its interval per group, over subjects whose covariates are all known.
+
+    Works on small groups too: the effect is NULL where the arm can't be told from the covariates, or where there
+    are no more subjects than independent columns. A group without such subjects has no row.
+    """
+    by, covariates = list(by), list(covariates)
+
+    def fit(cells: pd.DataFrame) -> pd.DataFrame:
+        t, n = cells["_t"].to_numpy(float), cells["_n"].to_numpy(float)
+        others = np.column_stack([np.ones(len(cells)), dummies(cells, covariates)[0]])
+        found = partial_effect(t, others, n, cells["_sy"].to_numpy(float), cells["_syy"].to_numpy(float))
+        effect, se = found or (None, None)
+        return pd.DataFrame({**{c: [cells[c].iloc[0]] for c in by}, "n_treatment": int(n @ t), "n_control": int(n @ (1 - t)),
+                             "effect": effect, "ci_low": None if found is None else effect - z * se,
+                             "ci_high": None if found is None else effect + z * se})
+
+    return _grouped(_cells(subjects, by, arm, y, covariates, True, "adjusted"), by, fit,
+                    _by_schema(subjects, by) + ", n_treatment bigint, n_control bigint, effect double, ci_low double, ci_high double")
+
+
 # Means, bootstrap and economics ----------------------------------------------------------------
 
 def mean_test(subjects: DataFrame, by: Sequence[str] = ("experiment_id",), arm: str = "variant",
@@ -268,14 +292,14 @@ def bootstrap_ci(subjects: DataFrame, by: Sequence[str] = ("experiment_id",), ke
 
 
 def incentive_economics(subjects: DataFrame, effects: DataFrame, ltv: DataFrame, bonus: float = 10.0,
-                        segment: str = "channel", arm: str = "variant") -> DataFrame:
+                        segment: str = "channel", arm: str = "variant", by: Sequence[str] = ()) -> DataFrame:
     """Cost per treated subject and per extra conversion, against the segment's 36-month value."""
-    red = subjects.groupBy(segment).agg(F.avg(F.when(_is(arm, TREATED), F.col("redeemed").cast("double")))
+    red = subjects.groupBy(*by, segment).agg(F.avg(F.when(_is(arm, TREATED), F.col("redeemed").cast("double")))
                                         .alias("redemption_rate"))
-    out = effects.select(segment, "delta").join(red, segment, "left").join(ltv.select(segment, "ltv36_eur"), segment, "left")
+    out = effects.select(*by, segment, "delta").join(red, [*by, segment], "left").join(ltv.select(segment, "ltv36_eur"), segment, "left")
     cost = F.lit(bonus) * F.col("redemption_rate")
     per_inc = F.when(F.col("delta") > 0, F.try_divide(cost, F.col("delta")))
-    return out.select(segment, "redemption_rate", cost.alias("cost_per_treated_eur"), "delta",
+    return out.select(*by, segment, "redemption_rate", cost.alias("cost_per_treated_eur"), "delta",
                       per_inc.alias("cost_per_incremental_eur"), "ltv36_eur",
                       F.coalesce(per_inc.isNotNull() & (per_inc < F.col("ltv36_eur")), F.lit(False)).alias("pays_back"))
 
@@ -295,20 +319,20 @@ def _z_path(df: DataFrame, part: Sequence[str]) -> DataFrame:
     return out.withColumn("z", z)
 
 
-def sequential_z(daily: DataFrame, day: str = "assigned_date", arm: str = "variant") -> DataFrame:
+def sequential_z(daily: DataFrame, day: str = "assigned_date", arm: str = "variant", by: Sequence[str] = ()) -> DataFrame:
     """Replay of the enrolment as daily looks with the pooled z and the information fraction.
 
-    One row per enrolment day: the window runs over days, a calendar-bounded table.
+    One row per enrolment day of each group of ``by``: the window runs over days, a calendar-bounded table.
     """
-    g = daily.groupBy(day).agg(
+    g = daily.groupBy(*by, day).agg(
         F.sum(F.when(_is(arm, TREATED), F.col("n_assigned")).otherwise(0)).alias("_dn1"),
         F.sum(F.when(_is(arm, TREATED), F.col("n_converted_14d")).otherwise(0)).alias("_dk1"),
         F.sum(F.when(_is(arm, CONTROL), F.col("n_assigned")).otherwise(0)).alias("_dn0"),
         F.sum(F.when(_is(arm, CONTROL), F.col("n_converted_14d")).otherwise(0)).alias("_dk0"))
-    g = g.withColumn("look", (F.row_number().over(Window.orderBy(day)) - 1).cast("bigint"))
-    path = _z_path(g, [])
-    total = F.sum(F.col("_dn1") + F.col("_dn0")).over(Window.partitionBy())
-    return path.select("look", day, "n1", "k1", "n0", "k0", "z",
+    g = g.withColumn("look", (F.row_number().over(Window.partitionBy(*by).orderBy(day)) - 1).cast("bigint"))
+    path = _z_path(g, by)
+    total = F.sum(F.col("_dn1") + F.col("_dn0")).over(Window.partitionBy(*by))
+    return path.select(*by, "look", day, "n1", "k1", "n0", "k0", "z",
                        ((F.col("n1") + F.col("n0")) / total).alias("information"))
 
 
@@ -379,3 +403,33 @@ def first_crossing(path: DataFrame, constant: DataFrame, threshold: float = 1.96
     g = j.groupBy("constant").agg(naive.alias("_a"), bnd.alias("_b"))
     return g.select("constant", F.col("_a.look").alias("first_naive_look"), F.col(f"_a.{day}").alias("first_naive_date"),
                     F.col("_b.look").alias("first_boundary_look"), F.col(f"_b.{day}").alias("first_boundary_date"))
+
+
+def calibrated_crossings(path: DataFrame, by: Sequence[str] = ("experiment_id",), replicates: int = 4000, alpha: float = 0.05,
+                         seed: int = 7, lo: float = 1.5, hi: float = 5.0) -> DataFrame:
+    """Boundary constant and the first look that crosses the boundary, for every experiment of ``sequential_z``.
+
+    Each experiment's enrolment is replayed with both arms converting at its control rate. A group is one row
+    per day, so all of its replays fit in one task; seeds depend on the group alone.
+    """
+    by = list(by)
+
+    def calibrate(looks: pd.DataFrame) -> pd.DataFrame:
+        looks = looks.sort_values("look")
+        n1, n0, k0 = (looks[c].to_numpy("int64") for c in ("n1", "n0", "k0"))
+        root, both = np.sqrt(looks["information"].to_numpy(float)), (n1 > 0) & (n0 > 0)
+        out = {c: [looks[c].iloc[0]] for c in by}
+        if not both.any():
+            return pd.DataFrame({**out, "constant": None, "first_boundary_look": None})
+        rng = np.random.default_rng([seed, zlib.crc32(repr([x for x, in out.values()]).encode())])
+        drawn = [rng.binomial(np.diff(n, prepend=0), k0[-1] / n0[-1], (replicates, len(looks))).cumsum(axis=1)[:, both]
+                 for n in (n1, n0)]
+        m1, m0 = n1[both], n0[both]
+        p = (drawn[0] + drawn[1]) / (m1 + m0)
+        z = (drawn[0] / m1 - drawn[1] / m0) / np.sqrt(np.maximum(p * (1 - p), 1e-12) * (1 / m1 + 1 / m0))
+        highest = np.sort((np.abs(z) * root[both]).max(axis=1))[::-1]
+        constant = min(hi, max(lo, highest[int(alpha * replicates)] + 1e-9))
+        crossed = looks["look"][looks["z"].abs().to_numpy(float) * root >= constant]
+        return pd.DataFrame({**out, "constant": constant, "first_boundary_look": pd.array([crossed.min() if len(crossed) else None], "Int64")})
+
+    return path.groupBy(*by).applyInPandas(calibrate, _by_schema(path, by) + ", constant double, first_boundary_look bigint")

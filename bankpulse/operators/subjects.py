@@ -9,11 +9,12 @@ Window edges (kept deliberately):
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-import datetime as dt
-
 from ..functions.columns import broadcast_if_small, days, month_start
 from .ledger import DEFAULT_RATES, Rates
 
@@ -28,9 +29,12 @@ def _time_bounds(assignments: DataFrame, window_days: int):
 
 def subject_outcomes(assignments: DataFrame, profile: DataFrame, txns: DataFrame, subs: DataFrame,
                      payouts: DataFrame, conversion_days: int = 14, margin_days: int = 60,
-                     rates: Rates = DEFAULT_RATES) -> DataFrame:
+                     rates: Rates = DEFAULT_RATES, key: Sequence[str] = ("user_id",)) -> DataFrame:
     """Per subject: covariates, 14-day conversion, redemption, 60-day usage, bonus and margin.
 
+    ``key`` tells subjects apart. With users in several experiments it is the user and the experiment,
+    and each subject has windows of its own.
+
     The overall assignment time range is read once and pushed into the transaction scan as a
     literal filter, so only the months around the experiment are read. The per-subject window is
     an equi-join on user with a residual time predicate: the subject keys are broadcast when a
@@ -47,25 +51,26 @@ def subject_outcomes(assignments: DataFrame, profile: DataFrame, txns: DataFrame
     bounds = _time_bounds(assignments, margin_days)
     if bounds is not None:
         t = t.filter((F.col("txn_ts") >= F.lit(bounds[0])) & (F.col("txn_ts") < F.lit(bounds[1])))
-    keys = broadcast_if_small(subj.select("user_id", "assigned_ts"))
+    key = list(key)
+    keys = broadcast_if_small(subj.select(*key, "assigned_ts"))
     in_win = (t.join(keys, "user_id", "inner")
               .filter((F.col("txn_ts") >= F.col("assigned_ts")) & (F.col("txn_ts") < end))
-              .dropDuplicates(["txn_id"]))
-    card = (in_win.groupBy("user_id", month_start("txn_ts").alias("_m"))
+              .dropDuplicates(["txn_id", *key]))
+    card = (in_win.groupBy(*key, month_start("txn_ts").alias("_m"))
             .agg(F.count(F.lit(1)).alias("_n"), F.sum("amount_eur").alias("_s"),
                  F.sum(F.when(F.col("is_fx"), F.col("amount_eur")).otherwise(0.0)).alias("_fx"))
-            .groupBy("user_id")
+            .groupBy(*key)
             .agg(F.sum("_n").cast("bigint").alias("n_txns_60d"), F.sum("_s").alias("spend_60d"),
                  F.sum("_fx").alias("fx_60d"), F.count(F.lit(1)).cast("bigint").alias("active_months")))
 
     s = (subs.select("user_id", "month", "mrr_eur").join(keys, "user_id", "inner")
          .filter((F.to_date("month") >= month_start("assigned_ts")) & (F.col("month") < end))
-         .groupBy("user_id").agg(F.sum("mrr_eur").alias("sub_60d")))
+         .groupBy(*key).agg(F.sum("mrr_eur").alias("sub_60d")))
     p = (payouts.select("user_id", "payout_ts", "amount_eur").join(keys, "user_id", "inner")
          .filter(F.col("payout_ts") < end)
-         .groupBy("user_id").agg(F.sum("amount_eur").alias("bonus_cost_eur")))
+         .groupBy(*key).agg(F.sum("amount_eur").alias("bonus_cost_eur")))
 
-    out = subj.join(card, "user_id", "left").join(s, "user_id", "left").join(p, "user_id", "left")
+    out = subj.join(card, key, "left").join(s, key, "left").join(p, key, "left")
 
     def z(c):
         return F.coalesce(F.col(c), F.lit(0.0))
@@ -86,9 +91,9 @@ def subject_outcomes(assignments: DataFrame, profile: DataFrame, txns: DataFrame
     )
 
 
-def daily_enrolment(subjects: DataFrame) -> DataFrame:
-    """Subjects assigned and converted per assignment day and arm."""
-    return subjects.groupBy("assigned_date", "variant").agg(
+def daily_enrolment(subjects: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Subjects assigned and converted per assignment day and arm, within each group of ``by``."""
+    return subjects.groupBy(*by, "assigned_date", "variant").agg(
         F.count(F.lit(1)).alias("n_assigned"),
         F.sum(F.when(F.col("conv_14d"), 1).otherwise(0)).cast("bigint").alias("n_converted_14d"))
 

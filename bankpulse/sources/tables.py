@@ -35,6 +35,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "subscriptions": _schema(("user_id", LONG), ("month", TS), ("plan", STRING), ("mrr_eur", DOUBLE)),
     "experiment_assignments": _schema(("user_id", LONG), ("variant", STRING), ("experiment_id", STRING),
                                       ("assigned_ts", TS)),
+    "experiment_enrolments": _schema(("user_id", LONG), ("experiment_id", STRING), ("variant", STRING), ("assigned_ts", TS)),
     "incentive_payouts": _schema(("user_id", LONG), ("payout_ts", TS), ("amount_eur", DOUBLE), ("campaign", STRING)),
     "app_releases": _schema(("platform", STRING), ("version", STRING), ("release_date", DATE)),
     "channel_costs": _schema(("channel", STRING), ("cac_eur", DOUBLE)),
