@@ -20,7 +20,7 @@ from ..session import cut_lineage
 
 MARK_AFTER_LETTER = re.compile(r"[.,!?%*#$&;:|](?<=[^\W_].)")
 CASES = re.compile(r"[\u0130\u03a3\x1c-\x1f]")  # characters for which Python's lower() and split() differ from the tokenizer's
-LETTERS_KEPT = 13_000_000  # about a million words
+LETTERS_KEPT = 4_000_000  # about 400,000 words, or 80 MB of a worker's memory
 TEXTS_AT_ONCE = 200
 
 _encoders: dict[str, "WordIds"] = {}
@@ -63,7 +63,7 @@ class WordIds:
             for word, end in zip(plain, (4 * ends).tolist()):
                 self.known[word] = packed[start:end]
                 start = end
-        for word in words - self.known.keys():
+        for word in (w for w in words if w not in self.known):
             self.known[word] = self._encode(word).tobytes()
 
     def texts(self, texts: list[str | None]) -> Iterator[bytes]:
@@ -72,7 +72,7 @@ class WordIds:
             words = [None if CASES.search(t) else MARK_AFTER_LETTER.sub(r" \g<0>", t).lower().split() for t in some]
             if self.letters >= LETTERS_KEPT:
                 self.known, self.letters = {}, 0
-            new = {w for found in words if found for w in found} - self.known.keys()
+            new = {w for w in set().union(*filter(None, words)) if w not in self.known}
             self.letters += sum(map(len, new))
             self._learn(new)
             for text, found in zip(some, words):
