@@ -8,6 +8,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
 def local_session(app_name: str = "bankpulse", cores: str = "*", checkpoint_dir: str | None = None) -> SparkSession:
     """A local session with the settings the library expects (UTC, AQE, small shuffle count)."""
     builder = (
@@ -34,7 +37,10 @@ def _is_local(spark: SparkSession) -> bool:
 
 
 def configure(spark: SparkSession, checkpoint_dir: str | None = None) -> SparkSession:
-    """Pin the session zone to UTC and make sure a checkpoint folder is known.
+    """Pin the session zone to UTC, bound the batches sent to Python, and make sure a checkpoint folder is known.
+
+    Batches are bounded by bytes, as ten thousand long texts would fill a worker's memory. A limit that the
+    application was started with stays.
 
     The cluster's own ``spark.checkpoint.dir`` always wins. ``checkpoint_dir`` is used only where
     the session names none; a local-mode session with neither gets a fresh folder under the
@@ -43,6 +49,8 @@ def configure(spark: SparkSession, checkpoint_dir: str | None = None) -> SparkSe
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     sc = spark.sparkContext
+    if not sc.getConf().contains(BATCH_BYTES):
+        spark.conf.set(BATCH_BYTES, "8m")
     current = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not current:
         if checkpoint_dir is None and _is_local(spark):
