@@ -30,7 +30,7 @@ class WordIds:
     """Token ids of texts, as little-endian 32-bit integers, put together from those of their words.
 
     The tokenizer lower-cases, and joins no characters across white space or between a letter and a mark.
-    So a text's ids are those of its words in turn. Each worker keeps the words it has met; the table
+    So a text's ids are those of its words in turn. A task keeps the words it has met; the table
     is emptied when full.
     """
 
@@ -66,12 +66,15 @@ class WordIds:
         for word in (w for w in words if w not in self.known):
             self.known[word] = self._encode(word).tobytes()
 
+    def forget(self) -> None:
+        self.known, self.letters = {}, 0
+
     def texts(self, texts: list[str | None]) -> Iterator[bytes]:
         for start in range(0, len(texts), TEXTS_AT_ONCE):
             some = [text or "" for text in texts[start:start + TEXTS_AT_ONCE]]
             words = [None if CASES.search(t) else MARK_AFTER_LETTER.sub(r" \g<0>", t).lower().split() for t in some]
             if self.letters >= LETTERS_KEPT:
-                self.known, self.letters = {}, 0
+                self.forget()
             new = {w for w in set().union(*filter(None, words)) if w not in self.known}
             self.letters += sum(map(len, new))
             self._learn(new)
@@ -98,6 +101,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
             out = pd.DataFrame(rows, columns=["at", "piece", "start", "length", "ids_crc32"])
             out.insert(0, "doc_id", batch["doc_id"].values[out.pop("at").values.astype(int)])
             yield out
+        words.forget()  # the worker may live on with other work
 
     kind = docs.select(F.col(id_col)).schema[0].dataType
     texts = docs.select(F.col(id_col).cast("string").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
