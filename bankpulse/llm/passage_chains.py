@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -16,9 +17,11 @@ from ..functions.columns import broadcast_if_small
 from ..session import cut_lineage
 
 SEED_WORDS = 8
-WINDOW = 20      # of so many neighbouring seeds, the one with the least hash is kept
+WINDOW = 20      # of so many neighbouring seeds, the one with the least hash looks for other documents
 GAP_COST = 0.1   # per word between two seeds of a chain, in either document
 MARGIN = 64      # words beside a chain into which it may be extended
+UNLIKE = 16      # a longer stretch of words without a counterpart, in either document, ends a passage
+GAP_WORDS = 256  # of a longer gap between two seeds, so many words at either end are aligned
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 PASSAGE_SCHEMA = ("doc_id long, start int, end int, source_doc_id long, source_start int, source_end int, "
                   "n_words int, identity double")
@@ -29,27 +32,35 @@ def word_hashes(text: str | None) -> np.ndarray:
     return np.array(list(map(crc32, (text or "").encode("utf-8", "surrogatepass").lower().split())), dtype="<u4")
 
 
+def run_hashes(words: np.ndarray, n: int) -> np.ndarray:
+    """A 64-bit hash of each run of ``n`` words."""
+    if len(words) < n:
+        return np.zeros(0, "uint64")
+    wide = (words.astype("uint64") + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    wide ^= wide >> np.uint64(29)
+    base = 0x100000001B3
+    powers = np.full(len(words), base, "uint64").cumprod()
+    inverse = np.full(len(words), pow(base, -1, 1 << 64), "uint64").cumprod()
+    sums = np.concatenate([np.zeros(1, "uint64"), (wide * inverse).cumsum()])
+    hashes = (sums[n:] - sums[:-n]) * powers[:len(words) - n + 1] + np.uint64(n)
+    hashes ^= hashes >> np.uint64(32)
+    hashes *= np.uint64(0xD6E8FEB86659FD93)
+    return hashes ^ hashes >> np.uint64(32)
+
+
 def seeds_of(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the seeds kept from a text, each hash once.
+    """Places and hashes of the seeds kept from a text, in text order.
 
     Any run of ``SEED_WORDS + WINDOW - 1`` words that two texts share gives them a common seed.
     """
-    n = len(words) - SEED_WORDS + 1
-    if n < 1:
+    hashes = run_hashes(words, SEED_WORDS)
+    if not len(hashes):
         return np.zeros(0, "int64"), np.zeros(0, "int64")
-    wide = (words.astype("uint64") + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-    wide ^= wide >> np.uint64(29)
-    hashes = np.zeros(n, "uint64")
-    for i in range(SEED_WORDS):
-        hashes = hashes * np.uint64(0x100000001B3) + wide[i:i + n]
-    hashes ^= hashes >> np.uint64(32)
-    hashes *= np.uint64(0xD6E8FEB86659FD93)
-    window = min(WINDOW, n)
+    window = min(WINDOW, len(hashes))
     least = np.lib.stride_tricks.sliding_window_view(hashes, window).min(axis=1)
     around = np.concatenate([np.zeros(window - 1, "uint64"), least, np.zeros(window - 1, "uint64")])
     places = np.flatnonzero(np.lib.stride_tricks.sliding_window_view(around, window).max(axis=1) == hashes)
-    kept, first = np.unique(hashes[places], return_index=True)
-    return places[first], kept.view("int64")
+    return places, hashes[places].view("int64")
 
 
 def chains(at: np.ndarray, source: np.ndarray) -> list[list[int]]:
@@ -96,81 +107,229 @@ def chains(at: np.ndarray, source: np.ndarray) -> list[list[int]]:
     return found
 
 
-def _run(equal: np.ndarray) -> int:
-    """Length of the run of true values at the start."""
-    return len(equal) if equal.all() else int(equal.argmin())
-
-
 def _reach(equal: np.ndarray) -> int:
     """How far to extend: where matches, less twice the words that differ, are most."""
     total = np.cumsum(np.where(equal, 1, -2))
     return int(total.argmax()) + 1 if len(total) and total.max() > 0 else 0
 
 
-def align(words: np.ndarray, source: np.ndarray, at: np.ndarray, other: np.ndarray) -> tuple[int, int, int, int, float]:
-    """Align two texts along a chain: both spans and the share of the first one's words that match.
-
-    Seeds match by themselves. Between two seeds, the words next to either are matched up to the
-    first difference; beyond the ends, the spans are extended while most words match.
+def counterparts(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each word of ``a`` its place in ``b``, or -1, in an alignment with the most equal words."""
+    to = np.full(len(a), -1)
+    room = min(len(a), len(b))
+    differ = np.flatnonzero(a[:room] != b[:room])
+    lead = int(differ[0]) if len(differ) else room
+    to[:lead] = np.arange(lead)
+    room -= lead
+    differ = np.flatnonzero(a[len(a) - room:][::-1] != b[len(b) - room:][::-1])
+    tail = int(differ[0]) if len(differ) else room
+    to[len(a) - tail:] = np.arange(len(b) - tail, len(b))
+    a, b = a[lead:len(a) - tail], b[lead:len(b) - tail]
+    equal = a[:, None] == b
+    if not equal.any():
+        return to
+    most = np.zeros((len(a) + 1, len(b) + 1), "int32")
+    for i, same in enumerate(equal):
+        most[i + 1, 1:] = np.maximum.accumulate(np.maximum(most[i, 1:], most[i, :-1] + same))
+    i, j = len(a), len(b)
+    while i and j:
+        if equal[i - 1, j - 1] and most[i, j] == most[i - 1, j - 1] + 1:
+            i, j = i - 1, j - 1
+            to[lead + i] = lead + j
+        elif most[i - 1, j] == most[i, j]:
+            i -= 1
+        else:
+            j -= 1
+    return to
+
+
+def align(words: np.ndarray, source: np.ndarray, at: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Align two texts along a chain: places of the words that match, in both.
+
+    Seeds match by themselves, the words between two seeds are aligned, and beyond the ends the
+    alignment goes on while most words match.
     """
-    matched, end, source_end = 0, int(at[0]), int(other[0])
-    start, source_start = end, source_end
-    back = min(start, source_start, MARGIN)
-    more = _reach((words[start - back:start] == source[source_start - back:source_start])[::-1])
-    matched += int((words[start - more:start] == source[source_start - more:source_start]).sum())
-    start, source_start = start - more, source_start - more
+    start, source_start = int(at[0]), int(other[0])
+    back = counterparts(words[max(0, start - MARGIN):start][::-1], source[max(0, source_start - MARGIN):source_start][::-1])
+    back = back[:_reach(back >= 0)]
+    near = np.flatnonzero(back >= 0)[::-1]
+    places, sources = [start - 1 - near], [source_start - 1 - back[near]]
+    end, source_end = start, source_start
     for p, q in zip(at.tolist(), other.tolist()):
-        room = min(p - end, q - source_end)
-        if room > 0:
-            lead = _run(words[end:end + room] == source[source_end:source_end + room])
-            matched += lead + _run((words[p - room + lead:p] == source[q - room + lead:q])[::-1])
-        matched += min(SEED_WORDS, p + SEED_WORDS - end) if p + SEED_WORDS > end else 0
-        end, source_end = max(end, p + SEED_WORDS), max(source_end, q + SEED_WORDS)
-    room = min(len(words) - end, len(source) - source_end, MARGIN)
-    more = _reach(words[end:end + room] == source[source_end:source_end + room])
-    matched += int((words[end:end + more] == source[source_end:source_end + more]).sum())
-    end, source_end = end + more, source_end + more
-    return start, end, source_start, source_end, min(1.0, matched / (end - start))
-
-
-def _matches(texts: DataFrame) -> DataFrame:
-    """``doc, source, at, other``: seeds that a document shares with the first document that has them."""
-    def seeds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [seeds_of(word_hashes(text)) for text in batch["text"]]
-            yield pd.DataFrame({"seed": np.concatenate([h for _, h in found] or [[]]).astype("int64"),
-                                "doc": np.repeat(batch["doc"].values, [len(h) for _, h in found]),
-                                "at": np.concatenate([p for p, _ in found] or [[]]).astype("int32")})
+        if p > end and q > source_end:
+            a, b = words[end:p], source[source_end:q]
+            if max(len(a), len(b)) <= 2 * GAP_WORDS:
+                parts = [(end, source_end, counterparts(a, b))]
+            else:
+                a, b = min(GAP_WORDS, len(a) // 2), min(GAP_WORDS, len(b) // 2)
+                parts = [(end, source_end, counterparts(words[end:end + a], source[source_end:source_end + b])),
+                         (p - a, q - b, counterparts(words[p - a:p], source[q - b:q]))]
+            for x, y, to in parts:
+                found = np.flatnonzero(to >= 0)
+                places.append(x + found)
+                sources.append(y + to[found])
+        skip = max(0, end - p, source_end - q)
+        if skip < SEED_WORDS:
+            places.append(np.arange(p + skip, p + SEED_WORDS))
+            sources.append(np.arange(q + skip, q + SEED_WORDS))
+            end, source_end = p + SEED_WORDS, q + SEED_WORDS
+    more = counterparts(words[end:end + MARGIN], source[source_end:source_end + MARGIN])
+    more = more[:_reach(more >= 0)]
+    found = np.flatnonzero(more >= 0)
+    return np.concatenate([*places, end + found]), np.concatenate([*sources, source_end + more[found]])
+
+
+def like_parts(places: np.ndarray, sources: np.ndarray, min_words: int, min_identity: float) -> Iterator[tuple[int, int]]:
+    """Ranges of aligned words that make up passages: long enough, alike enough, without a long unlike stretch."""
+    breaks = np.flatnonzero((np.diff(places) > UNLIKE + 1) | (np.diff(sources) > UNLIKE + 1)) + 1
+    waiting = list(zip([0, *breaks.tolist()], [*breaks.tolist(), len(places)]))
+    while waiting:
+        a, b = waiting.pop()
+        if b <= a or places[b - 1] + 1 - places[a] < min_words:
+            continue
+        if b - a >= min_identity * (places[b - 1] + 1 - places[a]):
+            yield a, b
+            continue
+        # The longest range that is alike enough: first[i] is the least balance before or at i, so it descends.
+        before = np.arange(a, b) - min_identity * places[a:b]
+        after = before + 1 - min_identity
+        first = np.minimum.accumulate(before)
+        begin = np.searchsorted(-first, -after - 1e-9)
+        length = np.where(begin <= np.arange(b - a), places[a:b] + 1 - places[a + np.minimum(begin, b - a - 1)], 0)
+        last = int(length.argmax())
+        if length[last] >= min_words:
+            low, high = a + int(begin[last]), a + last + 1
+            yield low, high
+            waiting += [(a, low), (high, b)]
+
+
+def _equal_runs(words: np.ndarray, source: np.ndarray, n: int) -> np.ndarray:
+    """Rows ``start, source start, length`` of runs of ``n`` words or more that the source has too, at its first place."""
+    kept, first = np.unique(run_hashes(source, n), return_index=True)
+    hashes = run_hashes(words, n)
+    if not len(kept) or not len(hashes):
+        return np.zeros((0, 3), int)
+    found = np.minimum(np.searchsorted(kept, hashes), len(kept) - 1)
+    at = np.flatnonzero(kept[found] == hashes)
+    at = np.sort(at[np.unique(hashes[at], return_index=True)[1]])
+    other = first[found[at]]
+    starts = np.flatnonzero(np.concatenate([[True], (np.diff(at) != 1) | (np.diff(other) != 1)])) if len(at) else np.zeros(0, int)
+    return np.stack([at[starts], other[starts], np.diff(np.append(starts, len(at))) + n - 1], axis=1)
+
+
+def shared_passages(words: np.ndarray, source: np.ndarray, min_words: int, min_identity: float) -> list[tuple[int, int, int, int, float]]:
+    """Passages of one text that another has too: ``start, end, source start, source end, identity``.
+
+    Each place is matched by the longest of three lengths of equal runs around it, which tells repeated
+    phrases of the source apart. Chains of the matches are aligned and split where they are unlike. Equal runs of
+    ``min_words`` that no aligned passage covers are passages by themselves.
+    """
+    to = np.full(max(0, len(words) - SEED_WORDS + 1), -1)
+    exact = _equal_runs(words, source, max(min_words, SEED_WORDS))
+    for runs in (exact, _equal_runs(words, source, 3 * SEED_WORDS), _equal_runs(words, source, SEED_WORDS)):
+        for p, q, n in runs.tolist():
+            part = to[p:p + n - SEED_WORDS + 1]
+            np.copyto(part, np.arange(q, q + len(part)), where=part < 0)
+    at = np.flatnonzero(to >= 0)
+    if not len(at):
+        return []
+    new = np.concatenate([[True], (np.diff(at) != 1) | (np.diff(to[at]) != 1)])
+    since = np.arange(len(at)) - np.maximum.accumulate(np.where(new, np.arange(len(at)), 0))
+    at = at[(since % SEED_WORDS == 0) | np.append(new[1:], True)]
+    linked = chains(at, to[at])
+    alone = np.setdiff1d(np.arange(len(at)), np.concatenate([*linked, []]).astype(int))
+    found, covered = [], np.zeros(len(words), bool)
+    for chain in [*linked, *alone[:, None].tolist()]:
+        if len(chain) == 1 and covered[at[chain[0]]]:
+            continue
+        places, sources = align(words, source, at[chain], to[at[chain]])
+        for a, b in like_parts(places, sources, min_words, min_identity):
+            start, end = int(places[a]), int(places[b - 1]) + 1
+            if not covered[start:end].all():
+                covered[start:end] = True
+                found.append((start, end, int(sources[a]), int(sources[b - 1]) + 1, (b - a) / (end - start)))
+    rows, i = exact.tolist(), 0
+    while i < len(rows):
+        p, q, n = rows[i]
+        open_words = np.flatnonzero(~covered[p:p + n])
+        if len(open_words):
+            while i + 1 < len(rows) and rows[i + 1][0] <= p + open_words[0]:  # a later run that covers the same word reaches further
+                i += 1
+            p, q, n = rows[i]
+            covered[p:p + n] = True
+            found.append((p, p + n, q, q + n, 1.0))
+        i += 1
+    return found
 
-    rows = cut_lineage(texts.mapInPandas(seeds, "seed long, doc long, at int"))
-    firsts = (rows.groupBy("seed").agg(F.min(F.struct("doc", "at")).alias("first"), F.max("doc").alias("last"))
-              .where("first.doc < last").select("seed", F.col("first.doc").alias("source"), F.col("first.at").alias("other")))
-    return rows.join(firsts, "seed").where("doc > source").select("doc", "source", "at", "other")
 
+def _suspects(texts: DataFrame, min_words: int) -> DataFrame:
+    """``part, doc, place, digest, words, common``: the stretches of each text around seeds that another document has too.
 
-def _chained(matches: DataFrame) -> DataFrame:
-    """``doc, source, at, other``: one row per chain, with the places of its matches."""
-    def chain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = None
+    ``common`` has a bit for each word, set where such a seed starts.
+    """
+    def seeds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            held = batch if held is None else pd.concat([held, batch], ignore_index=True)
-            last = (held["doc"].values == held["doc"].values[-1]) & (held["source"].values == held["source"].values[-1])
-            yield chained(held[~last])
-            held = held[last]
-        if held is not None:
-            yield chained(held)
-
-    def chained(rows: pd.DataFrame) -> pd.DataFrame:
-        doc, source, at, other = (rows[c].values for c in ("doc", "source", "at", "other"))
-        starts = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (source[1:] != source[:-1])])) if len(doc) else []
-        found = []
-        for a, b in zip(starts, np.append(starts[1:], len(doc))):
-            if b - a > 1:
-                found += [(doc[a], source[a], at[a:b][c], other[a:b][c]) for c in chains(at[a:b], other[a:b])]
-        return pd.DataFrame(found, columns=["doc", "source", "at", "other"])
-
-    return (matches.repartition("doc", "source").sortWithinPartitions("doc", "source", "at", "other")
-            .mapInPandas(chain, "doc long, source long, at array<int>, other array<int>"))
+            found = [np.unique(seeds_of(word_hashes(text))[1]) for text in batch["text"]]
+            yield pd.DataFrame({"seed": np.concatenate([np.zeros(0, "int64"), *found]),
+                                "doc": np.repeat(batch["doc"].values, [len(x) for x in found])})
+
+    def stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for doc, text, common in zip(batch["doc"], batch["text"], batch["seeds"]):
+                words = word_hashes(text)
+                places, hashes = seeds_of(words)
+                at = places[np.isin(hashes, common)]
+                for some in np.split(at, np.flatnonzero(np.diff(at) > 2 * MARGIN + SEED_WORDS) + 1):
+                    if len(some):
+                        low, high = max(0, int(some[0]) - MARGIN), min(len(words), int(some[-1]) + SEED_WORDS + MARGIN)
+                        if high - low >= min_words:
+                            part = words[low:high].tobytes()
+                            bits = np.packbits(np.bincount(some - low, minlength=high - low).astype(bool)).tobytes()
+                            rows.append((doc, low, blake2b(part, digest_size=16).digest(), part, bits))
+            yield pd.DataFrame(rows, columns=["doc", "place", "digest", "words", "common"])
+
+    everyone = Window.partitionBy("seed")
+    common = (texts.mapInPandas(seeds, "seed long, doc long")
+              .select("seed", "doc", F.min("doc").over(everyone).alias("first"), F.max("doc").over(everyone).alias("last"))
+              .where("first < last").groupBy("doc").agg(F.collect_list("seed").alias("seeds")))
+    return cut_lineage(texts.join(common, "doc").select("doc", "text", "seeds")
+                       .mapInPandas(stretches, "doc long, place int, digest binary, words binary, common binary")
+                       .withColumn("part", F.monotonically_increasing_id()))
+
+
+def partner_keys(words: np.ndarray, common: np.ndarray, min_words: int) -> np.ndarray:
+    """Hashes by which a stretch looks for its partners, each once.
+
+    They are its common seeds, two of them in a row, and all runs of ``min_words`` words that
+    another document may have.
+    """
+    places, hashes = seeds_of(words)
+    is_common = common[places]
+    seeds = hashes[is_common].view("uint64")
+    pairs = seeds[:-1] * np.uint64(0x9E3779B97F4A7C15) + seeds[1:]
+    runs = run_hashes(words, min_words)
+    # A run that another document has too holds only common seeds, but for those that words beside it decide.
+    single = np.concatenate([[0], np.cumsum(np.bincount(places[~is_common], minlength=len(words) + WINDOW))])
+    at = np.arange(len(runs))
+    runs = runs[single[at + max(0, min_words - SEED_WORDS - WINDOW + 2)] <= single[at + WINDOW - 1]]
+    return np.unique(seeds).view("int64")
+
+
+def _partners(suspects: DataFrame, min_words: int) -> DataFrame:
+    """``part, source_part``: stretches and the first ones that share a key with them."""
+    def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [partner_keys(np.frombuffer(words, "<u4"), np.unpackbits(np.frombuffer(common, "u1")).astype(bool), min_words)
+                     for words, common in zip(batch["words"], batch["common"])]
+            counts = [len(x) for x in found]
+            yield pd.DataFrame({"key": np.concatenate([np.zeros(0, "int64"), *found]), "doc": np.repeat(batch["doc"].values, counts),
+                                "part": np.repeat(batch["part"].values, counts)})
+
+    first = F.min(F.struct("doc", "part")).over(Window.partitionBy("key"))
+    return (suspects.select("doc", "part", "words", "common").mapInPandas(keys, "key long, doc long, part long")
+            .select("doc", "part", first.alias("first")).where("first.doc < doc")
+            .select("part", F.col("first.part").alias("source_part")).distinct())
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50, min_identity: float = 0.8, id_col: str = "doc_id",
@@ -180,43 +339,38 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, min_identity: float
     Returns a row per passage: ``doc_id, start, end`` (words from 0, the end excluded), ``source_doc_id,
     source_start, source_end`` (the same in a document with a smaller id), ``n_words`` and ``identity``, the
     share of matching words, at least ``min_identity``. A document without such a passage has no row.
-    Every seed leads to the first document that has it, so rows grow with the documents and not with
-    pairs of copies. NULL and empty texts have no passages, nor have rows without an id; rows that share an
+    Seeds, rows of seeds and runs of ``min_words`` words each lead to the first document that has them, so rows
+    grow with the documents and not with pairs of copies. NULL and empty texts have no passages, nor have rows without an id; rows that share an
     id are not compared with each other; other columns are not read; an empty table gives an empty result.
     """
     texts = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text"))
-    found = cut_lineage(_chained(_matches(texts)))
-
-    def excerpts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            starts, parts, last, words = [], [], None, None
-            for text, other in zip(batch.pop("text"), batch["other"]):
-                if text is not last:
-                    last, words = text, word_hashes(text)
-                start = max(0, int(other[0]) - MARGIN)
-                starts.append(start)
-                parts.append(words[start:int(other[-1]) + SEED_WORDS + MARGIN].tobytes())
-            yield batch.assign(source_from=starts, part=parts)
-
-    def aligned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    suspects = _suspects(texts, min_words)
+    first = F.min(F.struct("doc", "place")).over(Window.partitionBy("digest"))
+    copies = cut_lineage(suspects.select("part", "doc", "place", (F.length("words") / 4).cast("int").alias("n"), first.alias("first"))
+                         .where("first.doc < doc"))  # stretches that an earlier document has whole need no other partner
+    whole = copies.select("doc", F.col("place").alias("start"), (F.col("place") + F.col("n")).alias("end"), F.col("first.doc").alias("source_doc_id"),
+                          F.col("first.place").alias("source_start"), (F.col("first.place") + F.col("n")).alias("source_end"),
+                          F.col("n").alias("n_words"), F.lit(1.0).alias("identity")).withColumnRenamed("doc", "doc_id")
+    partners = cut_lineage(_partners(suspects.join(broadcast_if_small(copies.select("part")), "part", "left_anti"), min_words))
+
+    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         columns = [x.split()[0] for x in PASSAGE_SCHEMA.split(", ")]
         for batch in batches:
             rows = []
-            for doc, source, at, other, begin, part, text in batch.itertuples(index=False):
-                words, part = word_hashes(text), np.frombuffer(part, "<u4")
-                if at[-1] + SEED_WORDS > len(words) or other[-1] - begin + SEED_WORDS > len(part):
-                    continue  # a seed of another row with the same id
-                start, end, source_start, source_end, identity = align(words, part, np.asarray(at), np.asarray(other) - begin)
-                if end - start >= min_words and identity >= min_identity:
-                    rows.append((doc, start, end, source, source_start + begin, source_end + begin, end - start, identity))
+            for doc, place, words, source, source_place, source_words in batch.itertuples(index=False):
+                for start, end, source_start, source_end, identity in shared_passages(
+                        np.frombuffer(words, "<u4"), np.frombuffer(source_words, "<u4"), min_words, min_identity):
+                    rows.append((doc, start + place, end + place, source, source_start + source_place,
+                                 source_end + source_place, end - start, identity))
             yield pd.DataFrame(rows, columns=columns)
 
-    from_sources = (found.join(texts.withColumnRenamed("doc", "source"), "source")
-                    .select("doc", "source", "at", "other", "text")
-                    .mapInPandas(excerpts, "doc long, source long, at array<int>, other array<int>, source_from int, part binary"))
-    return (from_sources.join(texts, "doc").select("doc", "source", "at", "other", "source_from", "part", "text")
-            .mapInPandas(aligned, PASSAGE_SCHEMA).distinct())
+    stretches = suspects.select("part", "doc", "place", "words")
+    sources = suspects.select(F.col("part").alias("source_part"), F.col("doc").alias("source"),
+                              F.col("place").alias("source_place"), F.col("words").alias("source_words"))
+    return (partners.join(stretches, "part").join(sources, "source_part")
+            .select("doc", "place", "words", "source", "source_place", "source_words")
+            .mapInPandas(compared, PASSAGE_SCHEMA).union(whole).distinct())
 
 
 def without_words(text: str, spans: list[tuple[int, int]]) -> str:

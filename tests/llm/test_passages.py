@@ -42,6 +42,18 @@ def test_planted_passages_are_found(table):
     assert all(cut[i] == texts[i] for i in (1, 3, 4, 6)) and cut[2] == texts[2][:30]
 
 
+def found_in(table, texts):
+    """Start, end and source of the passages of each document."""
+    rows = repeated_passages(table([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")).collect()
+    return {i: sorted((r.start, r.end, r.source_doc_id) for r in rows if r.doc_id == i) for i in {r.doc_id for r in rows}}
+
+
+def test_passages_with_own_words_between_stay_apart(table):
+    a, b, long_a, long_b = words(60), words(60), words(300), words(300)
+    found = found_in(table, {1: a + words(70) + b, 2: a + words(80) + b, 3: long_a + words(60) + long_b, 4: long_a + words(60) + long_b})
+    assert found == {2: [(0, 60, 1), (140, 200, 1)], 4: [(0, 300, 3), (360, 660, 3)]}
+
+
 def test_words_are_cut_with_the_space_before_them():
     assert without_words("a b\n c  d e", [(1, 3)]) == "a  d e"
     assert without_words(" a b c", [(0, 2), (1, 2)]) == " c"
