@@ -313,7 +313,7 @@ def partner_keys(words: np.ndarray, common: np.ndarray, min_words: int) -> np.nd
     single = np.concatenate([[0], np.cumsum(np.bincount(places[~is_common], minlength=len(words) + WINDOW))])
     at = np.arange(len(runs))
     runs = runs[single[at + max(0, min_words - SEED_WORDS - WINDOW + 2)] <= single[at + WINDOW - 1]]
-    return np.unique(seeds).view("int64")
+    return np.unique(np.concatenate([seeds, pairs, runs])).view("int64")
 
 
 def _partners(suspects: DataFrame, min_words: int) -> DataFrame:

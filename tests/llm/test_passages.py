@@ -54,6 +54,14 @@ def test_passages_with_own_words_between_stay_apart(table):
     assert found == {2: [(0, 60, 1), (140, 200, 1)], 4: [(0, 300, 3), (360, 660, 3)]}
 
 
+def test_passage_of_phrases_known_from_other_documents(table):
+    phrases = [words(20) for _ in range(3)]
+    passage = sum(phrases, [])
+    texts = {1: phrases[0] + words(30), 2: phrases[1] + words(30), 3: phrases[2] + words(30), 4: passage[:40] + words(30), 5: passage[20:] + words(30),
+             6: words(30) + passage, 7: words(10) + passage + words(10)}
+    assert found_in(table, texts) == {7: [(10, 70, 6)]}
+
+
 def test_words_are_cut_with_the_space_before_them():
     assert without_words("a b\n c  d e", [(1, 3)]) == "a  d e"
     assert without_words(" a b c", [(0, 2), (1, 2)]) == " c"
