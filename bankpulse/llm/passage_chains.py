@@ -17,7 +17,7 @@ from ..functions.columns import broadcast_if_small
 from ..session import cut_lineage
 
 SEED_WORDS = 8
-WINDOW = 20      # of so many neighbouring seeds, the one with the least hash looks for other documents
+WINDOW = 5       # of so many neighbouring seeds, the one with the least hash looks for other documents
 GAP_COST = 0.1   # per word between two seeds of a chain, in either document
 MARGIN = 64      # words beside a chain into which it may be extended
 UNLIKE = 16      # a longer stretch of words without a counterpart, in either document, ends a passage

@@ -62,6 +62,17 @@ def test_passage_of_phrases_known_from_other_documents(table):
     assert found_in(table, texts) == {7: [(10, 70, 6)]}
 
 
+def test_changed_words_do_not_hide_a_passage(table):
+    texts = {}
+    for i in range(0, 80, 2):
+        texts[i] = words(60)
+        changed = RNG.sample(range(1, 59), 4)
+        texts[i + 1] = words(30) + [w if k not in changed else "other" for k, w in enumerate(texts[i])] + words(30)
+    found = found_in(table, texts)
+    assert set(found) == set(range(1, 80, 2))
+    assert all(passages[0][2] == i - 1 for i, passages in found.items())
+
+
 def test_words_are_cut_with_the_space_before_them():
     assert without_words("a b\n c  d e", [(1, 3)]) == "a  d e"
     assert without_words(" a b c", [(0, 2), (1, 2)]) == " c"
