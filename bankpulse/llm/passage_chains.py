@@ -211,7 +211,6 @@ def _equal_runs(words: np.ndarray, source: np.ndarray, n: int) -> np.ndarray:
         return np.zeros((0, 3), int)
     found = np.minimum(np.searchsorted(kept, hashes), len(kept) - 1)
     at = np.flatnonzero(kept[found] == hashes)
-    at = np.sort(at[np.unique(hashes[at], return_index=True)[1]])
     other = first[found[at]]
     starts = np.flatnonzero(np.concatenate([[True], (np.diff(at) != 1) | (np.diff(other) != 1)])) if len(at) else np.zeros(0, int)
     return np.stack([at[starts], other[starts], np.diff(np.append(starts, len(at))) + n - 1], axis=1)

@@ -73,6 +73,11 @@ def test_changed_words_do_not_hide_a_passage(table):
     assert all(passages[0][2] == i - 1 for i, passages in found.items())
 
 
+def test_every_occurrence_is_found(table):
+    shared = words(60)
+    assert found_in(table, {1: words(9) + shared, 2: shared + words(100) + shared + words(5)}) == {2: [(0, 60, 1), (160, 220, 1)]}
+
+
 def test_words_are_cut_with_the_space_before_them():
     assert without_words("a b\n c  d e", [(1, 3)]) == "a  d e"
     assert without_words(" a b c", [(0, 2), (1, 2)]) == " c"
