@@ -175,7 +175,8 @@ def main_text(html: str | None, template: set[int] = frozenset()) -> str:
 def host_templates(rows: DataFrame, least_share: float = 0.5, least_pages: int = 3, together: int = 30) -> DataFrame:
     """Marks of the texts that stay the same in most pages of a host: ``of, template``, for hosts that have any.
 
-    ``rows`` hold ``host, key, html``. A host's pages are dealt by a hash to groups of about ``together``, so that
+    ``rows`` hold ``host, key, html``, where ``key`` tells pages with different html apart: copies of a page count
+    once, as an article under several addresses is no template. A host's pages are dealt by a hash to groups of about ``together``, so that
     hosts of any size are spread over tasks; neighbours within a group are aligned, and the counts of all groups
     are added up.
     """
@@ -202,12 +203,12 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     and the like, which tags, classes and roles tell.
 
     Returns one row per input row: ``page_id, url, text`` and ``n_chars``. NULL and empty pages have an empty
-    text; pages without a URL form one host; repeated rows count once and get equal results; broken markup is read
+    text; pages without a URL form one host; pages with equal html count once per host and get equal results; broken markup is read
     as browsers do, roughly; other columns are not read; an empty table gives an empty result.
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col("url").cast("string"), r"^[^/?#]*//([^/?#]*)", 1)), F.lit(""))
     rows = pages.select("page_id", "url", F.col("html").cast("string").alias("html"), host.alias("host"),
-                        F.xxhash64("page_id", "url").alias("key"))
+                        F.xxhash64("html").alias("key"))
     templates = cut_lineage(host_templates(rows))
 
     @F.pandas_udf("string")

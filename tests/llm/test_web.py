@@ -43,6 +43,13 @@ def test_template_counts_all_pages_of_a_host(table):
     assert all(text[i] == f"story {i}" + (" Sale this week" if i < 30 else "") for i in range(200))
 
 
+def test_copies_of_an_article_are_no_template(table):
+    page = lambda i: f"<div><p>Our paper</p></div><div><p>story {i}</p></div>"
+    rows = [(i, f"http://copies.example.org/{i}", page(max(i, 6))) for i in range(12)]
+    text = {r.page_id: r.text for r in extract_pages(table(rows, "page_id long, url string, html string")).collect()}
+    assert text == {i: f"story {max(i, 6)}" for i in range(12)}
+
+
 @pytest.mark.parametrize("wide", [False, True])
 def test_members_of_zip_files(wide, monkeypatch):
     if wide:  # makes the writer use ZIP64 records for small files too
