@@ -31,12 +31,12 @@ class WordIds:
 
     The tokenizer lower-cases, and joins no characters across white space or between a letter and a mark.
     So a text's ids are those of its words in turn. A task keeps the words it has met; the table
-    is emptied when full.
+    is emptied when full. Texts that contain an added token, such as an end-of-text mark, are encoded whole.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content.lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
         self.letters = 0
         vocabulary = self.tokenizer.get_vocab()
@@ -46,6 +46,11 @@ class WordIds:
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
+    def _is_whole(self, text: str) -> bool:
+        """Whether a text can't be put together from its words."""
+        lower = text.lower()
+        return CASES.search(text) is not None or any(token in lower for token in self.added)
+
     def _learn(self, words: set[str]) -> None:
         """Encode new words. ASCII letters go straight to the model, as nothing else would change them.
 
@@ -72,7 +77,7 @@ class WordIds:
     def texts(self, texts: list[str | None]) -> Iterator[bytes]:
         for start in range(0, len(texts), TEXTS_AT_ONCE):
             some = [text or "" for text in texts[start:start + TEXTS_AT_ONCE]]
-            words = [None if CASES.search(t) else MARK_AFTER_LETTER.sub(r" \g<0>", t).lower().split() for t in some]
+            words = [None if self._is_whole(t) else MARK_AFTER_LETTER.sub(r" \g<0>", t).lower().split() for t in some]
             if self.letters >= LETTERS_KEPT:
                 self.forget()
             new = {w for w in set().union(*filter(None, words)) if w not in self.known}

@@ -74,7 +74,8 @@ def test_plan_uses_every_piece_once():
 def test_pieces_hold_the_tokens_and_fill_sequences(table, odd_documents):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
-    texts = ["Hello, World! it's me_, 3.14%", None, "", "ΑΣ. İx é́ 中文,ok", "a\x1cb c d", "Long text, " * 300, "don't (stop) a|b||c ½, x²."]
+    texts = ["Hello, World! it's me_, 3.14%", None, "", "ΑΣ. İx é́ 中文,ok", "a\x1cb c d", "Long text, " * 300, "don't (stop) a|b||c ½, x².",
+             "one<|endoftext|>two <|startoftext|> three", "<|ENDOFTEXT|> <|endoftext|"]
     rows = pack_documents(table(list(enumerate(texts)), "doc_id long, text string"), path, capacity=256).collect()
     for i, text in enumerate(texts):
         ids = np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [0], "<u4")
