@@ -223,6 +223,8 @@ def shared_passages(words: np.ndarray, source: np.ndarray, min_words: int, min_i
     phrases of the source apart. Chains of the matches are aligned and split where they are unlike. Equal runs of
     ``min_words`` that no aligned passage covers are passages by themselves.
     """
+    if np.isin(words, source).sum() < min_identity * min_words:
+        return []
     to = np.full(max(0, len(words) - SEED_WORDS + 1), -1)
     exact = _equal_runs(words, source, max(min_words, SEED_WORDS))
     for runs in (exact, _equal_runs(words, source, 3 * SEED_WORDS), _equal_runs(words, source, SEED_WORDS)):
@@ -241,6 +243,9 @@ def shared_passages(words: np.ndarray, source: np.ndarray, min_words: int, min_i
     for chain in [*linked, *alone[:, None].tolist()]:
         if len(chain) == 1 and covered[at[chain[0]]]:
             continue
+        near, far = (x[max(0, int(y[0]) - MARGIN):int(y[-1]) + SEED_WORDS + MARGIN] for x, y in ((words, at[chain]), (source, to[at[chain]])))
+        if np.isin(near, far).sum() < min_identity * min_words:
+            continue  # too few equal words in reach for any passage
         places, sources = align(words, source, at[chain], to[at[chain]])
         for a, b in like_parts(places, sources, min_words, min_identity):
             start, end = int(places[a]), int(places[b - 1]) + 1
