@@ -7,12 +7,12 @@ import os
 import re
 import struct
 import uuid
-import zlib
 from collections.abc import Iterator
 from typing import BinaryIO
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -26,7 +26,9 @@ MARK = b"WAVELET1"
 BLOCK = 1 << 16       # bits of a plane that are compressed together
 MOST_TASKS = 50_000   # more tasks than this would burden Spark's driver; each then writes several files
 SPACE_BETWEEN = re.compile(r"\s (?!\S)")
-LETTERS_KEPT = 4_000_000  # about 100 MB of a worker's memory
+# letters, digits, marks but apostrophes, and single line ends: the split pattern never joins or cuts these
+WHOLE_PARTS = re.compile(r" ?(?:[A-Za-zÀ-ÖØ-öø-ſ]+|[0-9]+|[!-&(-/:-@\[-`{-~]+)|\n(?!\n)")
+LETTERS_KEPT = 6_000_000  # about 200 MB of a worker's memory
 
 
 class ByteLevelIds:
@@ -41,45 +43,48 @@ class ByteLevelIds:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        vocabulary = self.tokenizer.get_vocab()
-        self.starts = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.starts[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
-        self.bits = int(len(self.starts) - 1).bit_length()
+        self.bits = max(self.tokenizer.get_vocab().values()).bit_length()
+        # the character that stands for each byte in the vocabulary
+        shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b and b != 173]
+        self.characters = {b: 256 + at for at, b in enumerate(b for b in range(256) if b not in shown)}
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}  # words that follow a space
+        self.parts: dict[str, bytes] = {}  # parts of words, with their space
         self.letters = 0
 
-    def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+    def _encode(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words, which follow a space, together; a token that begins with a space begins a word."""
+    def _part(self, part: str) -> bytes:
+        """Ids of a part that the split pattern leaves whole, straight from the model."""
+        ids = [token.id for token in self.tokenizer.model.tokenize(part.encode().decode("latin-1").translate(self.characters))]
+        self.parts[part] = packed = struct.pack(f"<{len(ids)}I", *ids)
+        return packed
+
+    def _learn(self, words: set[str]) -> None:
         self.letters += sum(map(len, words))
-        plain = [word for word in words if word.split() == [word]]
-        ids = self._encode("".join(f" {word}" for word in plain))
-        starts = np.flatnonzero(self.starts[ids])
-        if len(starts) == len(plain):
-            packed, ends = ids.tobytes(), np.append(starts[1:], len(ids))
-            self.known.update(zip(plain, (packed[4 * a:4 * b] for a, b in zip(starts.tolist(), ends.tolist()))))
         for word in words:
-            if word not in self.known:
-                self.known[word] = self._encode(f" {word}").tobytes()
+            spaced = " " + word
+            parts = WHOLE_PARTS.findall(spaced)
+            if parts == [spaced]:
+                self.known[word] = self._part(spaced)
+            elif len("".join(parts)) == len(spaced):
+                self.known[word] = b"".join([self.parts.get(part) or self._part(part) for part in parts])
+            else:
+                self.known[word] = self._encode(spaced)
 
     def texts(self, texts: list[str]) -> Iterator[np.ndarray]:
         for start in range(0, len(texts), 200):
             some = texts[start:start + 200]
-            parts = [None if SPACE_BETWEEN.search(t) or any(token in t for token in self.added) else t.split(" ") for t in some]
+            words = [None if SPACE_BETWEEN.search(t) or any(token in t for token in self.added) else t.split(" ") for t in some]
             if self.letters > LETTERS_KEPT:
                 self.forget()
-            self._learn([word for word in set().union(*(p[1:] for p in parts if p)) if word not in self.known])
-            for text, found in zip(some, parts):
-                if found is None:
-                    yield self._encode(text)
-                else:
-                    first = self._encode(found[0]).tobytes()
-                    yield np.frombuffer(first + b"".join(map(self.known.__getitem__, found[1:])), "<u4")
+            self._learn(set().union(*(found[1:] for found in words if found)).difference(self.known))
+            for text, found in zip(some, words):
+                ids = self._encode(text) if found is None else self._encode(found[0]) + b"".join(map(self.known.__getitem__, found[1:]))
+                yield np.frombuffer(ids, "<u4")
 
 
 def write_shard(file: BinaryIO, ids: np.ndarray, ends: np.ndarray, doc_ids: list[int | None], bits: int) -> None:
@@ -89,20 +94,24 @@ def write_shard(file: BinaryIO, ids: np.ndarray, ends: np.ndarray, doc_ids: list
     Each plane is cut into blocks that are compressed by themselves; a directory holds the set bits
     before each block and the blocks' places.
     """
-    blocks = len(ids) // BLOCK + 1
-    zeros, before, data = [], np.zeros((bits, blocks), "<u8"), []
+    compress = zstandard.ZstdCompressor(level=1).compress
+    zeros, before, data = [], [], []
     ids = ids.astype("<u2" if bits <= 16 else "<u4")
-    for plane in range(bits):
-        ones = (ids >> (bits - 1 - plane) & 1).astype(bool)
-        zeros.append(len(ids) - np.count_nonzero(ones))
-        counts = np.add.reduceat(np.append(ones, False), np.arange(0, len(ids) + 1, BLOCK), dtype="int64")
-        before[plane, 1:] = np.cumsum(counts)[:-1]
-        packed = np.packbits(ones).tobytes()
-        data += [zlib.compress(packed[at * BLOCK // 8:(at + 1) * BLOCK // 8], 1) for at in range(blocks)]
-        ids = np.concatenate([ids[~ones], ids[ones]])
+    for shift in reversed(range(bits)):
+        low, high, seen = [], [], 0
+        for start in range(0, len(ids) + 1, BLOCK):
+            part = ids[start:start + BLOCK]
+            ones = (part >> shift & 1).astype(bool)
+            data.append(compress(np.packbits(ones).tobytes()))
+            before.append(seen)
+            low.append(part[np.flatnonzero(~ones)])
+            high.append(part[np.flatnonzero(ones)])
+            seen += len(high[-1])
+        zeros.append(len(ids) - seen)
+        ids = np.concatenate(low + high)
     known = np.array([i is not None for i in doc_ids], "u1")
     file.write(HEAD.pack(MARK, len(ids), len(ends), bits, BLOCK))
-    for part in (np.array(zeros, "<u8"), before, np.cumsum([len(x) for x in data]).astype("<u8"), ends.astype("<u8"),
+    for part in (np.array(zeros, "<u8"), np.array(before, "<u8"), np.cumsum([len(x) for x in data]).astype("<u8"), ends.astype("<u8"),
                  np.array([i or 0 for i in doc_ids], "<i8"), known):
         file.write(part.tobytes())
     for part in data:
@@ -132,20 +141,20 @@ class WaveletShard:
         self.data_start = file.tell()
         self._ones_in = functools.lru_cache(maxsize=256)(self._read_ones)
 
-    def _plane(self, plane: int) -> np.ndarray:
-        """All bits of a plane."""
-        blocks = self.before.shape[1]
-        places = self.data_ends[plane * blocks:(plane + 1) * blocks + 1]
-        self.file.seek(self.data_start + int(places[0]))
-        data, at = self.file.read(int(places[-1] - places[0])), places - places[0]
-        packed = b"".join(zlib.decompress(data[a:b]) for a, b in zip(at[:-1].tolist(), at[1:].tolist()))
-        return np.unpackbits(np.frombuffer(packed, "u1"), count=self.length).astype(bool)
+    def _blocks(self, plane: int) -> Iterator[np.ndarray]:
+        """All bits of a plane, block by block."""
+        blocks, unpack = self.before.shape[1], zstandard.ZstdDecompressor().decompress
+        places = self.data_ends[plane * blocks:(plane + 1) * blocks + 1].tolist()
+        self.file.seek(self.data_start + places[0])
+        for number, (start, end) in enumerate(zip(places, places[1:])):
+            packed = np.frombuffer(unpack(self.file.read(end - start)), "u1")
+            yield np.unpackbits(packed, count=min(self.block, self.length - number * self.block)).astype(bool)
 
     def _read_ones(self, plane: int, block: int) -> np.ndarray:
         """Set bits of a block before each of its positions."""
         start, end = self.data_ends[plane * self.before.shape[1] + block:][:2].tolist()
         self.file.seek(self.data_start + start)
-        bits = np.unpackbits(np.frombuffer(zlib.decompress(self.file.read(end - start)), "u1"))
+        bits = np.unpackbits(np.frombuffer(zstandard.decompress(self.file.read(end - start)), "u1"))
         return np.append(0, np.cumsum(bits, dtype="uint32")).astype("uint32")
 
     def _ones(self, plane: int, at: np.ndarray) -> np.ndarray:
@@ -204,14 +213,17 @@ class WaveletShard:
         """All ids in order: the sorts are undone from the lowest bit up."""
         ids = np.zeros(self.length, "<u4")
         for plane in reversed(range(self.bits)):
-            ones, earlier = self._plane(plane), np.empty_like(ids)
-            earlier[~ones] = ids[:self.zeros[plane]]
-            earlier[ones] = ids[self.zeros[plane]:] | 1 << (self.bits - 1 - plane)
-            ids = earlier
+            parts, low, high = [], 0, self.zeros[plane]
+            for ones in self._blocks(plane):
+                part, set_bits = np.empty(len(ones), "<u4"), np.flatnonzero(ones)
+                part[np.flatnonzero(~ones)] = ids[low:(low := low + len(ones) - len(set_bits))]
+                part[set_bits] = ids[high:(high := high + len(set_bits))] | 1 << (self.bits - 1 - plane)
+                parts.append(part)
+            ids = np.concatenate(parts)
         return ids
 
 
-def write_shards(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, task_bytes: int = 8 << 20,
+def write_shards(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, task_bytes: int = 32 << 20,
                  shard_ids: int = 1 << 24, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode whole texts, end each with ``end_id``, and write the ids in order of ``doc_id`` under ``folder``.
 
