@@ -4,34 +4,31 @@ A batch holds new (or late, or repeated) rows of any of the four money tables. M
 
 1. stores the batch's rows in the landing area, laid out by month; a batch that is already there is not
    stored again;
-2. recomputes the (user, month) keys that the batch touches from the landed rows of these months, with
-   the same operators as the full build;
-3. finds the users whose activation month moves because the batch brings an earlier first card
-   transaction, and renews the tenure in their other ledger rows;
-4. upserts all these rows into the ledger by (user_id, month), then the moved activations by user;
-5. records the batch id in the commit log.
-
-So a batch reads the landed rows of its own months only, and writes what it changes. ``merge_pending``
-applies, in order, every batch not yet in the commit log: a stopped run resumes after its last committed
-batch, and a batch that failed before its commit is applied again, which changes nothing.
-
-Users and the event log are reference tables read whole, once per store: activation needs the user to have
-onboarding events, as in the full build, and the channel comes from the users table.
+2. recomputes the months that the batch touches from their landed rows, with the same operators as the
+   full build, and writes them in place of the earlier ones;
+3. enters the batch in the log of finished batches, from which moment its months count.
+
+So a batch reads and writes its own months only. A user's activation month is that of their first card
+transaction and follows from the ledger itself. Tenure is taken from it whenever the ledger is read, so a
+late transaction that moves an activation moves the tenure in all months of that user, and none is rewritten.
+
+``merge_pending`` applies, in order, every batch not yet in the log: a stopped run resumes after its last
+finished batch, and a batch that was stopped is applied again, which changes nothing.
+
+Users and the event log are reference tables read whole: activation needs the user to have onboarding
+events, as in the full build, and the channel comes from the users table.
 """
 
 from __future__ import annotations
 
-from functools import cached_property, reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from ..functions.columns import month_start
 from ..operators import ledger
-from ..session import cut_lineage
 from ..sources.tables import SCHEMAS
-from .upsert import entries, is_complete, read_table, upsert
+from .months import MonthlyTables, exists, in_months, months_of
 
 MONEY_TABLES = {
     "card_transactions": "txn_ts",
@@ -39,107 +36,61 @@ MONEY_TABLES = {
     "subscriptions": "month",
     "incentive_payouts": "payout_ts",
 }
-LEDGER_KEY = ["user_id", "month"]
+MEASURES_SCHEMA = ("user_id long, n_card_txns long, card_spend_eur double, fx_spend_eur double, n_topups long, "
+                   "topup_volume_eur double, subscription_eur double, bonus_cost_eur double, plan string, month date")
 LANDED_MONTH = "landed_month"
 
 
 class LedgerStore:
-    """Landing rows, the ledger, per-user activation and the commit log under one root folder."""
+    """Landed rows and the ledger's months under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str, users: DataFrame, events: DataFrame,
                  rates: ledger.Rates = ledger.DEFAULT_RATES):
         self.spark, self.root, self.rates = spark, root.rstrip("/"), rates
-        self.users = users.select("user_id", "channel")
-        self.events = events
-        self.ledger_path, self.activation_path = f"{self.root}/ledger", f"{self.root}/activation"
-
-    @cached_property
-    def onboarded(self) -> DataFrame:
-        return cut_lineage(self.events.select("user_id").distinct())
+        self.users, self.events = users, events
+        self.tables = MonthlyTables(spark, f"{self.root}/ledger")
 
     def landing(self, table: str, months: list) -> DataFrame:
         """Landed rows of ``months``; the folders of other months are not read."""
         path = f"{self.root}/landing/{table}"
         schema = StructType([*SCHEMAS[table].fields, StructField(LANDED_MONTH, DateType())])
-        if not entries(self.spark, path):
+        if not exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
-        wanted = F.col(LANDED_MONTH).isin([m for m in months if m is not None])
         rows = self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-        return rows.where(wanted | F.col(LANDED_MONTH).isNull() if None in months else wanted)
-
-    def committed(self) -> set[str]:
-        path = f"{self.root}/commits"
-        if not entries(self.spark, path):
-            return set()
-        # One row per merged batch: bounded by the number of batches, not by the data.
-        return {r[0] for r in self.spark.read.parquet(path).select("batch_id").collect()}
+        return rows.where(in_months(F.col(LANDED_MONTH), months))
 
     def _land(self, batch_id: str, frames: dict[str, DataFrame]) -> None:
         """Store the rows; those left by a write that was stopped may stay, since copies count once."""
         for table, df in frames.items():
             path = f"{self.root}/landing/{table}/batch_id={batch_id}"
-            if not is_complete(self.spark, path):
+            if not exists(self.spark, f"{path}/_SUCCESS"):
                 rows = df.select(*SCHEMAS[table].fieldNames()).withColumn(LANDED_MONTH, month_start(F.col(MONEY_TABLES[table])))
                 rows.hint("rebalance", LANDED_MONTH).write.mode("append").partitionBy(LANDED_MONTH).parquet(path)
 
-    def _commit(self, batch_id: str) -> None:
-        (self.spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("append")
-         .parquet(f"{self.root}/commits"))
-
-    def _activation(self, touched: DataFrame, cards: DataFrame) -> DataFrame:
-        """``user_id, activation_month, before`` of the touched users; ``before`` is the stored month."""
-        stored = read_table(self.spark, self.activation_path, ["user_id"])
-        if stored is None:
-            stored = self.spark.createDataFrame([], "user_id bigint, activation_month date")
-        first = (cards.join(self.onboarded, "user_id", "left_semi")
-                 .groupBy("user_id").agg(month_start(F.min("txn_ts")).alias("first")))
-        return (touched.select("user_id").distinct().join(stored.withColumnRenamed("activation_month", "before"), "user_id", "left")
-                .join(first, "user_id", "left").select("user_id", F.least("before", "first").alias("activation_month"), "before"))
-
     def merge(self, batch_id: str, frames: dict[str, DataFrame]) -> None:
         """Merge one batch (a dict of money-table name to rows) into the ledger."""
         self._land(batch_id, frames)
-        touched = cut_lineage(reduce(DataFrame.unionByName, [
-            df.select("user_id", month_start(F.col(MONEY_TABLES[t])).alias("month")) for t, df in frames.items()]).distinct())
-        # At most one value per calendar month.
-        months = [r[0] for r in touched.select("month").distinct().collect()]
-
-        def of_touched(table: str) -> DataFrame:
-            rows, key = self.landing(table, months).alias("rows"), touched.alias("key")
-            rows = rows.join(key, F.col("rows.user_id").eqNullSafe(F.col("key.user_id"))
-                             & F.col(f"rows.{LANDED_MONTH}").eqNullSafe(F.col("key.month")), "left_semi").drop(LANDED_MONTH)
-            return rows if table == "card_transactions" else rows.dropDuplicates()
-
-        cards = frames.get("card_transactions", self.spark.createDataFrame([], SCHEMAS["card_transactions"]))
-        activation = cut_lineage(self._activation(touched, cards))
-        moved = activation.where(~F.col("activation_month").eqNullSafe(F.col("before"))).select("user_id", "activation_month")
-        any_moved = not moved.isEmpty()
-
-        rows = ledger.activity_ledger(*[of_touched(t) for t in MONEY_TABLES])
-        stored = read_table(self.spark, self.ledger_path, LEDGER_KEY) if any_moved else None
-        if stored is not None:
-            others = stored.join(moved, "user_id", "left_semi").join(touched, LEDGER_KEY, "left_anti")
-            rows = rows.unionByName(others.select(*rows.columns))
-        profile = self.users.join(activation, "user_id")
-        out = ledger.contribution_margin(ledger.with_tenure(rows, profile), self.rates).select(*ledger.LEDGER_COLUMNS)
-        upsert(out, self.ledger_path, LEDGER_KEY)
-        if any_moved:
-            upsert(moved, self.activation_path, ["user_id"])
-        self._commit(batch_id)
+        months = list({m for t, df in frames.items() for m in months_of(df.select(month_start(F.col(MONEY_TABLES[t])).alias("month")))})
+        landed = [self.landing(t, months).drop(LANDED_MONTH) for t in MONEY_TABLES]  # cards are counted once by their id
+        rows = ledger.activity_ledger(landed[0], *[rows.dropDuplicates() for rows in landed[1:]])
+        self.tables.start()
+        self.tables.write("ledger", rows, months)
+        self.tables.finish(batch_id)
 
     def merge_pending(self, batches: dict[str, dict[str, DataFrame]]) -> list[str]:
-        """Merge, in batch-id order, every batch not yet committed; returns the ids merged now."""
-        done = self.committed()
-        merged = []
-        for batch_id in sorted(batches):
-            if batch_id in done:
-                continue
+        """Merge, in batch-id order, every batch not yet finished; returns the ids merged now."""
+        merged = sorted(set(batches) - self.tables.finished())
+        for batch_id in merged:
             self.merge(batch_id, batches[batch_id])
-            merged.append(batch_id)
         return merged
 
     def table(self) -> DataFrame:
-        return read_table(self.spark, self.ledger_path, LEDGER_KEY).select(*ledger.LEDGER_COLUMNS)
+        """The whole ledger with tenure, revenue and margin."""
+        rows = self.tables.read("ledger", MEASURES_SCHEMA)
+        first = rows.where("n_card_txns > 0").groupBy("user_id").agg(F.min("month").alias("activation_month"))
+        onboarded = first.join(self.events.select("user_id"), "user_id", "left_semi")
+        profile = self.users.select("user_id", "channel").join(onboarded, "user_id", "left")
+        return ledger.contribution_margin(ledger.with_tenure(rows, profile), self.rates).select(*ledger.LEDGER_COLUMNS)
 
 
 def read_batches(spark: SparkSession, batch_root: str, batch_ids: list[str]) -> dict[str, dict[str, DataFrame]]:
@@ -149,7 +100,7 @@ def read_batches(spark: SparkSession, batch_root: str, batch_ids: list[str]) ->
         frames = {}
         for t in MONEY_TABLES:
             path = f"{batch_root.rstrip('/')}/{t}/batch={b}"
-            if entries(spark, path):
+            if exists(spark, path):
                 frames[t] = spark.read.schema(SCHEMAS[t]).parquet(path)
         out[b] = frames
     return out

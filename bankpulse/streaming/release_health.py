@@ -1,15 +1,16 @@
 """Identity-check approvals per app release, kept current while events arrive, so a faulty build shows early.
 
 The event log is read as a stream. A decision counts once, however late or often its event arrives: ids seen are
-kept in the stream's state, without a watermark. Each micro-batch upserts its counts under its own number and its
-decisions without a known release under their event ids, so a micro-batch replayed after a stop changes nothing.
-``release_health`` adds the counts up and compares every release with the one before it.
+kept in the stream's state, without a watermark. Spark's file sink appends the decisions to a table, parted into those
+with a known release and those without, and notes which files belong to finished micro-batches; a replayed one
+adds nothing. ``release_health`` counts the decisions and compares every release with the one before it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
 from ..functions.columns import broadcast_if_small
@@ -17,10 +18,9 @@ from ..functions.stats import binomial_loglik
 from ..operators.changepoint import join_segments
 from ..session import cut_lineage
 from ..sources.tables import SCHEMAS
-from .milestones import ROCKSDB_PROVIDER
-from .upsert import read_table, upsert
 
-COUNT_KEY = ["batch", "platform", "version", "doc_type"]
+# State kept on the executors' disks and saved to the checkpoint, so it may be far larger than their memory.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 RELEASE = ["platform", "version", "doc_type"]
 
 
@@ -46,9 +46,9 @@ def release_health(counts: DataFrame, releases: DataFrame, threshold: float = 25
 
 def run_release_health(spark: SparkSession, source_dir: str, users: DataFrame, releases: DataFrame, root: str,
                        files_per_batch: int | None = None) -> DataFrame:
-    """Count every event file now in ``source_dir`` that was not counted yet, and return the current health table.
+    """Take in every event file now in ``source_dir`` that was not read yet, and return the current health table.
 
-    Progress and tables are kept under ``root``; decisions without a known release are in ``root/unknown``.
+    Progress and decisions are kept under ``root``; ``unknown_releases`` gives the decisions without a known release.
     """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     reader = spark.readStream.schema(SCHEMAS["funnel_events"])
@@ -57,19 +57,21 @@ def run_release_health(spark: SparkSession, source_dir: str, users: DataFrame, r
     known = broadcast_if_small(releases.select("platform", F.col("version").alias("app_version"), F.lit(True).alias("known")).distinct())
     decisions = (reader.parquet(source_dir).where(F.col("event_type").isin("kyc_approved", "kyc_rejected"))
                  .join(users.select("user_id", F.col("device").alias("platform")), "user_id")
-                 .join(known, ["platform", "app_version"], "left").dropDuplicates(["event_id"]))
+                 .join(known, ["platform", "app_version"], "left").dropDuplicates(["event_id"])
+                 .withColumn("known", F.coalesce("known", F.lit(False))))
+    query = (decisions.writeStream.outputMode("append").format("parquet").partitionBy("known").trigger(availableNow=True)
+             .option("path", f"{root}/decisions").option("checkpointLocation", f"{root}/checkpoint").queryName("release_health").start())
+    query.awaitTermination()
+    rows = _decisions(spark, root).where("known")
+    return release_health(rows.groupBy("platform", F.col("app_version").alias("version"), "doc_type")
+                          .agg(F.count("*").alias("n_decisions"), F.count_if(F.col("event_type") == "kyc_approved").alias("n_approved")), releases)
 
-    def count(batch: DataFrame, number: int) -> None:
-        rows = cut_lineage(batch)
-        counts = (rows.where("known").groupBy("platform", F.col("app_version").alias("version"), "doc_type")
-                  .agg(F.count("*").alias("n_decisions"), F.count_if(F.col("event_type") == "kyc_approved").alias("n_approved")))
-        upsert(rows.where("known is null").drop("known"), f"{root}/unknown", ["event_id"])
-        upsert(counts.withColumn("batch", F.lit(number).cast("long")), f"{root}/counts", COUNT_KEY)
 
-    query = (decisions.writeStream.outputMode("append").foreachBatch(count).trigger(availableNow=True)
-             .option("checkpointLocation", f"{root}/checkpoint").queryName("release_health").start())
-    query.awaitTermination()
-    counts = read_table(spark, f"{root}/counts", COUNT_KEY)
-    if counts is None:
-        counts = spark.createDataFrame([], "platform string, version string, doc_type string, n_decisions long, n_approved long")
-    return release_health(counts, releases)
+def _decisions(spark: SparkSession, root: str) -> DataFrame:
+    schema = StructType([*SCHEMAS["funnel_events"].fields]).add("platform", "string").add("known", "boolean")
+    return spark.read.schema(schema).parquet(f"{root}/decisions")
+
+
+def unknown_releases(spark: SparkSession, root: str) -> DataFrame:
+    """Decisions whose app version is in no release of the user's platform."""
+    return _decisions(spark, root).where("not known").drop("known")

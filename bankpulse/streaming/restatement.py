@@ -1,77 +1,89 @@
 """Monthly ledger figures restated by batches of card corrections, cancellations and late transactions.
 
-Three tables are kept: the card transactions as they stand, the ledger's user-months, and every month's figures as
-they stood after each batch. A batch changes the user-months that its transactions leave or enter, which are computed
-anew from the transactions as they then stand. Figures are written last and mark the batch as finished, so a
-stopped run goes on after its last finished batch, and a finished batch is not applied again.
+Kept by month are the money tables, with the card transactions as they stand, and the ledger's user-months. A batch
+changes the months that its transactions leave or enter: these are read, corrected and written anew, and so are
+their ledger rows. The figures of all months are written with every batch. A batch counts as a whole once it is
+finished, so a stopped run goes on after its last finished batch, and a finished batch is not applied again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import month_start
 from ..operators import ledger
 from ..session import cut_lineage, shared_dir
 from ..sources.tables import SCHEMAS, read_table as read_source
-from .ledger_merge import LEDGER_KEY, MONEY_TABLES
-from .upsert import read_table, upsert
+from .ledger_merge import MONEY_TABLES
+from .months import MonthlyTables, in_months, months_of
 
-CARD_COLUMNS = [*SCHEMAS["card_transactions"].fieldNames(), "is_cancelled"]
 FIGURES = ["n_card_txns", "card_spend_eur", "revenue_eur", "contribution_margin_eur"]
+FIGURES_SCHEMA = ("batch_no long, active_users long, n_card_txns long, card_spend_eur double, revenue_eur double, "
+                  "contribution_margin_eur double, month date")
+INITIAL = "initial load"
 
 
-def _of(rows: DataFrame, time: str, keys: DataFrame | None) -> DataFrame:
-    """The rows whose user and month are among ``keys``; all rows without keys."""
-    if keys is None:
-        return rows
-    same: Column = F.col("r.user_id").eqNullSafe(F.col("k.user_id")) & month_start(F.col(f"r.{time}")).eqNullSafe(F.col("k.month"))
-    return rows.alias("r").join(keys.alias("k"), same, "left_semi")
+def _by_month(rows: DataFrame, table: str) -> DataFrame:
+    """The table's own columns and the month its rows belong to; subscriptions are dated by month anyway."""
+    return rows.select(*SCHEMAS[table].fieldNames()).withColumn("month", month_start(MONEY_TABLES[table]))
 
 
 class RestatedLedger:
     """The tables under ``root``; ``money`` holds the four money tables by name."""
 
     def __init__(self, spark: SparkSession, root: str, money: dict[str, DataFrame], rates: ledger.Rates = ledger.DEFAULT_RATES):
-        self.spark, self.money, self.rates = spark, money, rates
-        self.cards_path, self.ledger_path, self.figures_path = (f"{root}/{x}" for x in ("cards", "ledger", "figures"))
-
-    def figures(self) -> DataFrame | None:
-        """Per batch (NULL for the initial load) and month: the figures as they stood after that batch."""
-        return read_table(self.spark, self.figures_path, ["batch_no", "month"])
-
-    def _finish(self, batch_no: int | None, changed: DataFrame, cards: DataFrame, keys: DataFrame | None) -> None:
-        """Renew the ledger rows of ``keys`` from ``cards``, store the ``changed`` transactions, write the figures."""
-        tables = self.money | {"card_transactions": cards.where(~F.coalesce("is_cancelled", F.lit(False)))}
-        rows = ledger.activity_ledger(*[_of(tables[t], time, keys) for t, time in MONEY_TABLES.items()]).withColumn("exists", F.lit(True))
-        if keys is not None:  # user-months that lost their last row stay in the table, marked as gone
-            rows = rows.unionByName(keys.withColumn("exists", F.lit(False)), allowMissingColumns=True).groupBy(*LEDGER_KEY).agg(
-                *[F.max(c).alias(c) for c in rows.columns if c not in LEDGER_KEY])
-        upsert(rows, self.ledger_path, LEDGER_KEY)
-        upsert(changed, self.cards_path, ["txn_id"])
-        now = read_table(self.spark, self.ledger_path, LEDGER_KEY).where("exists").withColumn("is_active", F.expr("n_card_txns > 0 or n_topups > 0"))
-        figures = ledger.contribution_margin(now, self.rates).groupBy("month").agg(
-            F.count_if("is_active").alias("active_users"), *[F.sum(c).alias(c) for c in FIGURES])
-        upsert(figures.select(F.lit(batch_no).cast("long").alias("batch_no"), "*"), self.figures_path, ["batch_no", "month"])
+        self.spark, self.money, self.rates, self.tables = spark, money, rates, MonthlyTables(spark, root)
+
+    def _stored(self, table: str, months: list | None = None) -> DataFrame:
+        columns = {f.name: f.dataType.simpleString() for f in SCHEMAS[table].fields} | {"month": "date"}
+        return self.tables.read(table, ", ".join(f"{name} {kind}" for name, kind in columns.items()), months)
+
+    def _finish(self, batch_no: int | None, cards: DataFrame, others: list[DataFrame], months: list) -> None:
+        """Store the transactions of ``months``, and the ledger rows and figures that follow from them."""
+        cards = self.tables.write("card_transactions", cards, months)
+        rows = self.tables.write("ledger", ledger.activity_ledger(cards, *others), months)
+        rows = rows.withColumn("is_active", F.expr("n_card_txns > 0 or n_topups > 0"))
+        figures = (ledger.contribution_margin(rows, self.rates).groupBy("month")
+                   .agg(F.count_if("is_active").alias("active_users"), *[F.sum(c).alias(c) for c in FIGURES]))
+        for before in self.tables.versions("figures", FIGURES_SCHEMA)[-1:]:
+            figures = figures.unionByName(before.where(~in_months(F.col("month"), months)).drop("batch_no"))
+        self.tables.write("figures", figures.select(F.lit(batch_no).cast("long").alias("batch_no"), "*"), None)
+        self.tables.finish(INITIAL if batch_no is None else str(batch_no))
+
+    def _load(self) -> None:
+        """Store the money tables by month, and the figures before any change."""
+        self.tables.start()
+        rows = {t: _by_month(self.money[t], t) for t in MONEY_TABLES}
+        months = list(set().union(*(months_of(df) for df in rows.values())))
+        others = [self.tables.write(t, df, months) for t, df in rows.items() if t != "card_transactions"]
+        self._finish(None, ledger.dedupe_transactions(rows["card_transactions"]), others, months)
 
     def apply(self, changes: DataFrame) -> None:
         """Load the money tables, then apply every batch of ``changes`` in order; what is finished is left out."""
-        figures = self.figures()
-        # One value per batch.
-        done = set() if figures is None else {r[0] for r in figures.select("batch_no").distinct().collect()}
-        if None not in done:
-            cards = ledger.dedupe_transactions(self.money["card_transactions"]).withColumn("is_cancelled", F.lit(False)).select(*CARD_COLUMNS)
-            self._finish(None, cards, cards, None)
+        done = self.tables.finished()
+        if INITIAL not in done:
+            self._load()
         for batch_no in sorted(r[0] for r in changes.select("batch_no").distinct().collect() if r[0] is not None):
-            if batch_no in done:
+            if str(batch_no) in done:
                 continue
-            last = changes.where(F.col("batch_no") == batch_no).groupBy("txn_id").agg(F.max_by(F.struct(*CARD_COLUMNS), "change_id").alias("c"))
-            new = cut_lineage(last.select("c.*"))
-            cards = read_table(self.spark, self.cards_path, ["txn_id"])
-            old = cards.join(new.select("txn_id"), "txn_id", "left_semi").select(*CARD_COLUMNS)
-            keys = cut_lineage(old.unionByName(new).select("user_id", month_start("txn_ts").alias("month")).distinct())
-            self._finish(batch_no, new, cards.join(new.select("txn_id"), "txn_id", "left_anti").select(*CARD_COLUMNS).unionByName(new), keys)
+            self.tables.start()
+            columns = F.struct(*SCHEMAS["card_transactions"].fieldNames(), "is_cancelled")
+            last = changes.where(F.col("batch_no") == batch_no).groupBy("txn_id").agg(F.max_by(columns, "change_id").alias("c")).select("c.*")
+            new = cut_lineage(last.withColumn("month", month_start("txn_ts")))
+            # Only ids are read of all months, to find those that the changed transactions leave.
+            left = self._stored("card_transactions").select("txn_id", "month").join(new.select("txn_id"), "txn_id", "left_semi")
+            months = months_of(left.unionByName(new.select("txn_id", "month")))
+            kept = self._stored("card_transactions", months).join(new.select("txn_id"), "txn_id", "left_anti")
+            cards = kept.unionByName(new.where("not coalesce(is_cancelled, false)").drop("is_cancelled"))
+            self._finish(batch_no, cards, [self._stored(t, months) for t in MONEY_TABLES if t != "card_transactions"], months)
+
+    def figures(self) -> DataFrame:
+        """Per batch (NULL for the initial load) and month: the figures as they stood after that batch."""
+        first, *later = self.tables.versions("figures", FIGURES_SCHEMA)
+        for version in later:
+            first = first.unionByName(version)
+        return first.select("batch_no", "month", "active_users", *FIGURES)
 
 
 def ledger_restatement_job(spark: SparkSession, source_dir: str, table_dir: str | None = None) -> DataFrame:
@@ -79,7 +91,7 @@ def ledger_restatement_job(spark: SparkSession, source_dir: str, table_dir: str
     table = lambda name: read_source(spark, source_dir, name, SCHEMAS[name])
     store = RestatedLedger(spark, table_dir or shared_dir(spark, "restatement"), {t: table(t) for t in MONEY_TABLES})
     store.apply(table("card_changes"))
-    return store.figures().select("batch_no", "month", "active_users", *FIGURES)
+    return store.figures()
 
 
 LEDGER_RESTATEMENT_SQL = """WITH b AS (SELECT DISTINCT batch_no FROM card_changes UNION ALL SELECT NULL),

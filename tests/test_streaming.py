@@ -15,9 +15,8 @@ from bankpulse.sources.tables import SCHEMAS
 from bankpulse.streaming import ledger_merge
 from bankpulse.streaming.ledger_merge import LedgerStore
 from bankpulse.streaming.milestones import MILESTONE_COLUMNS, run_milestones
-from bankpulse.streaming.release_health import run_release_health
+from bankpulse.streaming.release_health import run_release_health, unknown_releases
 from bankpulse.streaming.restatement import RestatedLedger
-from bankpulse.streaming.upsert import read_table
 
 T = dt.datetime
 
@@ -69,7 +68,7 @@ def test_ledger_merge_moves_activation_and_ignores_replay(spark):
     assert [months[m]["months_since_activation"] for m in sorted(months)] == [0, 1, 2, 3]
     assert months[dt.date(2025, 3, 1)]["n_card_txns"] == 1 and months[dt.date(2025, 3, 1)]["card_spend_eur"] == 10.0
     assert months[dt.date(2025, 2, 1)]["n_topups"] == 1 and months[dt.date(2025, 2, 1)]["is_active"]
-    assert store.committed() == {"0001", "0002"}
+    assert store.tables.finished() == {"0001", "0002"}
 
 
 def test_batch_reads_only_its_own_months(spark, capsys):
@@ -98,9 +97,9 @@ def test_merge_stopped_before_its_commit_is_applied_again(spark, monkeypatch):
     def stop(*_):
         raise RuntimeError("stopped")
 
-    for step in ("upsert", "_commit"):
+    for step in ("write", "finish"):
         with monkeypatch.context() as patch:
-            patch.setattr(ledger_merge if step == "upsert" else store, step, stop)
+            patch.setattr(store.tables, step, stop)
             with pytest.raises(RuntimeError):
                 store.merge_pending(batches)
     assert store.merge_pending(batches) == ["2"]
@@ -123,7 +122,7 @@ def test_release_health_counts_repeated_events_once_and_finds_the_faulty_build(s
     a, b = health["8.1"], health["8.2"]
     assert (a.n_decisions, a.n_approved, a.prev_version, a.prev_decisions, a.score, a.is_regression) == (200, 180, None, 0, 0, False)
     assert (b.n_decisions, b.n_approved, b.prev_version, b.prev_decisions, b.prev_approved, b.is_regression) == (200, 100, "8.1", 200, 180, True)
-    assert {r.event_id for r in read_table(spark, f"{root}/out/unknown", ["event_id"]).collect()} == {900, 901}
+    assert {r.event_id for r in unknown_releases(spark, f"{root}/out").collect()} == {900, 901}
 
 
 def test_restated_months_after_cancelled_moved_and_revived_transactions(spark, monkeypatch):
@@ -136,15 +135,15 @@ def test_restated_months_after_cancelled_moved_and_revived_transactions(spark, m
         (12, 1, *card(1, 1, 10.0), True), (11, 1, *card(1, 1, 99.0), False), (13, 1, *card(2, 2, 5.0), False),  # cancelled; moved to February
         (21, 2, *card(1, 1, 7.0), False)], SCHEMAS["card_changes"])                                               # revived
     store = RestatedLedger(spark, root, money)
-    finish = store._finish
+    finish = store.tables.finish
 
-    def stop(batch_no, *rest):
-        if batch_no == 2:
+    def stop(batch):
+        if batch == "2":
             raise RuntimeError("stopped")
-        finish(batch_no, *rest)
+        finish(batch)
 
     with monkeypatch.context() as patch:
-        patch.setattr(store, "_finish", stop)
+        patch.setattr(store.tables, "finish", stop)
         with pytest.raises(RuntimeError):
             store.apply(changes)
     store.apply(changes)
