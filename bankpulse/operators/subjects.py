@@ -47,8 +47,10 @@ def subject_outcomes(assignments: DataFrame, profile: DataFrame, txns: DataFrame
     subj = assignments.select("user_id", "experiment_id", "variant", "assigned_ts").join(prof, "user_id", "inner")
     end = F.col("assigned_ts") + days(margin_days)
 
-    t = txns.select("txn_id", "user_id", "txn_ts", "amount_eur", "is_fx")
     bounds = _time_bounds(assignments, margin_days)
+    if bounds is not None and "txn_month" in txns.columns:  # stored by month: other months' folders are not read
+        txns = txns.where(F.col("txn_month").between(*[b.date().replace(day=1) for b in bounds]))
+    t = txns.select("txn_id", "user_id", "txn_ts", "amount_eur", "is_fx")
     if bounds is not None:
         t = t.filter((F.col("txn_ts") >= F.lit(bounds[0])) & (F.col("txn_ts") < F.lit(bounds[1])))
     key = list(key)

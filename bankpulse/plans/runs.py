@@ -18,12 +18,12 @@ from . import experiment, incident, modelling, quality, retention
 from ..sources.tables import RAW_TABLES, write_table
 from .warehouse import MARTS, Warehouse
 
-Step = tuple[str, Callable[[], DataFrame]]
+Step = tuple[str, Callable[..., DataFrame]]
 
 
 def _run_steps(spark: SparkSession, root: str, steps: list[Step], raise_on_failure: bool,
                wh: Warehouse | None = None) -> DataFrame:
-    """Run the steps in order, writing each result under ``root``. Marts of ``wh`` are served
+    """Run the steps in order, writing each result under ``root``; staging steps write theirs themselves. Marts of ``wh`` are served
     from their written copies once written, so later steps read them instead of re-deriving them."""
     marts = set(MARTS) if wh is not None else set()
     rows, failed = [], None
@@ -33,9 +33,11 @@ def _run_steps(spark: SparkSession, root: str, steps: list[Step], raise_on_failu
             continue
         path = f"{root}/{name}"
         try:
-            df = build()
-            write_table(df, path)
-            n = spark.read.parquet(path).count()
+            df = build(path) if name.startswith("staged_") else build()
+            if not name.startswith("staged_"):
+                write_table(df, path)
+                df = spark.read.parquet(path)
+            n = df.count()
             if name in marts:
                 wh.adopt(name, path)
             broken = "passed" in df.columns and name == "data_tests" and not spark.read.parquet(path).where("not passed").isEmpty()
@@ -56,7 +58,7 @@ def _data_test_step(wh: Warehouse, root: str, strict: bool) -> Step:
 
 
 def build_steps(wh: Warehouse, root: str, strict: bool) -> list[Step]:
-    steps: list[Step] = [(f"staged_{name}", (lambda n=name: wh.staged(n))) for name in RAW_TABLES]
+    steps: list[Step] = [(f"staged_{name}", (lambda path, n=name: wh.store_staged(n, path))) for name in RAW_TABLES]
     steps += [(name, (lambda n=name: getattr(wh, n))) for name in MARTS]
     steps += [("retention_cohorts", lambda: retention.Economics(wh).triangle), ("unit_economics", lambda: retention.Economics(wh).margins)]
     steps.append(_data_test_step(wh, root, strict))

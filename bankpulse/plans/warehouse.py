@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..operators import funnel, ledger, subjects
 from ..session import configure, shared_dir
+from ..sources.staged import write_staged
 from ..sources.tables import RAW_TABLES, SCHEMAS, read_table, stage, write_table
 
 
@@ -58,8 +59,12 @@ class Warehouse:
         self.__dict__[name] = df
         self._written[name] = df
 
-    def staged(self, name: str) -> DataFrame:
-        return stage(self.raw(name), name)
+    def store_staged(self, name: str, path: str) -> DataFrame:
+        """Write the staged copy of a raw table; marts built from here on read that copy, by month and by user."""
+        table = write_staged(stage(self.raw(name), name), name, path)
+        kept = [*SCHEMAS[name].fieldNames(), *(["txn_month"] if name == "card_transactions" else [])]
+        self._raw[name] = table.select(*kept)
+        return table
 
     @cached_property
     def funnel_stages(self) -> DataFrame:
@@ -111,10 +116,7 @@ def _write_staged(wh: Warehouse, target_dir: str) -> DataFrame:
     """Write every staged raw table under ``target_dir`` (replacing earlier copies); count rows."""
     rows = []
     for name in RAW_TABLES:
-        path = f"{target_dir}/staged/{name}"
-        write_table(wh.staged(name), path)
-        n = wh.spark.read.parquet(path).count()
-        rows.append((name, n))
+        rows.append((name, wh.store_staged(name, f"{target_dir}/staged/{name}").count()))
     return wh.spark.createDataFrame(rows, "table_name string, n_rows bigint")
 
 
