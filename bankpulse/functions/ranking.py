@@ -2,9 +2,9 @@
 
 An unpartitioned window (``Window.orderBy``) moves every row to a single task. Instead rows are
 range-partitioned on the full sort key (the key includes a unique tie-breaker, so a heavily
-repeated score still spreads over many partitions), ranked and summed inside each partition, and
-shifted by the totals of the earlier partitions. Those totals have one row per partition, a size
-bounded by the partition count, and are broadcast.
+repeated score still spreads over many partitions) and sorted there. A row's place in its partition is
+then counted off without another shuffle, and shifted by the totals of the earlier partitions. Those
+totals have one row per partition, a size bounded by the partition count, and are broadcast.
 """
 
 from __future__ import annotations
@@ -25,11 +25,11 @@ def global_rank(df: DataFrame, order: list[Column], running_sums: dict[str, Colu
     running_sums = running_sums or {}
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n_parts, *order)
-              .withColumn("_pid", F.spark_partition_id()))
-    w = Window.partitionBy("_pid").orderBy(*order)
-    wr = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = ranged.withColumn("_lrank", F.row_number().over(w))
+    # The id holds the partition's number and, in its lowest 33 bits, the row's place in the partition.
+    local = (df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
+             .withColumn("_row", F.monotonically_increasing_id())
+             .withColumns({"_pid": F.shiftright("_row", 33), "_lrank": F.col("_row").bitwiseAND((1 << 33) - 1) + 1}).drop("_row"))
+    wr = Window.partitionBy("_pid").orderBy("_lrank").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     for name, value in running_sums.items():
         local = local.withColumn(f"_v_{name}", value.cast("double")) \
             .withColumn(f"_l_{name}", F.sum(f"_v_{name}").over(wr))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.metrics import query_metrics
+from ..operators.user_sets import activity_metrics, activity_sets
 from .warehouse import Warehouse
 
 
@@ -14,8 +15,12 @@ def user_metrics_job(spark: SparkSession, source_dir: str, dimensions=("channel"
 
 
 def activity_metrics_job(spark: SparkSession, source_dir: str, dimensions=("month", "channel"), where=None) -> DataFrame:
-    """Activity and margin metrics of the monthly ledger by month and channel."""
-    return query_metrics("activity_monthly", Warehouse(spark, source_dir).activity_monthly, None, dimensions, where)
+    """Activity and margin metrics of the monthly ledger by month and channel, from its stored sets of users.
+
+    ``where`` may filter by the dimensions of the ledger's metrics.
+    """
+    sets = Warehouse(spark, source_dir).stored("activity_sets", lambda wh: activity_sets(wh.activity_monthly))
+    return activity_metrics(sets, dimensions, where)
 
 
 def attempt_metrics_job(spark: SparkSession, source_dir: str, dimensions=("platform", "doc_type"), where=None) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from bankpulse.functions import ranking
 from bankpulse.functions.ranking import equal_groups, global_rank
 
 
@@ -25,6 +26,12 @@ def test_global_rank_matches_sorted_order(spark):
         assert abs(r["cum_v"] - running) < 1e-9
 
 
+def test_a_rank_takes_one_exchange(spark, monkeypatch, capsys):
+    monkeypatch.setattr(ranking, "cut_lineage", lambda df: df.explain() or df)
+    global_rank(spark.range(100), [F.desc("id")])
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_equal_groups_matches_ntile(spark):
     for n, g in [(23, 10), (10, 10), (7, 10), (100, 3)]:
         df = spark.range(1, n + 1).withColumn("grp", equal_groups(F.col("id"), n, g))
