@@ -32,11 +32,20 @@ def check_not_null(df: DataFrame, col: str) -> DataFrame:
     return df.filter(F.col(col).isNull())
 
 
+def not_allowed(col: str, allowed: Sequence[str]) -> Column:
+    """Whether a value is outside ``allowed`` (exact comparison; NULL passes)."""
+    return F.col(col).isNotNull() & ~F.col(col).isin(list(allowed))
+
+
+def outside(ts: str, start: str, end: str) -> Column:
+    """Whether a time lies outside [start, end)."""
+    return (F.col(ts) < F.lit(start).cast("timestamp_ntz")) | (F.col(ts) >= F.lit(end).cast("timestamp_ntz"))
+
+
 def check_values(df: DataFrame, col: str, allowed: Sequence[str]) -> DataFrame:
     """Values outside ``allowed`` (exact comparison; NULL passes), with ``n_rows``."""
-    c = F.col(col)
-    return (df.filter(c.isNotNull() & ~c.isin(list(allowed)))
-            .groupBy(c.alias("value")).agg(F.count(F.lit(1)).alias("n_rows")))
+    return (df.filter(not_allowed(col, allowed))
+            .groupBy(F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("n_rows")))
 
 
 def check_references(child: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:
@@ -49,9 +58,7 @@ def check_references(child: DataFrame, parent: DataFrame, key: str, parent_key:
 
 def check_window(df: DataFrame, ts: str, start: str, end: str) -> DataFrame:
     """Rows whose ``ts`` lies outside [start, end)."""
-    lo, hi = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
-    t = F.col(ts)
-    return df.filter(~((t >= lo) & (t < hi)))
+    return df.filter(outside(ts, start, end))
 
 
 def balance_statistic(subjects: DataFrame, arm: str = "variant", treated: str = "treatment",

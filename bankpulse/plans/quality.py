@@ -6,9 +6,10 @@ stored, with repeated rows kept.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import quality as Q
@@ -112,6 +113,36 @@ def eligibility_violations(wh: Warehouse) -> DataFrame:
     return Q.check_eligibility(wh.raw("incentive_payouts"), wh.raw("experiment_assignments"))
 
 
+WINDOW_TEST = "check_window:experiment_assignments.assigned_ts"
+
+
+def row_rules() -> dict[str, dict[str, Column]]:
+    """Per table, the tests that look at one row at a time: what a row must not be, by the test's name."""
+    rules: dict[str, dict[str, Column]] = defaultdict(dict)
+    for t, c in NOT_NULL_TARGETS:
+        rules[t][f"check_not_null:{t}.{c}"] = F.col(c).isNull()
+    for t, c, allowed in VALUE_TARGETS:
+        rules[t][f"check_values:{t}.{c}"] = Q.not_allowed(c, allowed)
+    rules["experiment_assignments"][WINDOW_TEST] = Q.outside("assigned_ts", WINDOW_START, WINDOW_END)
+    return dict(rules)
+
+
+def watch(wh: Warehouse) -> None:
+    """Let the tests of single rows be counted while the build writes its tables."""
+    wh.rules = row_rules()
+
+
+def passed_tests(wh: Warehouse) -> set[str]:
+    """Tests of single rows that no row breaks, so that their tables need no further scan.
+
+    Counts taken while writing are used where there are any; every other table is read once for all its tests.
+    """
+    for table, rules in row_rules().items():
+        if not rules.keys() <= wh.broken.keys():
+            wh.broken |= _table(wh, table).agg(*[F.count_if(rule).alias(name) for name, rule in rules.items()]).first().asDict()
+    return {name for name, n in wh.broken.items() if not n}
+
+
 def violation_sets(wh: Warehouse) -> list[tuple[str, DataFrame]]:
     """Every declared test as (test name, violating rows)."""
     sets: list[tuple[str, DataFrame]] = []
@@ -123,7 +154,7 @@ def violation_sets(wh: Warehouse) -> list[tuple[str, DataFrame]]:
         sets.append((f"check_values:{t}.{c}", Q.check_values(_table(wh, t), c, allowed)))
     for t, c in REFERENCE_TARGETS:
         sets.append((f"check_references:{t}.{c}", Q.check_references(_table(wh, t), wh.raw("users"), c)))
-    sets.append(("check_window:experiment_assignments.assigned_ts", window_violations(wh)))
+    sets.append((WINDOW_TEST, window_violations(wh)))
     sets.append(("check_balance:experiment_subjects.variant", balance_violation(wh)))
     sets.append(("check_monotonic:funnel_monthly", monotonic_violations(wh)))
     sets.append(("check_order:user_profile.activation_ts", order_violations(wh)))
@@ -140,14 +171,14 @@ def run_data_tests(wh: Warehouse, keep_dir: str | None = None, fail: bool = Fals
 
     The violating rows of all tests are written once, as JSON text per row partitioned by test,
     under ``keep_dir`` (a fresh shared folder by default) and the counts are read back from that
-    copy, so each check is evaluated exactly once. With ``fail=True`` a test with violations
+    copy. Tests of single rows that no row breaks need no query of their own. With ``fail=True`` a test with violations
     raises :class:`DataTestFailure` after the rows are kept.
     """
     spark = wh.spark
     keep_dir = keep_dir or shared_dir(spark, "data_tests")
-    sets = violation_sets(wh)
+    passed, sets = passed_tests(wh), violation_sets(wh)
     rows = _union([df.select(F.lit(name).alias("test_name"), F.to_json(F.struct(*df.columns)).alias("row"))
-                   for name, df in sets])
+                   for name, df in sets if name not in passed])
     rows.write.mode("overwrite").partitionBy("test_name").parquet(keep_dir)
     kept = spark.read.parquet(keep_dir)
     counts = kept.groupBy("test_name").agg(F.count(F.lit(1)).alias("n_violations"))
@@ -247,8 +278,15 @@ def check_eligibility_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def data_tests_job(spark: SparkSession, source_dir: str, keep_dir: str | None = None,
                    fail: bool = False) -> DataFrame:
-    """Report of every declared data test: name, violations, passed."""
-    return run_data_tests(Warehouse(spark, source_dir), keep_dir, fail)
+    """Report of every declared data test: name, violations, passed.
+
+    The marts under test are written first, and tests of single rows counted on the way.
+    """
+    wh = Warehouse(spark, source_dir)
+    watch(wh)
+    for mart in ("user_profile", "kyc_attempts", "experiment_subjects"):
+        wh.persisted(mart)
+    return run_data_tests(wh, keep_dir, fail)
 
 
 def raw_quarantine_job(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:

@@ -33,14 +33,15 @@ def _run_steps(spark: SparkSession, root: str, steps: list[Step], raise_on_failu
             continue
         path = f"{root}/{name}"
         try:
-            df = build(path) if name.startswith("staged_") else build()
-            if not name.startswith("staged_"):
-                write_table(df, path)
-                df = spark.read.parquet(path)
-            n = df.count()
+            if name.startswith("staged_"):
+                n = build(path).count()
+            else:
+                write = lambda df: spark.read.parquet(write_table(df, path))
+                df = build()
+                n = (wh.watched(name, df, write) if name in marts else write(df)).count()
             if name in marts:
                 wh.adopt(name, path)
-            broken = "passed" in df.columns and name == "data_tests" and not spark.read.parquet(path).where("not passed").isEmpty()
+            broken = name == "data_tests" and not spark.read.parquet(path).where("not passed").isEmpty()
             rows.append((name, "warning" if broken else "ok", n, path, None))
         except Exception as exc:
             failed = name
@@ -58,6 +59,7 @@ def _data_test_step(wh: Warehouse, root: str, strict: bool) -> Step:
 
 
 def build_steps(wh: Warehouse, root: str, strict: bool) -> list[Step]:
+    quality.watch(wh)
     steps: list[Step] = [(f"staged_{name}", (lambda path, n=name: wh.store_staged(n, path))) for name in RAW_TABLES]
     steps += [(name, (lambda n=name: getattr(wh, n))) for name in MARTS]
     steps += [("retention_cohorts", lambda: retention.Economics(wh).triangle), ("unit_economics", lambda: retention.Economics(wh).margins)]

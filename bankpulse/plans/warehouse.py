@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import funnel, ledger, subjects
@@ -30,6 +30,21 @@ class Warehouse:
         self.table_dir = table_dir
         self._raw: dict[str, DataFrame] = {}
         self._written: dict[str, DataFrame] = {}
+        self.rules: dict[str, dict[str, Column]] = {}  # per table: what a row must not be, by the rule's name
+        self.broken: dict[str, int] = {}               # rows that broke each rule, counted while tables were written
+
+    def watched(self, name: str, df: DataFrame, write: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Write a table and count the rows that break its rules in the same pass.
+
+        Rows of a repeated task may count twice, so a count of 0 is exact and others are at least the true one.
+        """
+        rules = self.rules.get(name)
+        if not rules:
+            return write(df)
+        seen = Observation()
+        stored = write(df.observe(seen, *[F.count_if(rule).alias(rule_name) for rule_name, rule in rules.items()]))
+        self.broken |= seen.get
+        return stored
 
     def raw(self, name: str) -> DataFrame:
         """A raw table read under its declared schema (schema drift fails here)."""
@@ -49,8 +64,7 @@ class Warehouse:
         Tables go to ``table_dir``, by default a fresh folder for each run under the shared checkpoint folder.
         """
         path = f"{self.table_dir}/{name}" if self.table_dir else shared_dir(self.spark, name)
-        write_table(build(self), path)
-        self._written[name] = self.spark.read.parquet(path)
+        self._written[name] = self.watched(name, build(self), lambda df: self.spark.read.parquet(write_table(df, path)))
         return self._written[name]
 
     def adopt(self, name: str, path: str) -> None:
@@ -61,7 +75,7 @@ class Warehouse:
 
     def store_staged(self, name: str, path: str) -> DataFrame:
         """Write the staged copy of a raw table; marts built from here on read that copy, by month and by user."""
-        table = write_staged(stage(self.raw(name), name), name, path)
+        table = self.watched(name, stage(self.raw(name), name), lambda df: write_staged(df, name, path))
         kept = [*SCHEMAS[name].fieldNames(), *(["txn_month"] if name == "card_transactions" else [])]
         self._raw[name] = table.select(*kept)
         return table
