@@ -1,7 +1,7 @@
 """Exact numbers of active users for any grouping of the ledger, from one stored table of user sets.
 
 A number of distinct users can't be added up over months or channels, but sets of users can be united. Users who were
-ever active are numbered without gaps, and each group of the stored table holds its users as bitmaps of 32,768
+ever active are numbered, with few gaps, and each group of the stored table holds its users as bitmaps of 32,768
 numbers each. Groups are then merged by a bitwise or, whatever the number of ledger rows behind them.
 """
 
@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.ranking import global_rank
+from ..session import cut_lineage
 from .metrics import DIMENSIONS
 
 SUMS = {"total_contribution_margin": "contribution_margin_eur", "total_revenue": "revenue_eur", "total_card_spend": "card_spend_eur"}
@@ -25,8 +25,9 @@ def activity_sets(ledger: DataFrame) -> DataFrame:
     parts. Rows of users who were never active form a part of their own, without a bitmap.
     """
     users = ledger.where("is_active and user_id is not null").select("user_id").distinct()
-    numbers = global_rank(users, [F.col("user_id")], rank_col="number").select("user_id", (F.col("number") - 1).alias("number"))
-    numbers = numbers.select("user_id", F.bitmap_bucket_number("number").alias("part"), F.bitmap_bit_position("number").alias("place"))
+    # Numbers count up within each partition, so only its last bitmap may be sparse; stored, as they depend on the order of rows.
+    numbers = cut_lineage(users.withColumn("number", F.monotonically_increasing_id()))
+    numbers = numbers.select("user_id", F.shiftright("number", 15).alias("part"), F.col("number").bitwiseAND((1 << 15) - 1).alias("place"))
     return (ledger.join(numbers, "user_id", "left").groupBy(*DIMENSIONS["activity_monthly"], "part")
             .agg(F.bitmap_construct_agg(F.when(F.col("is_active"), F.col("place"))).alias("users"),
                  *[F.sum(c).alias(name) for name, c in SUMS.items()], F.count(F.lit(1)).alias("n_rows")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.metrics import query_metrics
-from ..operators.user_sets import activity_metrics, activity_sets
+from ..operators.user_sets import activity_metrics
 from .warehouse import Warehouse
 
 
@@ -14,13 +14,16 @@ def user_metrics_job(spark: SparkSession, source_dir: str, dimensions=("channel"
     return query_metrics("user_profile", Warehouse(spark, source_dir).user_profile, None, dimensions, where)
 
 
-def activity_metrics_job(spark: SparkSession, source_dir: str, dimensions=("month", "channel"), where=None) -> DataFrame:
-    """Activity and margin metrics of the monthly ledger by month and channel, from its stored sets of users.
+def activity_metrics_job(spark: SparkSession, source_dir: str, dimensions=("month", "channel"), where=None,
+                         sets: DataFrame | None = None) -> DataFrame:
+    """Activity and margin metrics of the monthly ledger by month and channel.
 
-    ``where`` may filter by the dimensions of the ledger's metrics.
+    Given the build's table ``activity_sets``, any grouping is answered from it alone, and ``where`` may filter by the
+    stored dimensions. A single question without that table is cheaper to answer from the ledger.
     """
-    sets = Warehouse(spark, source_dir).stored("activity_sets", lambda wh: activity_sets(wh.activity_monthly))
-    return activity_metrics(sets, dimensions, where)
+    if sets is not None:
+        return activity_metrics(sets, dimensions, where)
+    return query_metrics("activity_monthly", Warehouse(spark, source_dir).activity_monthly, None, dimensions, where)
 
 
 def attempt_metrics_job(spark: SparkSession, source_dir: str, dimensions=("platform", "doc_type"), where=None) -> DataFrame:

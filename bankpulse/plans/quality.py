@@ -137,9 +137,11 @@ def passed_tests(wh: Warehouse) -> set[str]:
 
     Counts taken while writing are used where there are any; every other table is read once for all its tests.
     """
-    for table, rules in row_rules().items():
-        if not rules.keys() <= wh.broken.keys():
-            wh.broken |= _table(wh, table).agg(*[F.count_if(rule).alias(name) for name, rule in rules.items()]).first().asDict()
+    unread = {table: rules for table, rules in row_rules().items() if not rules.keys() <= wh.broken.keys()}
+    counts = [_table(wh, table).agg(F.map_from_entries(F.array(*[F.struct(F.lit(name), F.count_if(rule)) for name, rule in rules.items()])).alias("n"))
+              for table, rules in unread.items()]
+    for row in _union(counts).collect() if counts else []:
+        wh.broken |= row["n"]
     return {name for name, n in wh.broken.items() if not n}
 
 

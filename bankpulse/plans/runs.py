@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.columns import long_form
+from ..operators.user_sets import activity_sets
 from ..session import shared_dir
 from . import experiment, incident, modelling, quality, retention
 from ..sources.tables import RAW_TABLES, write_table
@@ -62,6 +63,7 @@ def build_steps(wh: Warehouse, root: str, strict: bool) -> list[Step]:
     quality.watch(wh)
     steps: list[Step] = [(f"staged_{name}", (lambda path, n=name: wh.store_staged(n, path))) for name in RAW_TABLES]
     steps += [(name, (lambda n=name: getattr(wh, n))) for name in MARTS]
+    steps.append(("activity_sets", lambda: activity_sets(wh.activity_monthly)))
     steps += [("retention_cohorts", lambda: retention.Economics(wh).triangle), ("unit_economics", lambda: retention.Economics(wh).margins)]
     steps.append(_data_test_step(wh, root, strict))
     return steps

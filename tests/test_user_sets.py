@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from bankpulse.operators.metrics import DIMENSIONS, query_metrics
 from bankpulse.operators.user_sets import activity_metrics, activity_sets
+from bankpulse.plans.metrics import activity_metrics_job
+from bankpulse.plans.warehouse import Warehouse
 
 ROWS = "user_id long, month date, channel string, months_since_activation int, is_active boolean, contribution_margin_eur double, revenue_eur double, card_spend_eur double"
 
@@ -44,3 +46,10 @@ def test_no_rows_and_unknown_dimension(ledger):
     assert activity_metrics(sets, ["month"]).count() == 0
     with pytest.raises(ValueError):
         activity_metrics(sets, ["country"])
+
+
+def test_the_builds_table_answers_as_the_ledger_does(spark, sf0001):
+    wh = Warehouse(spark, sf0001)
+    sets = wh.stored("activity_sets", lambda w: activity_sets(w.persisted("activity_monthly")))
+    for by in (["month"], ["channel"], []):
+        assert_same(activity_metrics_job(spark, sf0001, by, sets=sets).toPandas(), activity_metrics_job(spark, sf0001, by).toPandas())
