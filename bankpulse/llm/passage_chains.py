@@ -15,6 +15,7 @@ from pyspark.sql.functions import pandas_udf
 
 from ..functions.columns import broadcast_if_small
 from ..session import cut_lineage
+from .worker_memory import give_back
 
 SEED_WORDS = 8
 WINDOW = 5       # of so many neighbouring seeds, the one with the least hash looks for other documents
@@ -276,6 +277,7 @@ def _suspects(texts: DataFrame, min_words: int) -> DataFrame:
             found = [np.unique(seeds_of(word_hashes(text))[1]) for text in batch["text"]]
             yield pd.DataFrame({"seed": np.concatenate([np.zeros(0, "int64"), *found]),
                                 "doc": np.repeat(batch["doc"].values, [len(x) for x in found])})
+        give_back()
 
     def stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -292,6 +294,7 @@ def _suspects(texts: DataFrame, min_words: int) -> DataFrame:
                             bits = np.packbits(np.bincount(some - low, minlength=high - low).astype(bool)).tobytes()
                             rows.append((doc, low, blake2b(part, digest_size=16).digest(), part, bits))
             yield pd.DataFrame(rows, columns=["doc", "place", "digest", "words", "common"])
+        give_back()
 
     everyone = Window.partitionBy("seed")
     common = (texts.mapInPandas(seeds, "seed long, doc long")
@@ -329,6 +332,7 @@ def _partners(suspects: DataFrame, min_words: int) -> DataFrame:
             counts = [len(x) for x in found]
             yield pd.DataFrame({"key": np.concatenate([np.zeros(0, "int64"), *found]), "doc": np.repeat(batch["doc"].values, counts),
                                 "part": np.repeat(batch["part"].values, counts)})
+        give_back()
 
     first = F.min(F.struct("doc", "part")).over(Window.partitionBy("key"))
     return (suspects.select("doc", "part", "words", "common").mapInPandas(keys, "key long, doc long, part long")
@@ -368,6 +372,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, min_identity: float
                     rows.append((doc, start + place, end + place, source, source_start + source_place,
                                  source_end + source_place, end - start, identity))
             yield pd.DataFrame(rows, columns=columns)
+        give_back()
 
     stretches = suspects.select("part", "doc", "place", "words")
     sources = suspects.select(F.col("part").alias("source_part"), F.col("doc").alias("source"),
@@ -390,11 +395,14 @@ def without_words(text: str, spans: list[tuple[int, int]]) -> str:
 
 
 def without_repeats(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with each repeated passage left only in the first document that has it.
+    """``docs`` with each repeated passage left only in the first row that has it.
 
     Documents of which nothing is left go. The columns stay those of ``docs``; ``n_chars`` follows the text.
+    Rows are told apart by their place, so repeated and NULL ids are no matter; ``docs`` must come in the same
+    order whenever it is read, as a stored table does. NULL and empty texts stay as they are.
     """
-    passages = cut_lineage(repeated_passages(docs, **options))
+    columns, docs = docs.columns, docs.withColumn("_row", F.monotonically_increasing_id())
+    passages = cut_lineage(repeated_passages(docs, id_col="_row", **options))
     spans = passages.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
 
     @pandas_udf("string")
@@ -403,12 +411,12 @@ def without_repeats(docs: DataFrame, **options) -> DataFrame:
                           for t, s in zip(texts, spans)], dtype=object)
 
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("_doc")).join(
-        broadcast_if_small(spans), F.col("_doc.doc_id") == F.col("_id"), "left")
+        broadcast_if_small(spans), F.col("_doc._row") == F.col("_id"), "left")
     changed = rows.withColumn("_text", F.when(F.col("_id").isNull(), F.col("_doc.text")).otherwise(cut("_doc.text", "_spans")))
     new = {"text": F.col("_text"), "n_chars": F.when(F.col("_id").isNull(), F.col("_doc.n_chars")).otherwise(F.length("_text"))
            if "n_chars" in docs.columns else None}
     return changed.where(F.col("_id").isNull() | (F.btrim("_text", F.lit(" \t\n\x0b\f\r")) != "")).select(
-        *[(new[c].cast(docs.schema[c].dataType) if c in new else F.col("_doc")[c]).alias(c) for c in docs.columns])
+        *[(new[c].cast(docs.schema[c].dataType) if c in new else F.col("_doc")[c]).alias(c) for c in columns])
 
 
 def repeated_passages_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql.functions import pandas_udf
 
 from ..functions.columns import broadcast_if_small
 from ..session import cut_lineage
+from .worker_memory import give_back
 
 TOKEN = re.compile(r"[^\W_]+|[^\w\s]+|_+")
 
@@ -111,6 +112,7 @@ def score_quality(docs: DataFrame, model: dict[str, tuple[float, float]], text_c
             length = math.sqrt(sum(r * r for r, _ in found)) or 1.0
             margin = bias + sum(r * w for r, w in found) / length
             out.append(1 / (1 + math.exp(-2 * max(-50.0, min(50.0, margin)))))
+        give_back()
         return pd.Series(out, dtype="float64")
 
     return docs.withColumn("score", score(F.col(text_col).cast("string")))

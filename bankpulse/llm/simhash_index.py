@@ -14,6 +14,7 @@ from pyspark.sql.functions import pandas_udf
 from ..functions.columns import broadcast_if_small
 from ..session import cut_lineage
 from .components import connected_components, join_roots
+from .worker_memory import give_back
 
 BITS = 64
 FAN_OUT = 8            # rows or nodes under one node of the index
@@ -45,7 +46,9 @@ def fingerprints(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", text
 
     @pandas_udf("long")
     def fingerprint(texts: pd.Series) -> pd.Series:
-        return pd.Series([fingerprint_of(x, shingle) for x in texts], dtype="int64")
+        found = pd.Series([fingerprint_of(x, shingle) for x in texts], dtype="int64")
+        give_back()
+        return found
 
     return docs.select(F.col(id_col).cast("long").alias("id"),
                        fingerprint(F.col(text_col).cast("string")).alias("fingerprint"))
@@ -208,7 +211,13 @@ def near_duplicate_groups_job(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, the one with the smallest id."""
-    groups = near_duplicate_groups(docs, **options)
-    copies = cut_lineage(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_copy")).distinct())
-    return docs.join(broadcast_if_small(copies), docs["doc_id"] == F.col("_copy"), "left_anti")
+    """``docs`` with one row of each near-duplicate group, the first one.
+
+    Rows are told apart by their place and not by an id, so repeated and NULL ids are no matter: of equal rows one
+    stays, and unlike texts with the same id both do. NULL texts count as empty ones, which are copies of each
+    other. ``docs`` must come in the same order whenever it is read, as a stored table does. An empty table stays empty.
+    """
+    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    groups = near_duplicate_groups(rows, id_col="_row", **options)
+    copies = cut_lineage(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_row")))
+    return rows.join(broadcast_if_small(copies), "_row", "left_anti").select(*docs.columns)

@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 
 from ..functions.columns import broadcast_if_small
 from ..session import cut_lineage
+from .worker_memory import give_back
 
 MARK_AFTER_LETTER = re.compile(r"[.,!?%*#$&;:|](?<=[^\W_].)")
 CASES = re.compile(r"[\u0130\u03a3\x1c-\x1f]")  # characters for which Python's lower() and split() differ from the tokenizer's
@@ -106,7 +107,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
             out = pd.DataFrame(rows, columns=["at", "piece", "start", "length", "ids_crc32"])
             out.insert(0, "doc_id", batch["doc_id"].values[out.pop("at").values.astype(int)])
             yield out
-        words.forget()  # the worker may live on with other work
+        words.forget()
+        give_back()
 
     kind = docs.select(F.col(id_col)).schema[0].dataType
     texts = docs.select(F.col(id_col).cast("string").alias("doc_id"), F.col(text_col).cast("string").alias("text"))

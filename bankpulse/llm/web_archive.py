@@ -24,6 +24,7 @@ from ..session import cut_lineage, shared_dir
 
 DATA, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 END, END64, LOCATOR64, ENTRY = b"PK\x05\x06", b"PK\x06\x06", b"PK\x06\x07", b"PK\x01\x02"
+TASK_BYTES, MOST_TASKS = 4 << 20, 50_000  # compressed bytes that a task reads back
 FULL_16, FULL_32 = 0xFFFF, 0xFFFFFFFF
 RECORD_SCHEMA = ("page_id long, url string, payload_bytes long, payload_digest string, record_type string, "
                  "refers_to long, payload binary")
@@ -176,7 +177,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
             with open_file(path) as file:
                 members = stored_members(file)
                 start, length = members[INDEX]
-                entries = [json.loads(x[x.index("{"):]) for x in _read_at(file, start, length).decode().split("\n") if x]
+                entries = [json.loads(x.split(" ", 2)[2]) for x in _read_at(file, start, length).decode().split("\n") if x]
             yield pd.DataFrame({"archive": path, "start": [members[DATA][0] + x["offset"] for x in entries],
                                 "length": [x["length"] for x in entries]})
 
@@ -193,7 +194,9 @@ def read_archives(archives: DataFrame) -> DataFrame:
                                             for name, values in zip(columns, found)})
 
     ranges = cut_lineage(archives.select("archive").mapInPandas(places, "archive string, start long, length long"))
-    return ranges.repartitionByRange("archive", "start").sortWithinPartitions("archive", "start").mapInPandas(records, RECORD_SCHEMA)
+    size = ranges.agg(F.sum("length")).first()[0] or 0
+    tasks = int(min(1 + size // TASK_BYTES, MOST_TASKS))
+    return ranges.repartitionByRange(tasks, "archive", "start").sortWithinPartitions("archive", "start").mapInPandas(records, RECORD_SCHEMA)
 
 
 def archive_round_trip_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -53,7 +53,7 @@ def test_odd_documents_have_groups(odd_documents):
     assert near_duplicate_groups(odd_documents.limit(0)).count() == 0
     kept = without_near_duplicates(odd_documents)
     assert kept.columns == odd_documents.columns
-    assert {r.doc_id for r in kept.collect()} == {None, 1, 2, 5, 6}
+    assert {r.doc_id for r in kept.collect()} == {None, 1, 2, 5}  # row 6 has the same text as the one without an id
 
 
 def test_near_vectors_equal_all_pairs(table):

@@ -71,7 +71,7 @@ def test_members_of_zip_files(wide, monkeypatch):
 
 
 def test_archives_return_what_was_written(table, tmp_path):
-    rows = [(5, "http://a/ b\n", "same é"), (3, "http://a/3", "same é"), (9, None, "same é"), (4, "u", None), (8, "u", ""), (7, "u", "own\r\n\r\ntext"),
+    rows = [(5, "http://a/ b\n", "same é"), (3, "http://a/3", "same é"), (9, None, "same é"), (4, "u", None), (8, "u", ""), (7, "http://a/{id}?q={\"x\": 1} {", "own\r\n\r\ntext"),
             (3, "http://a/3", "same é"), (None, "u", "nobody"), (2 ** 60 + 1, "u", "x" * 300_000)]
     pages = table([(*r, 0) for r in rows], "page_id long, url string, html string, digest int")
     found = read_archives(write_archives(pages, str(tmp_path))).collect()
