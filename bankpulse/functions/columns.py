@@ -59,13 +59,15 @@ def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return df.withColumns({c: one_row.select(c).scalar() for c in one_row.columns})
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = 100_000, counted: DataFrame | None = None) -> DataFrame:
     """Broadcast-hint ``df`` only after checking that it holds at most ``max_rows`` rows.
 
+    Where a row of ``df`` gathers many rows of another frame, ``counted`` names the frame whose rows count.
+
     Used for lookups (release calendar, channel costs, tiny per-segment results). When the check
     fails, the frame is returned unchanged and Spark plans a shuffle join instead.
     """
-    n = df.limit(max_rows + 1).count()
+    n = (df if counted is None else counted).limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
 

@@ -186,26 +186,34 @@ def incident_impact(short: DataFrame, profile: DataFrame, margin_12m: DataFrame)
                       "margin_12m_eur", (lost * F.col("margin_12m_eur")).alias("lost_margin_eur"))
 
 
+def _calendar(releases: DataFrame) -> DataFrame:
+    """A row per platform: its dated releases in order, and the steps by which a search halves their range."""
+    dated = releases.where(F.col("release_date").isNotNull())
+    steps = "reverse(transform(sequence(0, length(bin(size(_releases))) - 1), i -> shiftleft(1, i)))"
+    calendar = (dated.groupBy(F.col("platform").alias("_platform"))
+                .agg(F.sort_array(F.collect_list(F.struct("release_date", "version"))).alias("_releases"))
+                .withColumn("_steps", F.expr(steps)))
+    return broadcast_if_small(calendar, counted=dated)
+
+
+def _released_by(day: Column) -> Column:
+    """How many of ``_releases`` came out on or before ``day``."""
+    def further(n: Column, step: Column) -> Column:
+        return F.when(F.get("_releases", n + step - 1)["release_date"] <= day, n + step).otherwise(n)
+    return F.aggregate("_steps", F.lit(0), further)
+
+
 def attribute_release(incidents: DataFrame, releases: DataFrame) -> DataFrame:
     """Latest same-platform release on or before the break and the recovery, with gaps in days."""
-    rel = broadcast_if_small(releases.select(F.col("platform").alias("_p"), F.col("version").alias("_v"),
-                                             F.col("release_date").alias("_rd")))
-    inc = incidents.select(*SEGMENT, "break_date", "recovery_date")
-
-    def latest(date_col: str, prefix: str) -> DataFrame:
-        j = inc.join(rel, (inc["platform"] == rel["_p"]) & (rel["_rd"] <= inc[date_col]), "left")
-        best = F.max_by(F.struct("_rd", "_v"), F.struct("_rd", "_v"))
-        return (j.groupBy(*SEGMENT, date_col).agg(best.alias("_b"))
-                .select(*SEGMENT, F.col("_b._v").alias(f"{prefix}_version"),
-                        F.datediff(F.col(date_col), F.col("_b._rd")).alias(f"{prefix}_gap_days")))
-
-    b = latest("break_date", "break")
-    r = latest("recovery_date", "recovery")
-    out = join_segments(inc, b.drop("break_date"), SEGMENT, "left")
-    out = join_segments(out, r.drop("recovery_date"), SEGMENT, "left").select(
-        *SEGMENT, "break_date", "break_version", "break_gap_days", "recovery_date", "recovery_version",
-        "recovery_gap_days")
-    return out
+    def latest(event: str) -> list[Column]:
+        day = F.col(f"{event}_date")
+        release = F.get("_releases", _released_by(day) - 1)
+        return [day, release["version"].alias(f"{event}_version"),
+                F.datediff(day, release["release_date"]).alias(f"{event}_gap_days")]
+
+    return (incidents.select(*SEGMENT, "break_date", "recovery_date")
+            .join(_calendar(releases), F.col("platform") == F.col("_platform"), "left")
+            .select(*SEGMENT, *latest("break"), *latest("recovery")))
 
 
 def reason_shift(reasons: DataFrame, incidents: DataFrame) -> DataFrame:
@@ -237,26 +245,14 @@ def version_at(events: DataFrame, releases: DataFrame, behind: int = 0, platform
     """Tag each event with the release of its platform in force at its date, or ``behind``
     releases earlier, clamped to the first release.
 
-    Releases get validity ranges [release_date, next release_date) from ``lead``; the first range
-    is open to the past. The calendar is joined by platform with a range predicate after a size
-    check (it grows with releases, not with events).
+    Each event meets one row, its platform's sorted calendar, and finds its release there by halving, so neither
+    rows nor comparisons grow with the length of the calendar. Releases without a date are never in force; an
+    event without a date gets the first release.
     """
-    w = Window.partitionBy("platform").orderBy("release_date", "version")
-    rel = (releases.select("platform", "version", "release_date")
-           .withColumn("_idx", F.row_number().over(w) - 1)
-           .withColumn("_next", F.lead("release_date").over(w)))
-    ranges = broadcast_if_small(rel.select(F.col("platform").alias("_p"), F.col("_idx").alias("_i"),
-                                           F.col("release_date").alias("_from"), F.col("_next").alias("_to")))
-    d = F.to_date(F.col(ts))
-    cond = ((F.col(platform) == F.col("_p"))
-            & ((F.col("_i") == 0) | (F.col("_from") <= d))
-            & (F.col("_to").isNull() | (d < F.col("_to"))))
-    tagged = events.join(ranges, cond, "left").withColumn(
-        "_target", F.greatest(F.col("_i") - F.lit(behind), F.lit(0))).drop("_p", "_from", "_to", "_i")
-    lookup = broadcast_if_small(rel.select(F.col("platform").alias("_p2"), F.col("_idx").alias("_t2"),
-                                           F.col("version").alias("release_version"), "release_date"))
-    out = tagged.join(lookup, (F.col(platform) == F.col("_p2")) & (F.col("_target") == F.col("_t2")), "left")
-    return out.drop("_p2", "_t2", "_target")
+    release = F.get("_releases", F.greatest(_released_by(F.to_date(F.col(ts))) - 1 - F.lit(behind), F.lit(0)))
+    return (events.join(_calendar(releases), F.col(platform) == F.col("_platform"), "left")
+            .withColumns({"release_version": release["version"], "release_date": release["release_date"]})
+            .drop("_platform", "_releases", "_steps"))
 
 
 def _loglik(k: np.ndarray, n: np.ndarray) -> np.ndarray:

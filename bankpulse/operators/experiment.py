@@ -251,28 +251,30 @@ def bootstrap_ci(subjects: DataFrame, by: Sequence[str] = ("experiment_id",), ke
     """Percentile interval of the difference in arm means, each arm resampled on its own.
 
     A replicate draws as many subjects as the arm has, with replacement. The subjects lie in hash
-    buckets of about ``bucket_rows``: the draws are first dealt over the buckets of an arm (every bucket
-    derives the same multinomial numbers from the replicate's seed), then over the subjects of
-    each bucket. Each bucket returns one sum per replicate.
+    buckets of about ``bucket_rows``. An arm's draws are split in two again and again, down to single buckets:
+    a bucket follows only its own branch, and both sides of a split derive the same binomial numbers from its
+    seed. Then the draws are dealt over the subjects of the bucket, which returns one sum per replicate.
     """
     by = list(by)
     base = subjects.filter((_is(arm, TREATED) | _is(arm, CONTROL)) & F.col(y).isNotNull()).select(
         *by, _is(arm, TREATED).alias("_t"), F.col(key).alias("_key"), F.col(y).cast("double").alias("_y"))
     buckets = 1 + base.count() // bucket_rows
     base = base.withColumn("_b", F.pmod(F.xxhash64("_key"), F.lit(buckets)).cast("int"))
-    sizes: dict[tuple, np.ndarray] = {}
+    upto: dict[tuple, np.ndarray] = {}  # subjects of an arm in the buckets before each one
     for row in base.groupBy(*by, "_t", "_b").count().collect():  # one row per bucket of an arm
-        sizes.setdefault(tuple(row[:-2]), np.zeros(buckets, "int64"))[row["_b"]] = row["count"]
+        upto.setdefault(tuple(row[:-2]), np.zeros(buckets + 1, "int64"))[row["_b"] + 1] = row["count"]
+    upto = {of: sizes.cumsum() for of, sizes in upto.items()}
 
     def resample(group: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         of, bucket = tuple(group[:-1]), int(group[-1])
-        size, values = sizes[of], np.sort(pdf["_y"].to_numpy())
+        before, values = upto[of], np.sort(pdf["_y"].to_numpy())
         arm_seed, sums = zlib.crc32(repr(of).encode()), np.empty(replicates)
-        dealt = np.empty(replicates, "int64")
-        for start in range(0, replicates, 500):
-            some = min(500, replicates - start)
-            deal = np.random.default_rng([seed, arm_seed, start])
-            dealt[start:start + some] = deal.multinomial(size.sum(), size / size.sum(), some)[:, bucket]
+        dealt, low, high = np.full(replicates, before[-1]), 0, len(before) - 1
+        while high - low > 1:
+            middle = (low + high) // 2
+            share = (before[middle] - before[low]) / (before[high] - before[low])
+            left = np.random.default_rng([seed, arm_seed, low, high]).binomial(dealt, share)
+            dealt, low, high = (left, low, middle) if bucket < middle else (dealt - left, middle, high)
         rng = np.random.default_rng([seed, arm_seed, bucket, 1])
         for r, n in enumerate(dealt):
             sums[r] = values[rng.integers(0, len(values), n)].sum()

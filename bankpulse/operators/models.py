@@ -41,8 +41,8 @@ def _stages(features: Sequence[str], estimator) -> Pipeline:
     return Pipeline(stages=[idx, vec, estimator])
 
 
-def _enough_rows(cells: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Cells split into equal-weight copies when there are fewer cells than a feature has levels.
+def _enough_rows(cells: DataFrame, features: Sequence[str]) -> tuple[DataFrame, int]:
+    """Cells split into equal-weight copies when there are fewer cells than a feature has levels, and the bins to use.
 
     Tree metadata caps the number of bins at the number of training rows, and a categorical
     feature needs a bin per level. Copies of one cell share every feature value, so no split can
@@ -53,10 +53,10 @@ def _enough_rows(cells: DataFrame, features: Sequence[str]) -> DataFrame:
     need = max([stats[c] for c in cols] + [1]) + 2
     rows = stats["_rows"]
     if rows == 0 or rows >= need:
-        return cells
+        return cells, max(256, need)
     copies = -(-need // rows)
     return (cells.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(copies))))
-            .withColumn("_w", F.col("_w") / F.lit(float(copies))).drop("_copy"))
+            .withColumn("_w", F.col("_w") / F.lit(float(copies))).drop("_copy")), max(256, need)
 
 
 def fit_classifier(train: DataFrame, label: str, features: Sequence[str] = FEATURES, max_iter: int = 30,
@@ -65,9 +65,9 @@ def fit_classifier(train: DataFrame, label: str, features: Sequence[str] = FEATU
     prep = _prepared(train, features)
     cells = prep.groupBy(*[f"_f_{f}" for f in features], F.col(label).cast("double").alias("_y")).agg(
         F.count(F.lit(1)).cast("double").alias("_w"))
-    cells = _enough_rows(cut_lineage(cells), features)
+    cells, bins = _enough_rows(cut_lineage(cells), features)
     gbt = GBTClassifier(featuresCol="_features", labelCol="_y", weightCol="_w", maxIter=max_iter, maxDepth=max_depth,
-                        stepSize=step, maxBins=256, seed=seed, minInstancesPerNode=1)
+                        stepSize=step, maxBins=bins, seed=seed, minInstancesPerNode=1)
     return _stages(features, gbt).fit(cells)
 
 
@@ -77,9 +77,9 @@ def fit_regressor(train: DataFrame, label: str, features: Sequence[str] = FEATUR
     prep = _prepared(train, features)
     cells = prep.groupBy(*[f"_f_{f}" for f in features]).agg(
         F.avg(F.col(label).cast("double")).alias("_y"), F.count(F.lit(1)).cast("double").alias("_w"))
-    cells = _enough_rows(cut_lineage(cells), features)
+    cells, bins = _enough_rows(cut_lineage(cells), features)
     gbt = GBTRegressor(featuresCol="_features", labelCol="_y", weightCol="_w", maxIter=max_iter, maxDepth=max_depth,
-                       stepSize=step, maxBins=256, seed=seed)
+                       stepSize=step, maxBins=bins, seed=seed)
     return _stages(features, gbt).fit(cells)
 
 

@@ -104,3 +104,29 @@ def test_alarm_replay_agrees_with_scans_of_the_days_known(spark):
     assert known(a.alarm_date - dt.timedelta(1)).score <= 25 < a.score
     later = [r[5] for r in rows[:110] if r[2] > a.alarm_date]
     assert a.level_before == 0.9 and a.lost_after == a.net_after == pytest.approx(sum(36 - k for k in later))
+
+
+def test_releases_in_force_equal_a_search_through_the_whole_calendar(spark):
+    rng = random.Random(4)
+    first = dt.date(2025, 1, 1)
+    releases = [(p, f"{i}.{rng.randrange(3)}", first + dt.timedelta(rng.randrange(60))) for p, n in (("ios", 1), ("android", 37), ("web", 8)) for i in range(n)]
+    releases += releases[5:7] + [("ios", "undated", None)]
+    events = [(i, rng.choice(["ios", "android", "web", "tv", None]), first + dt.timedelta(rng.randrange(-5, 70))) for i in range(300)] + [(300, "web", None)]
+    calendar = spark.createDataFrame(releases, "platform string, version string, release_date date")
+
+    def known(platform, day):
+        listed = sorted((d, v) for p, v, d in releases if p == platform and d)
+        return listed, sum(day is not None and d <= day for d, _ in listed)
+
+    for behind in (0, 2):
+        found = C.version_at(spark.createDataFrame(events, "id int, platform string, event_ts date"), calendar, behind).collect()
+        assert len(found) == len(events)
+        for r in found:
+            listed, n = known(r.platform, r.event_ts)
+            assert (r.release_date, r.release_version) == (listed[max(n - 1 - behind, 0)] if listed else (None, None))
+
+    breaks = spark.createDataFrame([(p, str(i), d, None) for i, p, d in events], "platform string, doc_type string, break_date date, recovery_date date")
+    for r in C.attribute_release(breaks, calendar).collect():
+        listed, n = known(r.platform, r.break_date)
+        assert (r.break_version, r.break_gap_days) == ((listed[n - 1][1], (r.break_date - listed[n - 1][0]).days) if n else (None, None))
+        assert r.recovery_version is None and r.recovery_gap_days is None

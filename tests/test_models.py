@@ -32,3 +32,11 @@ def test_repeated_rows_equal_weights(spark):
           models.predict_probability(models.fit_classifier(_rows(spark, doubled), "y", max_iter=5), _rows(spark, base), "p").collect()}
     for k in p1:
         assert p1[k] == pytest.approx(p2[k], abs=1e-9)
+
+
+def test_features_of_many_levels_are_fitted(spark):
+    rows = [(f"level {i % 300}", i % 2 if i % 300 < 150 else 1) for i in range(3000)]
+    df = spark.createDataFrame(rows, "channel string, y int")
+    model = models.fit_classifier(df, "y", ["channel"], max_iter=3)
+    share = {r.channel: r.p for r in models.predict_probability(model, df.distinct(), "p", ["channel"]).collect()}
+    assert min(p for c, p in share.items() if int(c.split()[1]) >= 150) > max(p for c, p in share.items() if c == "level 0")
