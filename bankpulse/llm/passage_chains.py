@@ -22,6 +22,7 @@ WINDOW = 5       # of so many neighbouring seeds, the one with the least hash lo
 GAP_COST = 0.1   # per word between two seeds of a chain, in either document
 MARGIN = 64      # words beside a chain into which it may be extended
 UNLIKE = 16      # a longer stretch of words without a counterpart, in either document, ends a passage
+BLOCK = 128      # words of a stretch whose shared keys are summed up together
 GAP_WORDS = 256  # of a longer gap between two seeds, so many words at either end are aligned
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 PASSAGE_SCHEMA = ("doc_id long, start int, end int, source_doc_id long, source_start int, source_end int, "
@@ -305,8 +306,8 @@ def _suspects(texts: DataFrame, min_words: int) -> DataFrame:
                        .withColumn("part", F.monotonically_increasing_id()))
 
 
-def partner_keys(words: np.ndarray, common: np.ndarray, min_words: int) -> np.ndarray:
-    """Hashes by which a stretch looks for its partners, each once.
+def partner_keys(words: np.ndarray, common: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes by which a stretch looks for its partners, each once, with the first and the end of its words.
 
     They are its common seeds, two of them in a row, and all runs of ``min_words`` words that
     another document may have.
@@ -319,25 +320,32 @@ def partner_keys(words: np.ndarray, common: np.ndarray, min_words: int) -> np.nd
     # A run that another document has too holds only common seeds, but for those that words beside it decide.
     single = np.concatenate([[0], np.cumsum(np.bincount(places[~is_common], minlength=len(words) + WINDOW))])
     at = np.arange(len(runs))
-    runs = runs[single[at + max(0, min_words - SEED_WORDS - WINDOW + 2)] <= single[at + WINDOW - 1]]
-    return np.unique(np.concatenate([seeds, pairs, runs])).view("int64")
+    at = at[single[at + max(0, min_words - SEED_WORDS - WINDOW + 2)] <= single[at + WINDOW - 1]]
+    places = places[is_common]
+    keys, first = np.unique(np.concatenate([seeds, pairs, runs[at]]), return_index=True)
+    ends = np.concatenate([places + SEED_WORDS, places[1:] + SEED_WORDS, at + min_words])
+    return keys.view("int64"), np.concatenate([places, places[:-1], at])[first], ends[first]
 
 
 def _partners(suspects: DataFrame, min_words: int) -> DataFrame:
-    """``part, source_part``: stretches and the first ones that share a key with them."""
+    """``part, source_part, low, high, n``: stretches, the first ones that share keys with them, and where.
+
+    A row stands for the ``n`` keys that start in one block of words; they lie between ``low`` and ``high``.
+    """
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [partner_keys(np.frombuffer(words, "<u4"), np.unpackbits(np.frombuffer(common, "u1")).astype(bool), min_words)
                      for words, common in zip(batch["words"], batch["common"])]
-            counts = [len(x) for x in found]
-            yield pd.DataFrame({"key": np.concatenate([np.zeros(0, "int64"), *found]), "doc": np.repeat(batch["doc"].values, counts),
-                                "part": np.repeat(batch["part"].values, counts)})
+            counts = [len(x[0]) for x in found]
+            columns = {name: np.concatenate([np.zeros(0, "int64"), *[x[i] for x in found]]) for i, name in enumerate(["key", "low", "high"])}
+            yield pd.DataFrame(columns | {"doc": np.repeat(batch["doc"].values, counts), "part": np.repeat(batch["part"].values, counts)})
         give_back()
 
     first = F.min(F.struct("doc", "part")).over(Window.partitionBy("key"))
-    return (suspects.select("doc", "part", "words", "common").mapInPandas(keys, "key long, doc long, part long")
-            .select("doc", "part", first.alias("first")).where("first.doc < doc")
-            .select("part", F.col("first.part").alias("source_part")).distinct())
+    return (suspects.select("doc", "part", "words", "common").mapInPandas(keys, "key long, low int, high int, doc long, part long")
+            .withColumn("first", first).where("first.doc < doc")
+            .groupBy("part", F.col("first.part").alias("source_part"), F.floor(F.col("low") / BLOCK).alias("block"))
+            .agg(F.min("low").alias("low"), F.max("high").alias("high"), F.count("*").alias("n")).drop("block"))
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50, min_identity: float = 0.8, id_col: str = "doc_id",
@@ -347,8 +355,9 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, min_identity: float
     Returns a row per passage: ``doc_id, start, end`` (words from 0, the end excluded), ``source_doc_id,
     source_start, source_end`` (the same in a document with a smaller id), ``n_words`` and ``identity``, the
     share of matching words, at least ``min_identity``. A document without such a passage has no row.
-    Seeds, rows of seeds and runs of ``min_words`` words each lead to the first document that has them, so rows
-    grow with the documents and not with pairs of copies. NULL and empty texts have no passages, nor have rows without an id; rows that share an
+    Seeds, rows of seeds and runs of ``min_words`` words each lead to the first document that has them. A text is
+    compared with the one to which most of them lead, and with others only where they share words outside the
+    passages found by then, so rows grow with the documents and not with pairs of copies. NULL and empty texts have no passages, nor have rows without an id; rows that share an
     id are not compared with each other; other columns are not read; an empty table gives an empty result.
     """
     texts = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
@@ -363,23 +372,34 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, min_identity: float
     partners = cut_lineage(_partners(suspects.join(broadcast_if_small(copies.select("part")), "part", "left_anti"), min_words))
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        columns = [x.split()[0] for x in PASSAGE_SCHEMA.split(", ")]
         for batch in batches:
             rows = []
-            for doc, place, words, source, source_place, source_words in batch.itertuples(index=False):
+            for part, doc, place, words, source, source_place, source_words in batch.itertuples(index=False):
                 for start, end, source_start, source_end, identity in shared_passages(
                         np.frombuffer(words, "<u4"), np.frombuffer(source_words, "<u4"), min_words, min_identity):
-                    rows.append((doc, start + place, end + place, source, source_start + source_place,
+                    rows.append((part, place, doc, start + place, end + place, source, source_start + source_place,
                                  source_end + source_place, end - start, identity))
-            yield pd.DataFrame(rows, columns=columns)
+            yield pd.DataFrame(rows, columns=["part", "place", *[x.split()[0] for x in PASSAGE_SCHEMA.split(", ")]])
         give_back()
 
     stretches = suspects.select("part", "doc", "place", "words")
     sources = suspects.select(F.col("part").alias("source_part"), F.col("doc").alias("source"),
                               F.col("place").alias("source_place"), F.col("words").alias("source_words"))
-    return (partners.join(stretches, "part").join(sources, "source_part")
-            .select("doc", "place", "words", "source", "source_place", "source_words")
-            .mapInPandas(compared, PASSAGE_SCHEMA).union(whole).distinct())
+
+    def compare(pairs: DataFrame) -> DataFrame:
+        return (pairs.join(stretches, "part").join(sources, "source_part")
+                .select("part", "doc", "place", "words", "source", "source_place", "source_words")
+                .mapInPandas(compared, f"part long, place int, {PASSAGE_SCHEMA}"))
+
+    fullest = (partners.groupBy("part", "source_part").agg(F.sum("n").alias("n"))
+               .groupBy("part").agg(F.max(F.struct("n", (-F.col("source_part")).alias("first"))).alias("most"))
+               .select("part", (-F.col("most.first")).alias("source_part")))
+    found = cut_lineage(compare(fullest))
+    inside = found.select("part", (F.col("start") - F.col("place")).alias("begin"), (F.col("end") - F.col("place")).alias("until"))
+    others = (partners.join(fullest, ["part", "source_part"], "left_anti").alias("p")
+              .join(inside.alias("f"), F.expr("p.part = f.part AND begin <= low AND until >= high"), "left_anti")
+              .select("part", "source_part").distinct())
+    return found.union(compare(others)).drop("part", "place").union(whole).distinct()
 
 
 def without_words(text: str, spans: list[tuple[int, int]]) -> str:

@@ -78,6 +78,20 @@ def test_every_occurrence_is_found(table):
     assert found_in(table, {1: words(9) + shared, 2: shared + words(100) + shared + words(5)}) == {2: [(0, 60, 1), (160, 220, 1)]}
 
 
+def test_near_copies_give_rows_in_proportion(table):
+    text, other = words(200), [f"x{i}" for i in range(20)]
+    texts = {i: [RNG.choice(other) if RNG.random() < 0.06 else w for w in text] for i in range(90)}
+    found = found_in(table, texts)
+    assert set(found) == set(range(1, 90)) and sum(map(len, found.values())) < 2 * 90
+    assert all(max(end - start for start, end, _ in passages) >= 0.8 * 200 for passages in found.values())
+
+
+def test_second_source_is_found_beside_the_fullest(table):
+    a, b, c = words(90), words(60), words(55)
+    texts = {1: a + words(20), 2: words(10) + b, 3: words(5) + c, 4: a + b + c}
+    assert found_in(table, texts) == {4: [(0, 90, 1), (90, 150, 2), (150, 205, 3)]}
+
+
 def test_words_are_cut_with_the_space_before_them():
     assert without_words("a b\n c  d e", [(1, 3)]) == "a  d e"
     assert without_words(" a b c", [(0, 2), (1, 2)]) == " c"
