@@ -1,6 +1,7 @@
-"""Tables kept as whole months: a batch writes the months it touches anew, and readers take each month as last written.
+"""Tables written batch by batch, and the log of finished batches.
 
-Every write goes to a new Parquet folder, partitioned by month. A batch's folders count from the moment its lines
+A table is kept as whole months, where a batch writes the months it touches anew and readers take each month as last
+written, or as versions, where every batch adds its own rows. Every write goes to a new Parquet folder. A batch's folders count from the moment its lines
 stand in the log, all at once. So a stopped batch leaves no trace and is simply done again, and readers are
 never disturbed. One writer at a time is assumed.
 """
@@ -60,15 +61,15 @@ class MonthlyTables:
         """Begin a batch: what a stopped one wrote never counts."""
         self.written = []
 
-    def write(self, table: str, rows: DataFrame, months: list[datetime.date | None] | None) -> DataFrame:
+    def write(self, table: str, rows: DataFrame, months: list[datetime.date | None] | None, small: bool = True) -> DataFrame:
         """Write all rows of ``months`` and return them as stored; a month without rows will be empty.
 
         They count for other readers once the batch is finished. Without ``months`` the rows are one version
-        of a small table, in a single file.
+        of the table, in a single file if they are ``small``.
         """
         folder = f"{self.root}/{table}/{uuid.uuid4().hex}"
         if months is None:
-            rows.coalesce(1).write.parquet(folder)
+            (rows.coalesce(1) if small else rows).write.parquet(folder)
         else:
             rows.hint("rebalance", "month").write.partitionBy("month").parquet(folder)
         self.written += [(table, folder, month) for month in months or [None]]

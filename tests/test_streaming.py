@@ -150,3 +150,16 @@ def test_restated_months_after_cancelled_moved_and_revived_transactions(spark, m
     store.apply(changes)
     got = {(r.batch_no, r.month): (r.active_users, r.n_card_txns, r.card_spend_eur) for r in store.figures().collect()}
     assert got == {(None, jan): (1, 2, 15), (1, feb): (1, 1, 5), (2, jan): (1, 1, 7), (2, feb): (1, 1, 5)}
+
+
+def test_a_changed_transaction_adds_only_its_own_users_to_the_ledger(spark):
+    root = tempfile.mkdtemp(prefix="bankpulse-rs-")
+    card = lambda i, amount: (i, i, T(2025, 1, 5), amount, "shopping", False)
+    money = {t: spark.createDataFrame([card(i, 10.0) for i in range(50)] if t == "card_transactions" else [], SCHEMAS[t])
+             for t in ledger_merge.MONEY_TABLES}
+    store = RestatedLedger(spark, root, money)
+    for batch_no, change in ((1, (*card(7, 0.1), False)), (2, (*card(7, 0.2), True))):
+        store.apply(spark.createDataFrame([(batch_no, batch_no, *change)], SCHEMAS["card_changes"]))
+        assert {r.user_id for r in store.tables.versions("ledger", "user_id long")[-1].collect()} == {7}
+    got = {r.batch_no: (r.active_users, r.n_card_txns, round(r.card_spend_eur, 9)) for r in store.figures().collect()}
+    assert got == {None: (50, 50, 500), 1: (50, 50, 490.1), 2: (49, 49, 490)}
