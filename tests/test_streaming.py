@@ -84,6 +84,21 @@ def test_batch_reads_only_its_own_months(spark, capsys):
     assert store.table().count() == 12
 
 
+def test_batch_adds_only_rows_that_are_new(spark):
+    root = tempfile.mkdtemp(prefix="bankpulse-new-")
+    users = spark.createDataFrame([(i, T(2024, 12, 1), "organic", "FR", "ios", "25-34") for i in range(50)], SCHEMAS["users"])
+    store = LedgerStore(spark, root, users, spark.createDataFrame([], SCHEMAS["funnel_events"]))
+    card = lambda i, user: (i, user, T(2025, 1, 5), 10.0, "shopping", False)
+    topup = lambda i, user: (i, user, T(2025, 1, 6), 20.0, "card")
+    batch = lambda cards, topups: {"card_transactions": spark.createDataFrame(cards, SCHEMAS["card_transactions"]),
+                                   "topups": spark.createDataFrame(topups, SCHEMAS["topups"])}
+    store.merge("1", batch([card(i, i) for i in range(50)], [topup(1, 3)]))
+    store.merge("2", batch([card(8, 8), card(90, 7), card(90, 7)], [topup(1, 3), topup(2, 7), topup(2, 7)]))
+    assert {r.user_id for r in store.tables.versions("ledger", "user_id long")[-1].collect()} == {7}
+    got = {r.user_id: (r.n_card_txns, r.card_spend_eur, r.n_topups) for r in store.table().collect()}
+    assert got == {i: (1, 10, 0) for i in range(50)} | {3: (1, 10, 1), 7: (2, 20, 1)}
+
+
 def test_merge_stopped_before_its_commit_is_applied_again(spark, monkeypatch):
     root = tempfile.mkdtemp(prefix="bankpulse-stop-")
     users = spark.createDataFrame([(1, T(2024, 12, 1), "organic", "FR", "ios", "25-34")], SCHEMAS["users"])
