@@ -206,16 +206,46 @@ def like_parts(places: np.ndarray, sources: np.ndarray, min_words: int, min_iden
 
 
 def _equal_runs(words: np.ndarray, source: np.ndarray, n: int) -> np.ndarray:
-    """Rows ``start, source start, length`` of runs of ``n`` words or more that the source has too, at its first place."""
-    kept, first = np.unique(run_hashes(source, n), return_index=True)
-    hashes = run_hashes(words, n)
+    """Rows ``start, source start, length`` of runs of ``n`` words or more that the source has too.
+
+    A run begins at the first place in the source and goes on there as long as the words are equal, also where
+    they stand earlier in the source too, as in a phrase said over and over.
+    """
+    known, hashes = run_hashes(source, n), run_hashes(words, n)
+    kept, first = np.unique(known, return_index=True)
     if not len(kept) or not len(hashes):
         return np.zeros((0, 3), int)
     found = np.minimum(np.searchsorted(kept, hashes), len(kept) - 1)
     at = np.flatnonzero(kept[found] == hashes)
     other = first[found[at]]
     starts = np.flatnonzero(np.concatenate([[True], (np.diff(at) != 1) | (np.diff(other) != 1)])) if len(at) else np.zeros(0, int)
-    return np.stack([at[starts], other[starts], np.diff(np.append(starts, len(at))) + n - 1], axis=1)
+    runs, end = [], 0
+    for p, q, length in zip(at[starts].tolist(), other[starts].tolist(), np.diff(np.append(starts, len(at))).tolist()):
+        skip = max(0, end - p)
+        if skip >= length:
+            continue
+        p, q, end = p + skip, q + skip, p + length
+        more = q + end - p
+        if end < len(hashes) and more < len(known) and hashes[end] == known[more]:
+            room = min(len(hashes) - end, len(known) - more)
+            differ = hashes[end:end + room] != known[more:more + room]
+            end += int(differ.argmax()) if differ.any() else room
+        runs.append((p, q, end - p + n - 1))
+    return np.array(runs, int).reshape(-1, 3)
+
+
+def fewest(passages: list[tuple]) -> list[tuple]:
+    """Passages, given by their start and end first, without those whose words others cover: no word is in more than two."""
+    kept, end, best = [], -1, None
+    for passage in sorted(passages, key=lambda x: x[:2]):
+        if best and passage[0] > end:  # no later passage covers the word at ``end``
+            kept.append(best)
+            end, best = best[1], None
+        if passage[1] > max(end, best[1] if best else -1):
+            if passage[0] > end:
+                end = passage[0]
+            best = passage
+    return kept + [best] if best else kept
 
 
 def shared_passages(words: np.ndarray, source: np.ndarray, min_words: int, min_identity: float) -> list[tuple[int, int, int, int, float]]:
@@ -265,7 +295,7 @@ def shared_passages(words: np.ndarray, source: np.ndarray, min_words: int, min_i
             covered[p:p + n] = True
             found.append((p, p + n, q, q + n, 1.0))
         i += 1
-    return found
+    return fewest(found)
 
 
 def _suspects(texts: DataFrame, min_words: int) -> DataFrame:
@@ -395,7 +425,11 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, min_identity: float
                .groupBy("part").agg(F.max(F.struct("n", (-F.col("source_part")).alias("first"))).alias("most"))
                .select("part", (-F.col("most.first")).alias("source_part")))
     found = cut_lineage(compare(fullest))
-    inside = found.select("part", (F.col("start") - F.col("place")).alias("begin"), (F.col("end") - F.col("place")).alias("until"))
+    in_order = Window.partitionBy("part").orderBy("begin", "until")
+    inside = (found.select("part", (F.col("start") - F.col("place")).alias("begin"), (F.col("end") - F.col("place")).alias("until"))
+              .withColumn("apart", F.col("begin") > F.max("until").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+              .withColumn("number", F.count_if("apart").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+              .groupBy("part", "number").agg(F.min("begin").alias("begin"), F.max("until").alias("until")))  # without gaps
     others = (partners.join(fullest, ["part", "source_part"], "left_anti").alias("p")
               .join(inside.alias("f"), F.expr("p.part = f.part AND begin <= low AND until >= high"), "left_anti")
               .select("part", "source_part").distinct())

@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from bankpulse.llm.passage_chains import chains, repeated_passages, without_repeats, without_words
+from bankpulse.llm.passage_chains import chains, fewest, repeated_passages, without_repeats, without_words
 
 RNG = random.Random(5)
 
@@ -86,6 +86,19 @@ def test_near_copies_give_rows_in_proportion(table):
     assert all(max(end - start for start, end, _ in passages) >= 0.8 * 200 for passages in found.values())
 
 
+def test_phrase_said_over_and_over_is_one_passage(table):
+    texts = {i: words(70 + i) + ["so", "on"] * 150 for i in range(4)}
+    assert found_in(table, texts) == {i: [(70 + i, 370 + i, 0)] for i in (1, 2, 3)}
+
+
+def test_fewest_passages_cover_the_same_words():
+    covered = lambda passages: [w for start, end in passages for w in range(start, end)]
+    for _ in range(500):
+        passages = [(start, start + RNG.randrange(1, 15)) for start in RNG.choices(range(40), k=RNG.randrange(12))]
+        kept = covered(fewest(passages))
+        assert set(kept) == set(covered(passages)) and all(kept.count(w) <= 2 for w in kept)
+
+
 def test_second_source_is_found_beside_the_fullest(table):
     a, b, c = words(90), words(60), words(55)
     texts = {1: a + words(20), 2: words(10) + b, 3: words(5) + c, 4: a + b + c}
