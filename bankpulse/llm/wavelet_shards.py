@@ -12,6 +12,8 @@ from typing import BinaryIO
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,66 +27,92 @@ HEAD = struct.Struct("<8sQQII")  # mark, ids, documents, bit planes, bits per bl
 MARK = b"WAVELET1"
 BLOCK = 1 << 16       # bits of a plane that are compressed together
 MOST_TASKS = 50_000   # more tasks than this would burden Spark's driver; each then writes several files
-SPACE_BETWEEN = re.compile(r"\s (?!\S)")
+SPACE_BETWEEN = re.compile(r" (?!\S)(?<=\s )")
 # letters, digits, marks but apostrophes, and single line ends: the split pattern never joins or cuts these
-WHOLE_PARTS = re.compile(r" ?(?:[A-Za-zÀ-ÖØ-öø-ſ]+|[0-9]+|[!-&(-/:-@\[-`{-~]+)|\n(?!\n)")
-LETTERS_KEPT = 6_000_000  # about 200 MB of a worker's memory
+COVERED = r"A-Za-zÀ-ÖØ-öø-ſ0-9!-&(-/:-@\[-`{-~\n"
+WHOLE_PART = re.compile(r" ?(?:[A-Za-zÀ-ÖØ-öø-ſ]++|[0-9]++|[!-&(-/:-@\[-`{-~]++)|\n")
+# words have a zero character between them; one with other characters is a single piece from the part before these on
+PIECES = re.compile(rf"\0|(?:{WHOLE_PART.pattern})(?![^\0{COVERED}])(?<!\n(?=\n))|[^\0]+")
+LETTERS_KEPT = 6_000_000  # about 90 MB of a worker's memory
+LETTERS_AT_ONCE = 4_000_000  # of texts whose words are told apart together
+
+
+def runs(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Runs of values, one after another."""
+    shifts = starts - np.cumsum(lengths) + lengths
+    return values[np.repeat(shifts, lengths) + np.arange(lengths.sum())]
 
 
 class ByteLevelIds:
     """Token ids of texts, put together from those of their words.
 
     For byte-level BPE tokenizers whose split pattern joins a space to the word after it. Such a text can be cut
-    before any space that has no white space on one of its sides, and the parts' ids stay the same. Ids of
-    words seen before are looked up; the table is emptied when full. Other texts, and those
-    that contain an added token such as an end-of-text mark, are encoded whole.
+    before any space that has no white space on one of its sides, and the parts' ids stay the same. Arrow
+    finds the different words of many texts, and only these are cut into pieces. Ids of pieces seen before are
+    looked up; the table is emptied when full. Other texts, and those that contain an added token such as an
+    end-of-text mark, are encoded whole.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.model = self.tokenizer.model
+        self.whole = ["\0", *(token.content for token in self.tokenizer.get_added_tokens_decoder().values())]
         self.bits = max(self.tokenizer.get_vocab().values()).bit_length()
-        # the character that stands for each byte in the vocabulary
-        shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b and b != 173]
-        self.characters = {b: 256 + at for at, b in enumerate(b for b in range(256) if b not in shown)}
+        # the character that stands for each byte in the vocabulary, but zero stays to part the pieces
+        hidden = [b for b in range(256) if b < 33 or 126 < b < 161 or b == 173]
+        self.characters = np.arange(256, dtype="<u4")
+        self.characters[hidden[1:]] = range(257, 256 + len(hidden))
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[str, bytes] = {}  # words that follow a space
-        self.parts: dict[str, bytes] = {}  # parts of words, with their space
+        self.known = {"\0": 0}  # pieces of words, with their space, by number
+        self.ids, self.ends = np.empty(0, "<u4"), np.zeros(1, "int64")  # all pieces' ids, and where each piece's end
         self.letters = 0
 
-    def _encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
-
-    def _part(self, part: str) -> bytes:
-        """Ids of a part that the split pattern leaves whole, straight from the model."""
-        ids = [token.id for token in self.tokenizer.model.tokenize(part.encode().decode("latin-1").translate(self.characters))]
-        self.parts[part] = packed = struct.pack(f"<{len(ids)}I", *ids)
-        return packed
-
-    def _learn(self, words: set[str]) -> None:
-        self.letters += sum(map(len, words))
-        for word in words:
-            spaced = " " + word
-            parts = WHOLE_PARTS.findall(spaced)
-            if parts == [spaced]:
-                self.known[word] = self._part(spaced)
-            elif len("".join(parts)) == len(spaced):
-                self.known[word] = b"".join([self.parts.get(part) or self._part(part) for part in parts])
+    def _encode(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Add new pieces to the table. Parts that the split pattern leaves whole go straight to the model."""
+        ids, lengths = [], []
+        shown = self.characters[np.frombuffer("\0".join(pieces).encode(), "u1")].tobytes().decode("utf-32-le").split("\0")
+        for piece, characters, is_whole in zip(pieces, shown, map(WHOLE_PART.fullmatch, pieces)):
+            if is_whole:
+                found = [token.id for token in self.model.tokenize(characters)]
             else:
-                self.known[word] = self._encode(spaced)
+                found = self.tokenizer.encode(piece, add_special_tokens=False).ids
+            ids += found
+            lengths.append(len(found))
+        self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces))))
+        self.ends = np.append(self.ends, len(self.ids) + np.cumsum(lengths, dtype="int64"))
+        self.ids = np.append(self.ids, np.array(ids, "<u4"))
+        self.letters += sum(map(len, pieces))
+
+    def _join(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of texts that can be cut before each space."""
+        cut = pc.split_pattern(pa.array([text.replace(" ", "\0 ") for text in texts], pa.large_string()), "\0")
+        words = cut.flatten().dictionary_encode()
+        different = pa.ListArray.from_arrays([0, len(words.dictionary)], words.dictionary)
+        pieces = PIECES.findall(pc.binary_join(different, pa.scalar("\0", pa.large_string()))[0].as_py())
+        if self.letters > LETTERS_KEPT:
+            self.forget()
+        self._learn(list(set(pieces).difference(self.known)))
+        numbers = np.fromiter(map(self.known.__getitem__, pieces), "int64", len(pieces))
+        starts = np.append(0, self.ends)[numbers]
+        lengths = self.ends[numbers] - starts
+        word_ids = runs(self.ids, starts, lengths)
+        ends = np.append(np.cumsum(lengths)[numbers == 0], len(word_ids))
+        starts, numbers = np.append(0, ends[:-1]), words.indices.to_numpy()
+        lengths = (ends - starts)[numbers]
+        text_ends = np.append(0, np.cumsum(lengths))[cut.offsets.to_numpy()[1:-1]]
+        return np.split(runs(word_ids, starts[numbers], lengths), text_ends)
 
     def texts(self, texts: list[str]) -> Iterator[np.ndarray]:
-        for start in range(0, len(texts), 200):
-            some = texts[start:start + 200]
-            words = [None if SPACE_BETWEEN.search(t) or any(token in t for token in self.added) else t.split(" ") for t in some]
-            if self.letters > LETTERS_KEPT:
-                self.forget()
-            self._learn(set().union(*(found[1:] for found in words if found)).difference(self.known))
-            for text, found in zip(some, words):
-                ids = self._encode(text) if found is None else self._encode(found[0]) + b"".join(map(self.known.__getitem__, found[1:]))
-                yield np.frombuffer(ids, "<u4")
+        sizes = np.cumsum([len(text) for text in texts]) // LETTERS_AT_ONCE
+        for some in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(sizes)) + 1):
+            whole = {at for at in some.tolist() if SPACE_BETWEEN.search(texts[at]) or any(token in texts[at] for token in self.whole)}
+            for at, ids in zip(some.tolist(), self._join(["" if at in whole else texts[at] for at in some.tolist()])):
+                yield np.array(self._encode(texts[at]), "<u4") if at in whole else ids
 
 
 def write_shard(file: BinaryIO, ids: np.ndarray, ends: np.ndarray, doc_ids: list[int | None], bits: int) -> None:

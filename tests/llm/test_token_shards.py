@@ -3,6 +3,7 @@
 import io
 import os
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -52,6 +53,16 @@ def test_words_give_the_tokenizers_ids(tokenizer_file, monkeypatch):
         assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_repeated_words_are_encoded_once(tokenizer_file, monkeypatch):
+    tokenizer = Mock(wraps=Tokenizer.from_file(tokenizer_file))
+    monkeypatch.setattr(wavelet_shards, "Tokenizer", Mock(from_file=Mock(return_value=tokenizer)))
+    encoder = ByteLevelIds(tokenizer_file)
+    tokenizer.reset_mock()
+    assert len(list(encoder.texts(["Word, another word.\nWord don't"] * 300 + [""]))) == 301
+    encoded = [str(call.args[0]) for call in tokenizer.method_calls]
+    assert encoded and len(encoded) == len(set(encoded))
+
+
 @pytest.mark.parametrize("limits", [{}, {"task_bytes": 5000, "shard_ids": 40}])
 def test_documents_come_back_in_order(odd_documents, tokenizer_file, tmp_path, limits):
     shards = write_shards(odd_documents, str(tmp_path), tokenizer_file, 2, **limits)
